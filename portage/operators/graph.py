@@ -101,9 +101,10 @@ def ancestor_pairs(spark: SparkSession, edges: DataFrame, max_rounds: int | None
     rounds = 0
     while True:
         rounds += 1
+        hop = step.select(F.col("ancestor").alias("node"), F.col("node").alias("reached"))
         grown = (
-            delta.alias("d").join(step.alias("s"), F.col("d.node") == F.col("s.ancestor"))
-            .select(F.col("d.ancestor").alias("ancestor"), F.col("s.node").alias("node"))
+            delta.join(hop, "node")
+            .select("ancestor", F.col("reached").alias("node"))
             .distinct()
         )
         new = _cut(spark, grown.join(closure, ["ancestor", "node"], "left_anti"))

@@ -306,3 +306,22 @@ def row_dependency_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load level of every source row in the row-level reference graph."""
     estate = open_estate(spark, base_dir)
     return row_levels(estate.sources)
+
+
+def publish_data_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full load and validation, then the data dictionary.
+
+    The dictionary table is written (published) only when validation has
+    run_ok true; otherwise the same rows are returned unpublished with a
+    warning, so the blocking failure can be inspected beside them.
+    """
+    from portage.plans.review import data_dictionary
+
+    le = _loaded(spark, base_dir, "dictionary")
+    report = _write_and_read(spark, validation_report(le), le.workspace, "validation_report")
+    dictionary = data_dictionary(spark, base_dir)
+    if report.filter("run_ok").take(1):
+        return _write_and_read(spark, dictionary, le.workspace, "data_dictionary")
+    failed = [r.table_name for r in report.filter(F.col("status") == "FAILED").select("table_name").collect()]
+    print("warning: validation failed for " + ", ".join(failed) + "; the data dictionary is not published")
+    return dictionary
