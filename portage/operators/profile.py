@@ -134,26 +134,28 @@ def code_columns(stats: DataFrame) -> DataFrame:
     )
 
 
-def approx_cardinality(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column.
-
-    One aggregate pass per table with no shuffle of values; with ``rsd`` 0.01
-    the standard error is 1%.  Casting to text is one-to-one for every source
-    type, so the raw columns are counted directly.
+def approx_cardinality(tables: dict[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per column from mergeable HLL sketches.
+
+    One aggregate pass per table and no shuffle of values: each task builds a
+    compact sketch per column and the sketches are merged.  With
+    ``lg_config_k`` 14 the relative standard error is about 0.8%, and small
+    cardinalities are counted exactly.  Values are sketched as text, so text
+    compares exactly; an all-null column estimates 0.
     """
     parts = []
     for name, df in tables.items():
         aggs = [F.count(F.lit(1)).alias("__rows")] + [
-            F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"c{i}") for i, c in enumerate(df.columns)
+            F.hll_sketch_estimate(F.hll_sketch_agg(value_text(F.col(f"`{c}`")), lg_config_k)).alias(f"c{i}")
+            for i, c in enumerate(df.columns)
         ]
-        wide = df.agg(*aggs)
         stack = F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("approx"))
             for i, c in enumerate(df.columns)
         ])).alias("s")
         parts.append(
-            wide.select(F.lit(name).alias("table_name"), F.col("__rows").alias("exact_rows"), stack).select(
-                "table_name", "s.column_name", "exact_rows",
+            df.agg(*aggs).select(F.col("__rows").alias("exact_rows"), stack).select(
+                F.lit(name).alias("table_name"), "s.column_name", "exact_rows",
                 F.col("s.approx").cast("double").alias("approx_cardinality"),
             )
         )

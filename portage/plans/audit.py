@@ -52,3 +52,40 @@ def audit_decision_trace(spark: SparkSession, base_dir: str) -> DataFrame:
                                 read_table(spark, base_dir, "mapping_proposals"))
 
 
+
+
+# DuckDB statements giving the same rows as the audit queries, for testing.
+AUDIT_STATUS_COUNTS_SQL = """
+SELECT node, status, count(*) AS entries FROM audit_log GROUP BY node, status
+"""
+
+AUDIT_CHAIN_HEADS_SQL = """
+SELECT chain_id, entries, head_entry_id, head_hash, head_time FROM (
+  SELECT chain_id, count(*) OVER (PARTITION BY chain_id) AS entries,
+         entry_id AS head_entry_id, entry_hash AS head_hash, event_time AS head_time,
+         row_number() OVER (PARTITION BY chain_id ORDER BY entry_id DESC, entry_hash DESC) AS rn
+  FROM audit_log) WHERE rn = 1
+"""
+
+VERIFY_AUDIT_TRAIL_SQL = """
+WITH placed AS (
+  SELECT *,
+    row_number() OVER w AS position,
+    lag(entry_hash) OVER w AS expected,
+    sha256(concat_ws(chr(31), coalesce(chain_id, ''), coalesce(CAST(entry_id AS VARCHAR), ''),
+      coalesce(event_time, ''), coalesce(node, ''), coalesce(status, ''), coalesce(detail, ''),
+      coalesce(payload, ''), coalesce(prev_hash, ''))) AS calc
+  FROM audit_log
+  WINDOW w AS (PARTITION BY chain_id ORDER BY entry_id, entry_hash, prev_hash, event_time, node, status,
+                                               detail, payload)
+), judged AS (
+  SELECT chain_id, position,
+    CASE WHEN prev_hash IS DISTINCT FROM expected THEN 'link'
+         WHEN entry_hash IS DISTINCT FROM calc THEN 'content' END AS why
+  FROM placed
+)
+SELECT chain_id, count(*) AS entries, min(position) FILTER (WHERE why IS NOT NULL) IS NULL AS ok,
+       min(position) FILTER (WHERE why IS NOT NULL) AS broken_at,
+       arg_min(why, position) FILTER (WHERE why IS NOT NULL) AS reason
+FROM judged GROUP BY chain_id
+"""

@@ -325,3 +325,57 @@ def publish_data_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
     failed = [r.table_name for r in report.filter(F.col("status") == "FAILED").select("table_name").collect()]
     print("warning: validation failed for " + ", ".join(failed) + "; the data dictionary is not published")
     return dictionary
+
+
+# DuckDB statements giving the same rows as some of the jobs above, for testing.
+DUPLICATE_KEY_ROWS_SQL = """
+SELECT 'dept_master' AS table_name, 'dept_id' AS key_column, dept_id AS key_value, count(*) AS occurrences
+  FROM dept_master WHERE dept_id IS NOT NULL GROUP BY dept_id HAVING count(*) > 1
+UNION ALL SELECT 'prv_tbl', 'prv_id', prv_id, count(*) FROM prv_tbl
+  WHERE prv_id IS NOT NULL GROUP BY prv_id HAVING count(*) > 1
+UNION ALL SELECT 'patient_records', 'pat_id', pat_id, count(*) FROM patient_records
+  WHERE pat_id IS NOT NULL GROUP BY pat_id HAVING count(*) > 1
+UNION ALL SELECT 'enc_log', 'enc_id', enc_id, count(*) FROM enc_log
+  WHERE enc_id IS NOT NULL GROUP BY enc_id HAVING count(*) > 1
+UNION ALL SELECT 'dx_codes', 'dx_id', dx_id, count(*) FROM dx_codes
+  WHERE dx_id IS NOT NULL GROUP BY dx_id HAVING count(*) > 1
+"""
+
+ORPHAN_ROWS_SQL = """
+SELECT 'dx_codes' AS table_name, 'enc_id' AS column_name, 'enc_log' AS parent_table, 'enc_id' AS parent_column,
+       enc_id AS key_value, count(*) AS child_rows
+  FROM dx_codes WHERE enc_id IS NOT NULL AND enc_id NOT IN (SELECT enc_id FROM enc_log WHERE enc_id IS NOT NULL)
+  GROUP BY enc_id
+UNION ALL SELECT 'enc_log', 'prv_id', 'prv_tbl', 'prv_id', prv_id, count(*)
+  FROM enc_log WHERE prv_id IS NOT NULL AND prv_id NOT IN (SELECT prv_id FROM prv_tbl WHERE prv_id IS NOT NULL)
+  GROUP BY prv_id
+UNION ALL SELECT 'enc_log', 'pat_id', 'patient_records', 'pat_id', pat_id, count(*)
+  FROM enc_log WHERE pat_id IS NOT NULL
+   AND pat_id NOT IN (SELECT pat_id FROM patient_records WHERE pat_id IS NOT NULL)
+  GROUP BY pat_id
+UNION ALL SELECT 'prv_tbl', 'dept_id', 'dept_master', 'dept_id', dept_id, count(*)
+  FROM prv_tbl WHERE dept_id IS NOT NULL
+   AND dept_id NOT IN (SELECT dept_id FROM dept_master WHERE dept_id IS NOT NULL)
+  GROUP BY dept_id
+"""
+
+LATE_ROWS_MISSED_BY_MARK_SQL = """
+WITH d AS (SELECT DISTINCT enc_id, enc_dt FROM enc_log WHERE enc_id IS NOT NULL),
+r AS (SELECT enc_id, enc_dt,
+        max(enc_dt) OVER (ORDER BY enc_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS running_mark
+      FROM d)
+SELECT enc_id, enc_dt, running_mark,
+       CAST(floor(epoch_us(running_mark) / 1000000.0 - epoch_us(enc_dt) / 1000000.0) AS BIGINT) AS behind_seconds
+FROM r WHERE enc_dt < running_mark
+"""
+
+ROWS_TIED_AT_MARK_SQL = """
+SELECT 'enc_log' AS table_name, 'enc_dt' AS column_name, m.mark,
+       count(*) FILTER (WHERE e.enc_dt > CAST(m.mark AS TIMESTAMP)) AS rows_above,
+       count(*) FILTER (WHERE e.enc_dt = CAST(m.mark AS TIMESTAMP)) AS rows_tied,
+       count(*) FILTER (WHERE e.enc_dt < CAST(m.mark AS TIMESTAMP)) AS rows_below,
+       count(*) FILTER (WHERE e.enc_dt IS NULL) AS rows_null
+FROM enc_log e, (SELECT mark FROM load_marks WHERE table_name = 'enc_log' AND column_name = 'enc_dt'
+                 AND mark IS NOT NULL) m
+GROUP BY m.mark
+"""

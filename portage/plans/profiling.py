@@ -129,3 +129,13 @@ __all__ = [
     "approx_profile_cardinality", "pii_by_name", "pii_by_value", "pii_table_summary",
     "profile_source_tables", "build_profile", "open_estate",
 ]
+
+
+# DuckDB statement giving the same rows as table_row_counts, for testing.
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'dept_master' AS table_name, count(*) AS row_count FROM dept_master
+UNION ALL SELECT 'prv_tbl', count(*) FROM prv_tbl
+UNION ALL SELECT 'patient_records', count(*) FROM patient_records
+UNION ALL SELECT 'enc_log', count(*) FROM enc_log
+UNION ALL SELECT 'dx_codes', count(*) FROM dx_codes
+"""

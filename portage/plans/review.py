@@ -117,3 +117,18 @@ def unmapped_source_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     props = proposals(spark, base_dir)
     rules = review.compile_rules(review.review_state(props, read_table(spark, base_dir, "review_decisions")))
     return lineage.unmapped_source_columns(read_table(spark, base_dir, "column_catalog"), props, rules)
+
+
+# DuckDB statement giving the same rows as describe_columns, for testing.
+DESCRIBE_COLUMNS_SQL = """
+SELECT source_table, target_column,
+  trim(replace(target_column, '_', ' ')) ||
+  CASE WHEN upper(coalesce(logic, '')) LIKE '%CASE%' THEN ', derived by mapping source codes to explicit values.'
+       WHEN upper(coalesce(logic, '')) LIKE '%CAST%' AND upper(coalesce(logic, '')) LIKE '%DATE%'
+         THEN ', parsed from the source value into a date/time type.'
+       WHEN upper(coalesce(logic, '')) LIKE '%CAST%' THEN ', type-cast from the source column.'
+       WHEN upper(coalesce(logic, '')) LIKE '%UPPER%' OR upper(coalesce(logic, '')) LIKE '%LOWER%'
+         OR upper(coalesce(logic, '')) LIKE '%TRIM%' THEN ', normalised from the source column.'
+       ELSE ', carried over from the source column.' END AS description
+FROM mapping_rules WHERE source_table IS NOT NULL AND target_column IS NOT NULL
+"""
