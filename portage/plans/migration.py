@@ -64,16 +64,28 @@ def stored_marks(estate: Estate) -> dict[str, tuple[str, str | None]]:
     return {r.table_name: (r.column_name, r.mark) for r in rows}
 
 
+def current_marks(spark: SparkSession, estate: Estate, workspace: str) -> dict[str, tuple[str, str | None]]:
+    """The marks an incremental run starts from: the workspace's saved marks
+    when it has any, else the stored load marks of the estate."""
+    path = os.path.join(workspace, "marks")
+    if sinks.target_exists(spark, path):
+        rows = loading.read_marks(spark, path).collect()
+        return {r.table_name: (r.column_name, r.mark) for r in rows}
+    return stored_marks(estate)
+
+
 def migrate_incremental_load(spark: SparkSession, base_dir: str, workspace: str,
                              tables: list[str] | None = None) -> DataFrame:
-    """Append rows above each stored mark to the targets in ``workspace``.
+    """Append rows above each table's mark to the targets in ``workspace``.
 
-    Tables without a usable stored mark, or without an existing target, are
-    replaced in full.  Marks are saved per table after its write commits.
+    Tables without a usable mark, or without an existing target, are replaced
+    in full.  Each table's mark is saved only after its write commits, and
+    other tables' marks are left as they are.
     """
     estate = open_estate(spark, base_dir)
     results = loading.run_load(spark, estate.sources, estate.rules, estate.legacy_parents(), workspace,
-                               incremental=True, stored_marks=stored_marks(estate), tables=tables)
+                               incremental=True, stored_marks=current_marks(spark, estate, workspace),
+                               tables=tables)
     out = loading.results_frame(spark, results).select(
         "table_name", "mode", "rows_migrated", "watermark_column", "watermark_value_after")
     return _write_and_read(spark, out.coalesce(1), workspace, "incremental_results")
@@ -82,19 +94,15 @@ def migrate_incremental_load(spark: SparkSession, base_dir: str, workspace: str,
 def resume_incremental_load(spark: SparkSession, base_dir: str, workspace: str) -> DataFrame:
     """Rerun an incremental load in ``workspace`` after an interruption.
 
-    Tables whose step committed have already advanced their mark, so their
-    delta is now empty; the interrupted table's batch is named for the mark it
-    started from and is rewritten whole.  Targets and marks end as after one
-    uninterrupted run.
+    Tables whose step committed have already saved their new mark, so their
+    delta is now empty; the interrupted table still has its old mark, and its
+    batch, named for that mark, is rewritten whole.  Targets and marks end as
+    after one uninterrupted run.  Reports each table's rows written by this
+    rerun and its state afterwards.
     """
     estate = open_estate(spark, base_dir)
-    saved = loading.read_marks(spark, os.path.join(workspace, "marks")).collect()
-    marks_now = stored_marks(estate)
-    for r in saved:
-        if r.mark is not None:
-            marks_now[r.table_name] = (r.column_name, r.mark)
     results = loading.run_load(spark, estate.sources, estate.rules, estate.legacy_parents(), workspace,
-                               incremental=True, stored_marks=marks_now)
+                               incremental=True, stored_marks=current_marks(spark, estate, workspace))
     out = loading.results_frame(spark, results)
     return _write_and_read(spark, out.coalesce(1), workspace, "resume_results")
 
