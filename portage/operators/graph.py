@@ -151,7 +151,8 @@ def row_levels(tables: dict[str, DataFrame]) -> DataFrame:
     step is a join of distinct (key, reference) pairs with the parent levels;
     a hot parent key (one provider taking a tenth of all encounters) is split
     by adaptive skew-join handling, and parents small enough at run time are
-    broadcast by adaptive execution.
+    broadcast by adaptive execution.  Levels of a table that other tables
+    refer to are checkpointed, so they are computed once and read twice.
     """
     levels: dict[str, DataFrame] = {}
     for table, key in ROW_KEYS.items():
@@ -172,6 +173,8 @@ def row_levels(tables: dict[str, DataFrame]) -> DataFrame:
         levels[table] = keys.join(best, "row_key", "left").select(
             "row_key", F.coalesce("level", F.lit(0)).alias("level")
         )
+        if any(r[3] == table for r in ROW_REFERENCES):
+            levels[table] = _cut(keys.sparkSession, levels[table])
     return reduce(
         lambda a, b: a.unionByName(b),
         [df.select(F.lit(t).alias("table_name"), F.col("row_key").cast("long"), F.col("level").cast("int"))
