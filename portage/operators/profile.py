@@ -60,18 +60,26 @@ def value_groups(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def column_aggregates(groups: DataFrame, *extra) -> DataFrame:
+    """Per column of the grouped value table: null_count, cardinality and any
+    ``extra`` aggregates over (value, value_count), all in one pass."""
+    return groups.groupBy("table_name", "column_name").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("value_count")).otherwise(0)).alias("null_count"),
+        F.count("value").alias("cardinality"),
+        *extra,
+    )
+
+
 def column_stats(spark: SparkSession, tables: dict[str, DataFrame],
-                 groups: DataFrame | None = None) -> DataFrame:
+                 groups: DataFrame | None = None, per_col: DataFrame | None = None) -> DataFrame:
     """Per column: row_count, null_count, null_rate, cardinality, low_cardinality.
 
     Built from the grouped value table plus the table row counts, so an empty
     table still has a row per column (nulls 0, rate 0.0, cardinality 0).
     """
-    groups = value_groups(tables) if groups is None else groups
-    per_col = groups.groupBy("table_name", "column_name").agg(
-        F.sum(F.when(F.col("value").isNull(), F.col("value_count")).otherwise(0)).alias("null_count"),
-        F.count("value").alias("cardinality"),
-    )
+    if per_col is None:
+        per_col = column_aggregates(value_groups(tables) if groups is None else groups)
+    extra = [c for c in per_col.columns if c not in ("table_name", "column_name", "null_count", "cardinality")]
     counts = table_row_counts(tables)
     cols = table_columns(spark, tables)
     return (
@@ -82,6 +90,7 @@ def column_stats(spark: SparkSession, tables: dict[str, DataFrame],
             F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
             F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),
             F.coalesce("cardinality", F.lit(0)).cast("long").alias("cardinality"),
+            *extra,
         )
         .withColumn("null_rate", rate4(F.col("null_count"), F.col("row_count")))
         .withColumn("low_cardinality", F.col("cardinality").between(1, LOW_CARDINALITY_MAX))

@@ -34,6 +34,25 @@ def pii_by_value(groups: DataFrame) -> DataFrame:
     )
 
 
+REPORTED_VALUE_CATEGORIES = ("email", "ssn", "phone")
+
+
+def value_category_counts() -> list:
+    """Aggregates over a grouped (value, value_count) table: matches per category."""
+    cat = value_category(F.col("value"))
+    return [F.sum(F.when(F.col("value").isNotNull() & (cat == c), F.col("value_count"))).alias(f"pii_{c}")
+            for c in REPORTED_VALUE_CATEGORIES]
+
+
+def value_hits_from_stats(stats: DataFrame) -> DataFrame:
+    """(table_name, column_name, category, value_count) from the per-category columns."""
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("category"), F.col(f"pii_{c}").cast("long").alias("value_count"))
+        for c in REPORTED_VALUE_CATEGORIES])).alias("p")
+    return stats.select("table_name", "column_name", pairs).select(
+        "table_name", "column_name", "p.category", "p.value_count").filter(F.col("value_count") > 0)
+
+
 def column_categories(name_hits: DataFrame, value_hits: DataFrame) -> DataFrame:
     """(table_name, column_name, categories array, by_name, by_value) per flagged column."""
     both = name_hits.select(

@@ -41,10 +41,10 @@ def governed_migration_run(spark: SparkSession, base_dir: str, stop_when_pending
         for n in names:
             record(n, "skipped", None, "run stopped earlier")
 
-    prof, groups, _ = profiling.build_profile(spark, base_dir)
+    prof, _, stats = profiling.build_profile(spark, base_dir)
     sinks.write_table(prof, os.path.join(ws, "profile"))
     sinks.write_table(profiling.fk_edge_list(spark, base_dir), os.path.join(ws, "fk_edges"))
-    groups.unpersist()
+    stats.unpersist()
     record("profile", "ok", spark.read.parquet(os.path.join(ws, "profile")).count(), "columns profiled")
 
     props = review.normalize_proposals(read_table(spark, base_dir, "mapping_proposals"))

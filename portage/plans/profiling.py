@@ -86,11 +86,17 @@ def pii_table_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_profile(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(profile, grouped values, column stats) of the five source tables."""
+    """(profile, grouped values, column stats) of the five source tables.
+
+    Null counts, distinct counts and value-pattern matches come from one
+    aggregation over the grouped value table, so the cells are grouped once.
+    """
     src = _sources(spark, base_dir)
-    groups = profile.value_groups(src).persist()
-    stats = profile.column_stats(spark, src, groups)
-    flags = column_flags(spark, base_dir, groups)
+    groups = profile.value_groups(src)
+    per_col = profile.column_aggregates(groups, *sensitive.value_category_counts())
+    stats = profile.column_stats(spark, src, per_col=per_col).persist()
+    names = sensitive.pii_by_name(_legacy_catalog(spark, base_dir))
+    flags = sensitive.column_categories(names, sensitive.value_hits_from_stats(stats))
     cat = _legacy_catalog(spark, base_dir).dropDuplicates(["table_schema", "table_name", "column_name"])
     prof = (
         cat.join(stats.drop("ordinal"), ["table_name", "column_name"], "left")
@@ -116,11 +122,11 @@ def fk_edge_list(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_source_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile every legacy source column; writes the profile and the FK edge list."""
-    prof, groups, _ = build_profile(spark, base_dir)
+    prof, _, stats = build_profile(spark, base_dir)
     ws = new_workspace(spark, "profile")
     sinks.write_table(prof, os.path.join(ws, "profile"))
     sinks.write_table(fk_edge_list(spark, base_dir), os.path.join(ws, "fk_edges"))
-    groups.unpersist()
+    stats.unpersist()
     return spark.read.parquet(os.path.join(ws, "profile"))
 
 
