@@ -164,7 +164,7 @@ def incremental_load_table(spark: SparkSession, table: str, src: DataFrame, rule
 
 def check_ready(sources: dict[str, DataFrame], rules: list[Rule], tables: list[str] | None) -> dict[str, list[Rule]]:
     """Refuse a load that would break the gate, the rules or the table list."""
-    bad = gate_violations([r for r in rules if r.usable])
+    bad = gate_violations(rules)
     if bad:
         raise GateViolation(
             "rules below the review threshold without review and note: "

@@ -63,7 +63,7 @@ def governed_migration_run(spark: SparkSession, base_dir: str, stop_when_pending
         skip_rest(later)
     else:
         est = open_estate(spark, base_dir)
-        bad = loading.gate_violations([r for r in est.rules if r.usable])
+        bad = loading.gate_violations(est.rules)
         record("compile", "failed" if bad else "ok", len(est.rules), f"{len(bad)} gate violations")
         if bad:
             skip_rest(later[1:])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from portage.operators import profile, sensitive
 from portage.plans.common import LEGACY_SCHEMA, SOURCE_TABLES, open_estate
 from portage.sources import sinks
-from portage.sources.tables import read_sources, read_table, scan_declared
+from portage.sources.tables import SOURCE_SCHEMAS, read_sources, read_table, scan_declared
 from portage.sources.workspace import new_workspace, use_utc
 
 
@@ -145,3 +145,71 @@ UNION ALL SELECT 'patient_records', count(*) FROM patient_records
 UNION ALL SELECT 'enc_log', count(*) FROM enc_log
 UNION ALL SELECT 'dx_codes', count(*) FROM dx_codes
 """
+
+
+def _duckdb_text(column: str, dtype: str) -> str:
+    """DuckDB expression giving the same text form as the profiles."""
+    if dtype == "date":
+        return f"strftime({column}, '%Y-%m-%d')"
+    if dtype in ("timestamp", "timestamp_ntz"):
+        ts = f"({column} AT TIME ZONE 'UTC')" if dtype == "timestamp" else column
+        return f"rtrim(rtrim(strftime({ts}, '%Y-%m-%d %H:%M:%S.%f'), '0'), '.')"
+    return f"CAST({column} AS VARCHAR)"
+
+
+# DuckDB: every cell of the five source tables as (table_name, column_name, value text).
+SOURCE_CELLS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_duckdb_text(c, d)} AS value FROM {t}"
+    for t, cols in SOURCE_SCHEMAS.items() for c, d in cols
+)
+
+# DuckDB statement giving the same rows as profile_value_counts, for testing.
+PROFILE_VALUE_COUNTS_SQL = f"""
+WITH cells AS ({SOURCE_CELLS_SQL}),
+g AS (SELECT table_name, column_name, value, count(*) AS n FROM cells WHERE value IS NOT NULL GROUP BY ALL),
+card AS (SELECT table_name, column_name, count(*) AS k FROM g GROUP BY ALL)
+SELECT g.table_name, g.column_name, value, n AS value_count,
+       row_number() OVER (PARTITION BY g.table_name, g.column_name ORDER BY n DESC, encode(value)) AS rank
+FROM g JOIN card USING (table_name, column_name) WHERE k BETWEEN 1 AND 25
+"""
+
+# DuckDB statement giving the same rows as code_columns, for testing.
+CODE_COLUMNS_SQL = f"""
+WITH cells AS ({SOURCE_CELLS_SQL}),
+s AS (SELECT table_name, column_name, count(DISTINCT value) AS k, count(*) AS n,
+             count(*) - count(value) AS nulls FROM cells GROUP BY ALL)
+SELECT table_name, column_name, k AS cardinality, floor((20000 * nulls + n) / (2 * n)) / 10000 AS null_rate
+FROM s WHERE k BETWEEN 1 AND 25 AND nulls < n
+"""
+
+
+def _duckdb_word(word: str) -> str:
+    return f"regexp_matches(l, '(^|[^a-z0-9_]){word}([^a-z0-9_]|$)')"
+
+
+# DuckDB statement giving the same rows as pii_by_name, for testing.
+PII_BY_NAME_SQL = f"""
+WITH m AS (SELECT DISTINCT table_schema, table_name, column_name, lower(column_name) AS l FROM column_catalog),
+hits AS (
+  SELECT *, [
+    CASE WHEN regexp_matches(l, 'nm$') OR l = 'name' OR contains(l, 'fullname') OR contains(l, 'full_name')
+         THEN 'person_name' END,
+    CASE WHEN {_duckdb_word('dob')} OR contains(l, 'date_of_birth') OR contains(l, 'birthdt')
+              OR contains(l, 'birth_dt') THEN 'date_of_birth' END,
+    CASE WHEN {_duckdb_word('ssn')} OR contains(l, 'socialsecurity') OR contains(l, 'social_security')
+         THEN 'ssn' END,
+    CASE WHEN contains(l, 'email') OR contains(l, 'e-mail') OR contains(l, 'e_mail') THEN 'email' END,
+    CASE WHEN contains(l, 'phone') OR contains(l, 'mobile') OR contains(l, 'telnum') OR contains(l, 'tel_num')
+         THEN 'phone' END,
+    CASE WHEN {_duckdb_word('(addr|zip)')} OR contains(l, 'street') OR contains(l, 'postal') THEN 'address' END,
+    CASE WHEN {_duckdb_word('mrn')} OR contains(l, 'medical_record') THEN 'medical_record_number' END,
+    CASE WHEN regexp_matches(l, '(^|_)npi(_|$)') THEN 'provider_identifier' END,
+    CASE WHEN starts_with(l, 'dx_') OR contains(l, 'diagnos') THEN 'diagnosis_phi' END,
+    CASE WHEN contains(l, 'admit_dt') OR contains(l, 'admitdt') OR contains(l, 'discharge_dt')
+              OR contains(l, 'dischargedt') OR contains(l, 'enc_dt') OR contains(l, 'encdt')
+         THEN 'service_date_phi' END] AS cats
+  FROM m)
+SELECT table_schema, table_name, column_name, category
+FROM (SELECT table_schema, table_name, column_name, unnest(cats) AS category FROM hits)
+WHERE category IS NOT NULL
+"""

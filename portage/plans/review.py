@@ -132,3 +132,16 @@ SELECT source_table, target_column,
        ELSE ', carried over from the source column.' END AS description
 FROM mapping_rules WHERE source_table IS NOT NULL AND target_column IS NOT NULL
 """
+
+
+# DuckDB statement giving the same rows as rejected_decisions, for testing.
+REJECTED_DECISIONS_SQL = """
+WITH d AS (SELECT DISTINCT ON (decision_id) * FROM review_decisions ORDER BY decision_id),
+p AS (SELECT DISTINCT prompt_id FROM mapping_proposals),
+r AS (SELECT decision_id, prompt_id, decision, reviewed_at,
+             CASE WHEN note IS NULL OR trim(note, chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) = ''
+                  THEN 'blank_note'
+                  WHEN prompt_id NOT IN (SELECT prompt_id FROM p) THEN 'unknown_prompt' END AS reason
+      FROM d)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

@@ -19,6 +19,10 @@ CASES = {
     "late_rows_missed_by_mark": (migration.late_rows_missed_by_mark, migration.LATE_ROWS_MISSED_BY_MARK_SQL),
     "rows_tied_at_mark": (migration.rows_tied_at_mark, migration.ROWS_TIED_AT_MARK_SQL),
     "describe_columns": (review.describe_columns, review.DESCRIBE_COLUMNS_SQL),
+    "profile_value_counts": (profiling.profile_value_counts, profiling.PROFILE_VALUE_COUNTS_SQL),
+    "code_columns": (profiling.code_columns, profiling.CODE_COLUMNS_SQL),
+    "pii_by_name": (profiling.pii_by_name, profiling.PII_BY_NAME_SQL),
+    "rejected_decisions": (review.rejected_decisions, review.REJECTED_DECISIONS_SQL),
 }
 
 
