@@ -82,3 +82,15 @@ def rate4(count: Column, total: Column) -> Column:
     b = n * 2
     tenk = ((a - a % b) / b).cast("long")
     return F.when(n == 0, F.lit(0.0)).otherwise(tenk.cast("double") / 10000)
+
+
+def parse_json_exact(text: Column) -> Column:
+    """Variant of ``text`` when it is exactly one JSON value, else null.
+
+    ``try_parse_json`` stops after the first complete value and ignores what
+    follows, so the text is parsed inside brackets: trailing prose or a second
+    value then makes the array invalid or longer than one element.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]")))
+    one = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
+    return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))

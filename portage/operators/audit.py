@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from portage.functions.text import parse_json_exact
 from portage.operators.ordered import positions_and_previous
 
 SEP = "\u001f"
@@ -72,7 +73,7 @@ def status_counts(log: DataFrame) -> DataFrame:
 
 
 def _json_text(payload: Column, field: str) -> Column:
-    v = F.try_parse_json(payload)
+    v = parse_json_exact(payload)
     f = F.try_variant_get(v, f"$.{field}", "variant")
     is_obj = F.schema_of_variant(v).startswith("OBJECT")
     return F.when(is_obj & (F.schema_of_variant(f) == "STRING"), F.try_variant_get(f, "$", "string"))

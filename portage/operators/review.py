@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from portage.functions.text import is_blank, strip_ws
+from portage.functions.text import is_blank, parse_json_exact, strip_ws
 
 GATE_THRESHOLD = 0.80
 NO_REASONING = "[No reasoning returned -- response may have been truncated. Review manually.]"
@@ -72,7 +72,7 @@ def normalize_proposals(raw: DataFrame) -> DataFrame:
     row: error true, confidence 0, those fields null, edge cases empty.
     """
     distinct = raw.dropDuplicates(["prompt_id"])
-    v = F.try_parse_json(strip_ws(F.col("model_response")))
+    v = parse_json_exact(strip_ws(F.col("model_response")))
     parsed = distinct.select(
         "prompt_id", "source_schema", "source_table", "source_column", v.alias("v"))
     is_obj = F.coalesce(_kind(F.col("v")).startswith("OBJECT"), F.lit(False))

@@ -145,3 +145,89 @@ r AS (SELECT decision_id, prompt_id, decision, reviewed_at,
       FROM d)
 SELECT * FROM r WHERE reason IS NOT NULL
 """
+
+_DUCK_WS = r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _duck_strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_DUCK_WS}+|{_DUCK_WS}+$', '', 'g')"
+
+
+# DuckDB statement giving the same rows as normalize_proposals, for testing.
+NORMALIZE_PROPOSALS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (prompt_id) * FROM mapping_proposals ORDER BY prompt_id),
+t AS (SELECT *, {_duck_strip('model_response')} AS j FROM d),
+v AS (SELECT *, CASE WHEN json_valid(j) AND json_type(j) = 'OBJECT' THEN j END AS o FROM t),
+c AS (SELECT *, json_type(o, '$.confidence') AS ct,
+             {_duck_strip("regexp_replace(" + _duck_strip("json_extract_string(o, '$.confidence')") + ", '%$', '')")}
+               AS cs
+      FROM v),
+r AS (SELECT *, CASE WHEN o IS NULL THEN NULL
+                     WHEN ct IS NULL OR ct = 'NULL' THEN 0.0
+                     WHEN ct IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN CAST(json_extract(o, '$.confidence') AS DOUBLE)
+                     WHEN ct = 'VARCHAR' AND regexp_full_match(cs, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                       THEN CAST(cs AS DOUBLE) END AS raw
+      FROM c),
+s AS (SELECT *, CASE WHEN raw > 1 THEN raw / 100 ELSE raw END AS scaled FROM r),
+g AS (SELECT *, o IS NOT NULL
+             AND coalesce(json_type(o, '$.target_column') = 'VARCHAR', false)
+             AND coalesce(json_type(o, '$.transformation_rule') = 'VARCHAR', false)
+             AND coalesce(json_type(o, '$.null_handling') = 'VARCHAR', false)
+             AND coalesce(json_type(o, '$.inferred_meaning') = 'VARCHAR', false)
+             AND scaled IS NOT NULL AND scaled >= 0 AND scaled <= 1 AS good,
+             json_type(o, '$.edge_cases') AS et, json_type(o, '$.reasoning') AS rt
+      FROM s)
+SELECT prompt_id, source_schema, source_table, source_column,
+  CASE WHEN good THEN json_extract_string(o, '$.target_column') END AS target_column,
+  CASE WHEN good THEN json_extract_string(o, '$.transformation_rule') END AS transformation_rule,
+  CASE WHEN good THEN json_extract_string(o, '$.null_handling') END AS null_handling,
+  CASE WHEN good THEN json_extract_string(o, '$.inferred_meaning') END AS inferred_meaning,
+  CASE WHEN NOT good OR et IS NULL OR et = 'NULL' THEN []::VARCHAR[]
+       WHEN et = 'VARCHAR' THEN CASE WHEN {_duck_strip("json_extract_string(o, '$.edge_cases')")} = ''
+                                     THEN []::VARCHAR[] ELSE [json_extract_string(o, '$.edge_cases')] END
+       WHEN et = 'ARRAY' THEN coalesce(json_extract_string(o, '$.edge_cases[*]'), []::VARCHAR[])
+       ELSE [json_extract(o, '$.edge_cases')::VARCHAR] END AS edge_cases,
+  CAST(CASE WHEN good THEN scaled ELSE 0 END AS DECIMAL(7, 6)) AS confidence,
+  CASE WHEN NOT good THEN NULL
+       WHEN rt IS NULL OR rt = 'NULL' THEN '{review.NO_REASONING}'
+       WHEN rt = 'VARCHAR' THEN json_extract_string(o, '$.reasoning')
+       ELSE json_extract(o, '$.reasoning')::VARCHAR END AS reasoning,
+  NOT good AS error
+FROM g
+"""
+
+# DuckDB statement giving the same rows as review_mappings, for testing.
+REVIEW_MAPPINGS_SQL = f"""
+WITH props AS ({NORMALIZE_PROPOSALS_SQL}),
+d AS (SELECT DISTINCT ON (decision_id) * FROM review_decisions ORDER BY decision_id),
+acc AS (SELECT * FROM d WHERE note IS NOT NULL AND {_duck_strip('note')} <> ''
+          AND prompt_id IN (SELECT prompt_id FROM props)),
+e AS (SELECT *,
+        CASE WHEN decision = 'override' AND {_duck_strip("coalesce(target_column, '')")} <> ''
+             THEN {_duck_strip('target_column')} END AS e_target,
+        CASE WHEN decision = 'override' AND {_duck_strip("coalesce(transformation_rule, '')")} <> ''
+             THEN {_duck_strip('transformation_rule')} END AS e_rule,
+        CASE WHEN decision = 'override' AND {_duck_strip("coalesce(null_handling, '')")} <> ''
+             THEN {_duck_strip('null_handling')} END AS e_null
+      FROM acc),
+f AS (SELECT prompt_id, count(*) AS n,
+        arg_max(decision, decision_id) AS last_decision,
+        arg_max({_duck_strip('note')}, decision_id) AS last_note,
+        arg_max(reviewed_at, decision_id) AS last_at,
+        arg_max(e_target, decision_id) FILTER (WHERE e_target IS NOT NULL) AS e_target,
+        arg_max(e_rule, decision_id) FILTER (WHERE e_rule IS NOT NULL) AS e_rule,
+        arg_max(e_null, decision_id) FILTER (WHERE e_null IS NOT NULL) AS e_null
+      FROM e GROUP BY prompt_id)
+SELECT p.prompt_id, p.source_table, p.source_column,
+  coalesce(f.e_target, p.target_column) AS target_column,
+  coalesce(f.e_rule, p.transformation_rule) AS transformation_rule,
+  coalesce(f.e_null, p.null_handling) AS null_handling,
+  p.confidence, coalesce(f.n, 0) > 0 AS human_reviewed, f.last_note AS override_note,
+  f.last_decision AS review_decision, f.last_at AS reviewed_at,
+  CAST(greatest(coalesce(f.n, 0) - 1, 0) AS INTEGER) AS revision_count,
+  CASE WHEN p.target_column IS NOT NULL
+        AND p.target_column IS DISTINCT FROM coalesce(f.e_target, p.target_column)
+       THEN p.target_column END AS original_target_column,
+  CASE WHEN p.confidence >= 0.80 THEN 'auto' WHEN coalesce(f.n, 0) > 0 THEN 'resolved' ELSE 'pending' END AS state
+FROM props p LEFT JOIN f USING (prompt_id)
+"""

@@ -114,6 +114,8 @@ def test_normalize_proposals_edge_cases(spark):
         "blank_edge": "  {" + base + ', "confidence": 0.95, "edge_cases": "  ", "reasoning": "r"}  ',
         "num_field": '{"target_column": 5, "transformation_rule": "x", "null_handling": "k", '
                      '"inferred_meaning": "m", "confidence": 0.9}',
+        "trailing": "{" + base + ', "confidence": 0.9} Let me know if this helps.',
+        "two": "{" + base + "} {" + base + "}",
     }
     rows = [(k, "s", "t", "c", v) for k, v in answers.items()] + [("pct", "s", "t", "c", answers["pct"])]
     df = spark.createDataFrame(rows, "prompt_id string, source_schema string, source_table string, "
@@ -125,7 +127,7 @@ def test_normalize_proposals_edge_cases(spark):
     assert got["missing"].confidence == 0 and not got["missing"].error
     assert got["missing"].reasoning == review.NO_REASONING
     assert got["blank_edge"].edge_cases == [] and got["blank_edge"].reasoning == "r"
-    for k in ["big", "neg", "word", "fenced", "cut", "lacks", "num_field"]:
+    for k in ["big", "neg", "word", "fenced", "cut", "lacks", "num_field", "trailing", "two"]:
         r = got[k]
         assert r.error and r.confidence == 0 and r.target_column is None and r.edge_cases == [] and r.reasoning is None, k
 

@@ -23,10 +23,14 @@ CASES = {
     "code_columns": (profiling.code_columns, profiling.CODE_COLUMNS_SQL),
     "pii_by_name": (profiling.pii_by_name, profiling.PII_BY_NAME_SQL),
     "rejected_decisions": (review.rejected_decisions, review.REJECTED_DECISIONS_SQL),
+    "normalize_proposals": (review.normalize_proposals, review.NORMALIZE_PROPOSALS_SQL),
+    "review_mappings": (review.review_mappings, review.REVIEW_MAPPINGS_SQL),
 }
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float) and math.isnan(v):
         return "nan"
     if isinstance(v, decimal.Decimal):
