@@ -213,3 +213,30 @@ SELECT table_schema, table_name, column_name, category
 FROM (SELECT table_schema, table_name, column_name, unnest(cats) AS category FROM hits)
 WHERE category IS NOT NULL
 """
+
+_DUCK_WS = r"\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+# DuckDB statement giving the same rows as pii_by_value, for testing.
+PII_BY_VALUE_SQL = f"""
+WITH cells AS ({SOURCE_CELLS_SQL}),
+s AS (SELECT table_name, column_name,
+             regexp_replace(value, '^[{_DUCK_WS}]+|[{_DUCK_WS}]+$', '', 'g') AS v FROM cells WHERE value IS NOT NULL),
+c AS (SELECT table_name, column_name,
+        CASE WHEN regexp_matches(v, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN NULL
+             WHEN regexp_full_match(v, '[^@{_DUCK_WS}]+@[^@{_DUCK_WS}]+\\.[A-Za-z]{{2,}}') THEN 'email'
+             WHEN regexp_full_match(v, '[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}') THEN 'ssn'
+             WHEN regexp_full_match(v, '\\+?[0-9]{{0,3}}[-.{_DUCK_WS}]?\\(?[0-9]{{3}}\\)?[-.{_DUCK_WS}]?[0-9]{{3}}[-.{_DUCK_WS}]?[0-9]{{4}}')
+               THEN 'phone' END AS category
+      FROM s)
+SELECT table_name, column_name, category, count(*) AS value_count FROM c WHERE category IS NOT NULL GROUP BY ALL
+"""
+
+# DuckDB statement giving the same rows as profile_samples, for testing.
+PROFILE_SAMPLES_SQL = f"""
+WITH cells AS ({SOURCE_CELLS_SQL}),
+g AS (SELECT DISTINCT table_name, column_name, value FROM cells WHERE value IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY table_name, column_name ORDER BY encode(value)) AS position,
+             count(*) OVER (PARTITION BY table_name, column_name) AS k FROM g)
+SELECT table_name, column_name, CAST(position AS INTEGER) AS position, value AS sample FROM r
+WHERE k <= 25 OR position <= 10
+"""

@@ -24,6 +24,8 @@ CASES = {
     "pii_by_name": (profiling.pii_by_name, profiling.PII_BY_NAME_SQL),
     "rejected_decisions": (review.rejected_decisions, review.REJECTED_DECISIONS_SQL),
     "normalize_proposals": (review.normalize_proposals, review.NORMALIZE_PROPOSALS_SQL),
+    "pii_by_value": (profiling.pii_by_value, profiling.PII_BY_VALUE_SQL),
+    "profile_samples": (profiling.profile_samples, profiling.PROFILE_SAMPLES_SQL),
     "review_mappings": (review.review_mappings, review.REVIEW_MAPPINGS_SQL),
 }
 
