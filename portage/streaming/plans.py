@@ -40,7 +40,7 @@ def stream_audit_verify(spark: SparkSession, source: str, workspace: str | None
     """Chain verification kept current as audit entries arrive."""
     ws = workspace or new_workspace(spark, "stream-audit")
     result = os.path.join(ws, "verification")
-    jobs.await_all(jobs.audit_verify(jobs.read_stream(spark, source, max_files=1), os.path.join(ws, "entries"),
+    jobs.await_all(jobs.audit_verify(jobs.read_stream(spark, source, max_files=1), os.path.join(ws, "stored_entries"),
                                      result, os.path.join(ws, "checkpoint")))
     return jobs.latest_by_key(spark, result, "chain_id")
 
@@ -53,7 +53,7 @@ def stream_review_state(spark: SparkSession, source: str, base_dir: str,
     props = review.normalize_proposals(spark.read.parquet(table_path(base_dir, "mapping_proposals")))
     result = os.path.join(ws, "state")
     jobs.await_all(jobs.review_state(jobs.read_stream(spark, source, max_files=1), props,
-                                     os.path.join(ws, "decisions"), result, os.path.join(ws, "checkpoint")))
+                                     os.path.join(ws, "stored_decisions"), result, os.path.join(ws, "checkpoint")))
     return jobs.current_review_state(spark, props, result)
 
 
