@@ -26,6 +26,8 @@ from portage.operators import audit, review
 from portage.operators.rules import Rule, apply_rules
 
 BATCH = "stream_batch"
+BUCKET = "key_bucket"
+KEY_BUCKETS = 256
 
 
 def read_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -86,19 +88,29 @@ def latest_null_counts(spark: SparkSession, result_dir: str) -> DataFrame:
 
 
 def _keyed_refresh(store_dir: str, result_dir: str, key: str, dedupe: list[str] | None,
-                   compute: Callable[[DataFrame, DataFrame], DataFrame]):
-    """foreachBatch writer: store new rows, recompute touched keys, write their state."""
+                   compute: Callable[[DataFrame, DataFrame], DataFrame], buckets: int = KEY_BUCKETS):
+    """foreachBatch writer: store new rows, recompute touched keys, write their state.
+
+    Stored history is partitioned by the batch and by a hash bucket of the
+    key.  A micro-batch reads back only the buckets its keys fall in, so the
+    work per batch follows the keys it touched, not the whole history.
+    Repeats share their key, so de-duplicating within those buckets is enough.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = batch.dropDuplicates(dedupe) if dedupe else batch
+        tagged = batch.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+        hit = [r[0] for r in tagged.select(BUCKET).distinct().collect()]
+        fresh = tagged.dropDuplicates(dedupe) if dedupe else tagged
         if dedupe and _exists(spark, store_dir):
-            seen = spark.read.parquet(store_dir).filter(F.col(BATCH) != batch_id).select(*dedupe)
+            seen = (spark.read.parquet(store_dir).filter(F.col(BUCKET).isin(hit))
+                    .filter(F.col(BATCH) != batch_id).select(*dedupe))
             fresh = fresh.join(seen, dedupe, "left_anti")
         (fresh.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(store_dir))
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH, BUCKET).parquet(store_dir))
         touched = batch.select(key).distinct()
-        history = spark.read.parquet(store_dir).join(touched, key, "left_semi").drop(BATCH)
+        history = (spark.read.parquet(store_dir).filter(F.col(BUCKET).isin(hit))
+                   .join(touched, key, "left_semi").drop(BATCH, BUCKET))
         state = compute(history, touched)
         (state.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(result_dir))
