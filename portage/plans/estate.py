@@ -81,3 +81,63 @@ def estate_table_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("sensitive_columns", F.lit(0)).cast("long").alias("sensitive_columns"),
                     F.coalesce("parent_tables", F.lit(0)).cast("long").alias("parent_tables"),
                     F.coalesce("child_tables", F.lit(0)).cast("long").alias("child_tables")))
+
+
+# DuckDB: the estate graph as nodes and distinct parent -> child edges between known nodes.
+_GRAPH_SQL = """
+nodes AS (SELECT DISTINCT table_schema AS s, table_name AS t FROM column_catalog),
+edges AS (
+  SELECT DISTINCT f.referenced_table_schema AS ps, f.referenced_table_name AS pt, f.table_schema AS cs,
+                  f.table_name AS ct
+  FROM fk_constraints f
+  JOIN nodes p ON p.s = f.referenced_table_schema AND p.t = f.referenced_table_name
+  JOIN nodes c ON c.s = f.table_schema AND c.t = f.table_name
+  WHERE NOT (f.referenced_table_schema = f.table_schema AND f.referenced_table_name = f.table_name)),
+reach(a_s, a_t, n_s, n_t) AS (
+  SELECT ps, pt, cs, ct FROM edges
+  UNION
+  SELECT r.a_s, r.a_t, e.cs, e.ct FROM reach r JOIN edges e ON r.n_s = e.ps AND r.n_t = e.pt)
+"""
+
+# DuckDB statement giving the same rows as required_parent_tables, for testing.
+REQUIRED_PARENT_TABLES_SQL = f"""
+WITH RECURSIVE {_GRAPH_SQL}
+SELECT n.s AS table_schema, n.t AS table_name,
+       coalesce(list_sort(list(DISTINCT r.a_s || '.' || r.a_t) FILTER (WHERE r.a_s IS NOT NULL)), []) AS ancestors,
+       count(DISTINCT r.a_s || '.' || r.a_t) AS ancestor_count
+FROM nodes n LEFT JOIN reach r ON r.n_s = n.s AND r.n_t = n.t AND NOT (r.a_s = n.s AND r.a_t = n.t)
+GROUP BY n.s, n.t
+"""
+
+# DuckDB statement giving the same rows as dependency_cycles, for testing.
+DEPENDENCY_CYCLES_SQL = f"""
+WITH RECURSIVE {_GRAPH_SQL},
+cyc AS (SELECT DISTINCT n_s AS s, n_t AS t FROM reach WHERE a_s = n_s AND a_t = n_t),
+blocked AS (SELECT s, t FROM cyc
+            UNION SELECT r.n_s, r.n_t FROM reach r JOIN cyc c ON r.a_s = c.s AND r.a_t = c.t),
+par AS (SELECT cs, ct, list_sort(list(DISTINCT ps || '.' || pt)) AS parents FROM edges GROUP BY cs, ct)
+SELECT b.s AS table_schema, b.t AS table_name,
+       EXISTS (SELECT 1 FROM cyc c WHERE c.s = b.s AND c.t = b.t) AS on_cycle,
+       coalesce(p.parents, []) AS parents
+FROM blocked b LEFT JOIN par p ON p.cs = b.s AND p.ct = b.t
+"""
+
+# DuckDB statement giving the same rows as migration_order, for testing.
+MIGRATION_ORDER_SQL = f"""
+WITH RECURSIVE {_GRAPH_SQL},
+cyc AS (SELECT DISTINCT n_s AS s, n_t AS t FROM reach WHERE a_s = n_s AND a_t = n_t),
+blocked AS (SELECT s, t FROM cyc
+            UNION SELECT r.n_s, r.n_t FROM reach r JOIN cyc c ON r.a_s = c.s AND r.a_t = c.t),
+ok AS (SELECT s, t FROM nodes EXCEPT SELECT s, t FROM blocked),
+depth(s, t, d) AS (
+  SELECT s, t, 0 FROM ok
+  UNION
+  SELECT e.cs, e.ct, d.d + 1 FROM depth d JOIN edges e ON e.ps = d.s AND e.pt = d.t
+  JOIN ok o ON o.s = e.cs AND o.t = e.ct),
+lv AS (SELECT s, t, max(d) AS level FROM depth GROUP BY s, t),
+par AS (SELECT cs, ct, list_sort(list(DISTINCT ps || '.' || pt)) AS parents FROM edges GROUP BY cs, ct)
+SELECT lv.s AS table_schema, lv.t AS table_name, CAST(lv.level AS INTEGER) AS level,
+       coalesce(p.parents, []) AS parents,
+       row_number() OVER (ORDER BY lv.level, lv.s, lv.t) AS load_position
+FROM lv LEFT JOIN par p ON p.cs = lv.s AND p.ct = lv.t
+"""

@@ -387,3 +387,43 @@ FROM enc_log e, (SELECT mark FROM load_marks WHERE table_name = 'enc_log' AND co
                  AND mark IS NOT NULL) m
 GROUP BY m.mark
 """
+
+# DuckDB statement giving the same rows as dedupe_landed_extract, for testing.
+DEDUPE_LANDED_EXTRACT_SQL = """
+SELECT enc_id, pat_id, prv_id, enc_typ_cd, enc_dt, bill_amt, pmt_st_cd, notes_txt, count(*) AS landed_copies
+FROM enc_log GROUP BY ALL
+"""
+
+# DuckDB statement giving the same rows as verify_declared_constraints, for testing.
+VERIFY_DECLARED_CONSTRAINTS_SQL = """
+WITH pk AS (
+  SELECT 'dept_master' AS t, 'dept_id' AS c, CAST(dept_id AS VARCHAR) AS v FROM dept_master
+  UNION ALL SELECT 'prv_tbl', 'prv_id', CAST(prv_id AS VARCHAR) FROM prv_tbl
+  UNION ALL SELECT 'patient_records', 'pat_id', CAST(pat_id AS VARCHAR) FROM patient_records
+  UNION ALL SELECT 'enc_log', 'enc_id', CAST(enc_id AS VARCHAR) FROM enc_log
+  UNION ALL SELECT 'dx_codes', 'dx_id', CAST(dx_id AS VARCHAR) FROM dx_codes),
+g AS (SELECT t, c, CASE WHEN trim(v) <> '' THEN v END AS v, count(*) AS n FROM pk GROUP BY ALL),
+p AS (SELECT t, c, sum(n) AS rows, coalesce(sum(n) FILTER (WHERE v IS NULL), 0)
+             + coalesce(sum(n - 1) FILTER (WHERE v IS NOT NULL AND n > 1), 0) AS bad FROM g GROUP BY t, c),
+fk AS (
+  SELECT 'dx_codes' AS t, 'enc_id' AS c, 'enc_log' AS rt, 'enc_id' AS rc,
+         (SELECT count(DISTINCT CAST(enc_id AS VARCHAR)) FROM dx_codes WHERE enc_id IS NOT NULL) AS present,
+         (SELECT count(DISTINCT enc_id) FROM dx_codes WHERE enc_id IS NOT NULL
+            AND enc_id NOT IN (SELECT enc_id FROM enc_log WHERE enc_id IS NOT NULL)) AS missing
+  UNION ALL SELECT 'enc_log', 'prv_id', 'prv_tbl', 'prv_id',
+         (SELECT count(DISTINCT prv_id) FROM enc_log WHERE prv_id IS NOT NULL),
+         (SELECT count(DISTINCT prv_id) FROM enc_log WHERE prv_id IS NOT NULL
+            AND prv_id NOT IN (SELECT prv_id FROM prv_tbl WHERE prv_id IS NOT NULL))
+  UNION ALL SELECT 'enc_log', 'pat_id', 'patient_records', 'pat_id',
+         (SELECT count(DISTINCT pat_id) FROM enc_log WHERE pat_id IS NOT NULL),
+         (SELECT count(DISTINCT pat_id) FROM enc_log WHERE pat_id IS NOT NULL
+            AND pat_id NOT IN (SELECT pat_id FROM patient_records WHERE pat_id IS NOT NULL))
+  UNION ALL SELECT 'prv_tbl', 'dept_id', 'dept_master', 'dept_id',
+         (SELECT count(DISTINCT dept_id) FROM prv_tbl WHERE dept_id IS NOT NULL),
+         (SELECT count(DISTINCT dept_id) FROM prv_tbl WHERE dept_id IS NOT NULL
+            AND dept_id NOT IN (SELECT dept_id FROM dept_master WHERE dept_id IS NOT NULL)))
+SELECT 'primary' AS kind, t AS table_name, c AS column_name, NULL AS ref_table, NULL AS ref_column,
+       rows > 0 AND bad = 0 AS holds, bad AS violations FROM p
+UNION ALL
+SELECT 'foreign', t, c, rt, rc, present > 0 AND missing = 0, missing FROM fk
+"""

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from portage.plans import audit, migration, profiling, review
+from portage.plans import audit, estate, migration, profiling, review
 
 CASES = {
     "table_row_counts": (profiling.table_row_counts, profiling.TABLE_ROW_COUNTS_SQL),
@@ -25,6 +25,12 @@ CASES = {
     "rejected_decisions": (review.rejected_decisions, review.REJECTED_DECISIONS_SQL),
     "normalize_proposals": (review.normalize_proposals, review.NORMALIZE_PROPOSALS_SQL),
     "pii_by_value": (profiling.pii_by_value, profiling.PII_BY_VALUE_SQL),
+    "required_parent_tables": (estate.required_parent_tables, estate.REQUIRED_PARENT_TABLES_SQL),
+    "dependency_cycles": (estate.dependency_cycles, estate.DEPENDENCY_CYCLES_SQL),
+    "migration_order": (estate.migration_order, estate.MIGRATION_ORDER_SQL),
+    "dedupe_landed_extract": (migration.dedupe_landed_extract, migration.DEDUPE_LANDED_EXTRACT_SQL),
+    "verify_declared_constraints": (migration.verify_declared_constraints,
+                                    migration.VERIFY_DECLARED_CONSTRAINTS_SQL),
     "profile_samples": (profiling.profile_samples, profiling.PROFILE_SAMPLES_SQL),
     "review_mappings": (review.review_mappings, review.REVIEW_MAPPINGS_SQL),
 }
