@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from portage.operators import graph, sensitive
+from portage.plans.profiling import PII_BY_NAME_SQL
 from portage.sources.tables import read_table
 
 
@@ -141,3 +142,21 @@ SELECT lv.s AS table_schema, lv.t AS table_name, CAST(lv.level AS INTEGER) AS le
        row_number() OVER (ORDER BY lv.level, lv.s, lv.t) AS load_position
 FROM lv LEFT JOIN par p ON p.cs = lv.s AND p.ct = lv.t
 """
+
+# DuckDB statement giving the same rows as estate_table_inventory, for testing.
+ESTATE_TABLE_INVENTORY_SQL = f"""
+WITH RECURSIVE {_GRAPH_SQL},
+cols AS (SELECT DISTINCT ON (table_schema, table_name, column_name) * FROM column_catalog),
+sens AS (SELECT table_schema, table_name, count(DISTINCT column_name) AS k FROM ({PII_BY_NAME_SQL}) GROUP BY ALL),
+base AS (SELECT table_schema, table_name, count(*) AS column_count,
+                count(*) FILTER (WHERE column_key = 'PRI') AS key_columns FROM cols GROUP BY ALL),
+up AS (SELECT cs AS s, ct AS t, count(*) AS n FROM edges GROUP BY ALL),
+down AS (SELECT ps AS s, pt AS t, count(*) AS n FROM edges GROUP BY ALL)
+SELECT b.table_schema, b.table_name, column_count, key_columns, key_columns > 0 AS has_primary_key,
+       coalesce(sens.k, 0) AS sensitive_columns, coalesce(up.n, 0) AS parent_tables,
+       coalesce(down.n, 0) AS child_tables
+FROM base b
+LEFT JOIN sens USING (table_schema, table_name)
+LEFT JOIN up ON up.s = b.table_schema AND up.t = b.table_name
+LEFT JOIN down ON down.s = b.table_schema AND down.t = b.table_name
+"""

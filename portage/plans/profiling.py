@@ -240,3 +240,23 @@ r AS (SELECT *, row_number() OVER (PARTITION BY table_name, column_name ORDER BY
 SELECT table_name, column_name, CAST(position AS INTEGER) AS position, value AS sample FROM r
 WHERE k <= 25 OR position <= 10
 """
+
+# DuckDB statement giving the same rows as profile_source_tables, for testing.
+PROFILE_SOURCE_TABLES_SQL = f"""
+WITH cells AS ({SOURCE_CELLS_SQL}),
+st AS (SELECT table_name, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
+              count(DISTINCT value) AS cardinality FROM cells GROUP BY ALL),
+names AS (SELECT table_name, column_name, category FROM ({PII_BY_NAME_SQL}) WHERE table_schema = 'ops_legacy'),
+vals AS (SELECT table_name, column_name, category FROM ({PII_BY_VALUE_SQL})),
+cats AS (SELECT table_name, column_name, string_agg(DISTINCT category, ',' ORDER BY category) AS pii
+         FROM (SELECT * FROM names UNION ALL SELECT * FROM vals) GROUP BY ALL),
+cat AS (SELECT DISTINCT ON (table_schema, table_name, column_name) * FROM column_catalog
+        WHERE table_schema = 'ops_legacy'
+          AND table_name IN ('dept_master', 'prv_tbl', 'patient_records', 'enc_log', 'dx_codes'))
+SELECT cat.table_name, cat.column_name, CAST(ordinal_position AS INTEGER) AS ordinal, data_type,
+       is_nullable = 'YES' AS nullable, column_key = 'PRI' AS primary_key, row_count, null_count,
+       CASE WHEN row_count = 0 THEN 0.0 ELSE floor((20000 * null_count + row_count) / (2 * row_count)) / 10000 END
+         AS null_rate,
+       cardinality, cardinality BETWEEN 1 AND 25 AS low_cardinality, coalesce(pii, '') AS pii_categories
+FROM cat LEFT JOIN st USING (table_name, column_name) LEFT JOIN cats USING (table_name, column_name)
+"""
