@@ -78,7 +78,8 @@ def reconcile_distributions(spark: SparkSession, source_groups: DataFrame, sourc
     """Value counts of low-cardinality source columns beside their target's counts.
 
     Source counts exclude null; target counts include null as one value.
-    Values compare as text; the pair is matched null-safely.
+    Values compare as text; the pair is matched null-safely.  Each target is
+    scanned once for all of its eligible columns.
     """
     rules = rules_frame(spark, by_table)
     eligible = rules.join(
@@ -92,12 +93,14 @@ def reconcile_distributions(spark: SparkSession, source_groups: DataFrame, sourc
     src = eligible.join(src, ["source_table", "source_column"]).select(
         "source_table", "target_column", "value", "source_count")
     tparts = []
-    for table, target in pairs:
+    for table in sorted({t for t, _ in pairs}):
+        cells = F.explode(F.array(*[
+            F.struct(F.lit(target).alias("target_column"), value_text(F.col(f"`{target}`")).alias("value"))
+            for t, target in pairs if t == table])).alias("c")
         tparts.append(
-            targets[table].groupBy(value_text(F.col(f"`{target}`")).alias("value"))
+            targets[table].select(cells).groupBy("c.target_column", "c.value")
             .agg(F.count(F.lit(1)).alias("target_count"))
-            .select(F.lit(table).alias("source_table"), F.lit(target).alias("target_column"),
-                    "value", "target_count"))
+            .select(F.lit(table).alias("source_table"), "target_column", "value", "target_count"))
     if not tparts:
         return src.withColumn("target_count", F.lit(None).cast("long")).limit(0)
     tgt = _union(tparts)

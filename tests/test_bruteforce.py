@@ -161,3 +161,18 @@ def test_row_dependency_levels(spark, small):
         lv[key] = max(lv.get(key, 0), 0 if p is None else p + 1)
     got = {(r.table_name, r.row_key): r.level for r in migration.row_dependency_levels(spark, small).collect()}
     assert got == lv
+
+
+def test_reconcile_distributions(spark, small, pairs):
+    _, p = pairs
+    got = {(r.source_table, r.target_column, r.value): (r.source_count, r.target_count)
+           for r in migration.reconcile_distributions(spark, small).collect()}
+    want = {}
+    for (t, tc, _), vals in p.items():
+        src = Counter(_text(s) for s, _ in vals if s is not None)
+        if not 1 <= len(src) <= 25:
+            continue
+        tgt = Counter(_text(v) for _, v in vals)
+        for value in set(src) | set(tgt):
+            want[(t, tc, value)] = (src.get(value), tgt.get(value))
+    assert got == want
