@@ -171,21 +171,20 @@ def gate_violation(conf: Column, reviewed: Column, note: Column) -> Column:
 
 
 def compile_rules(mappings: DataFrame) -> DataFrame:
-    """Rule rows from reviewed mappings, with violations and one pipeline_ready flag."""
+    """Rule rows from reviewed mappings, with violations and one pipeline_ready flag.
+
+    The flag is one aggregate over the whole rule set, read back as a single
+    value and attached as a literal, so no join is needed to spread it.
+    """
     rules = mappings.select(
         "prompt_id", "source_table", "source_column", "target_column",
         F.col("transformation_rule").alias("logic"), "null_handling", "confidence", "human_reviewed",
         "override_note",
         gate_violation(F.col("confidence"), F.col("human_reviewed"), F.col("override_note")).alias("violation"),
     )
-    return with_global_flag(rules, rules.agg(
-        ((F.count(F.lit(1)) > 0) & ~F.coalesce(F.max("violation"), F.lit(False))).alias("pipeline_ready")))
-
-
-def with_global_flag(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row (broadcast equi-join)."""
-    return df.withColumn("__one", F.lit(1)).join(
-        F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one").drop("__one")
+    verdict = rules.agg(
+        ((F.count(F.lit(1)) > 0) & ~F.coalesce(F.max("violation"), F.lit(False))).alias("ready")).first()
+    return rules.withColumn("pipeline_ready", F.lit(bool(verdict.ready)))
 
 
 def review_status(mappings: DataFrame) -> DataFrame:
