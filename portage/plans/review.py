@@ -231,3 +231,42 @@ SELECT p.prompt_id, p.source_table, p.source_column,
   CASE WHEN p.confidence >= 0.80 THEN 'auto' WHEN coalesce(f.n, 0) > 0 THEN 'resolved' ELSE 'pending' END AS state
 FROM props p LEFT JOIN f USING (prompt_id)
 """
+
+# DuckDB statements giving the same rows as the gate summaries, for testing.
+COMPILE_RULES_SQL = f"""
+WITH m AS ({REVIEW_MAPPINGS_SQL}),
+r AS (SELECT prompt_id, source_table, source_column, target_column, transformation_rule AS logic, null_handling,
+             confidence, human_reviewed, override_note,
+             NOT (coalesce(confidence >= 0.80, false)
+                  OR (coalesce(human_reviewed, false) AND coalesce({_duck_strip('override_note')}, '') <> ''))
+               AS violation
+      FROM m)
+SELECT *, (count(*) OVER () > 0) AND NOT coalesce(bool_or(violation) OVER (), false) AS pipeline_ready FROM r
+"""
+
+REVIEW_STATUS_SQL = f"""
+WITH m AS ({REVIEW_MAPPINGS_SQL})
+SELECT count(*) AS total, count(*) FILTER (WHERE confidence < 0.80) AS gated,
+       count(*) FILTER (WHERE state = 'pending') AS pending, count(*) FILTER (WHERE state = 'resolved') AS resolved,
+       count(*) FILTER (WHERE state = 'auto') AS auto_passed, count(*) FILTER (WHERE revision_count > 0) AS revised,
+       count(*) FILTER (WHERE state = 'pending') = 0 AND count(*) > 0 AS ready
+FROM m
+"""
+
+REVIEW_STATUS_BY_TABLE_SQL = f"""
+WITH m AS ({REVIEW_MAPPINGS_SQL}), p AS ({NORMALIZE_PROPOSALS_SQL})
+SELECT p.source_schema, m.source_table, count(*) AS total, count(*) FILTER (WHERE p.error) AS error_proposals,
+       count(*) FILTER (WHERE m.confidence < 0.80) AS gated,
+       count(*) FILTER (WHERE state = 'pending') AS pending, count(*) FILTER (WHERE state = 'resolved') AS resolved,
+       count(*) FILTER (WHERE state = 'auto') AS auto_passed, count(*) FILTER (WHERE state = 'pending') = 0 AS ready
+FROM m JOIN p USING (prompt_id) GROUP BY p.source_schema, m.source_table
+"""
+
+REVIEW_PROVENANCE_SQL = f"""
+WITH m AS ({REVIEW_MAPPINGS_SQL})
+SELECT prompt_id, source_table, source_column, target_column, confidence,
+       coalesce(review_decision, CASE WHEN human_reviewed THEN 'human reviewed' END, 'auto-approved') AS label,
+       coalesce(human_reviewed, false) OR coalesce({_duck_strip('override_note')}, '') <> ''
+         OR original_target_column IS NOT NULL AS is_override
+FROM m
+"""

@@ -35,6 +35,10 @@ CASES = {
                                     migration.VERIFY_DECLARED_CONSTRAINTS_SQL),
     "profile_samples": (profiling.profile_samples, profiling.PROFILE_SAMPLES_SQL),
     "review_mappings": (review.review_mappings, review.REVIEW_MAPPINGS_SQL),
+    "compile_rules": (review.compile_rules, review.COMPILE_RULES_SQL),
+    "review_status": (review.review_status, review.REVIEW_STATUS_SQL),
+    "review_status_by_table": (review.review_status_by_table, review.REVIEW_STATUS_BY_TABLE_SQL),
+    "review_provenance": (review.review_provenance, review.REVIEW_PROVENANCE_SQL),
 }
 
 
