@@ -89,3 +89,18 @@ SELECT chain_id, count(*) AS entries, min(position) FILTER (WHERE why IS NOT NUL
        arg_min(why, position) FILTER (WHERE why IS NOT NULL) AS reason
 FROM judged GROUP BY chain_id
 """
+
+AUDIT_DECISION_TRACE_SQL = """
+WITH h AS (SELECT chain_id, entry_id, entry_hash, min(detail) AS detail, min(payload) AS payload
+           FROM audit_log WHERE status = 'human_decision' GROUP BY ALL),
+j AS (SELECT *, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS o FROM h),
+t AS (SELECT chain_id, entry_id, entry_hash,
+             CASE WHEN json_type(o, '$.prompt_id') = 'VARCHAR' THEN json_extract_string(o, '$.prompt_id') END
+               AS prompt_id,
+             CASE WHEN json_type(o, '$.decision') = 'VARCHAR' THEN json_extract_string(o, '$.decision') END
+               AS decision,
+             detail FROM j),
+p AS (SELECT DISTINCT ON (prompt_id) prompt_id, source_table, source_column FROM mapping_proposals)
+SELECT t.chain_id, t.entry_id, t.entry_hash, t.prompt_id, t.decision, t.detail, p.source_table, p.source_column
+FROM t LEFT JOIN p USING (prompt_id)
+"""

@@ -270,3 +270,48 @@ SELECT prompt_id, source_table, source_column, target_column, confidence,
          OR original_target_column IS NOT NULL AS is_override
 FROM m
 """
+
+# DuckDB statement giving the same rows as revision_history, for testing.
+REVISION_HISTORY_SQL = f"""
+WITH props AS ({NORMALIZE_PROPOSALS_SQL}),
+d AS (SELECT DISTINCT ON (decision_id) * FROM review_decisions ORDER BY decision_id),
+acc AS (SELECT * FROM d WHERE note IS NOT NULL AND {_duck_strip('note')} <> ''
+          AND prompt_id IN (SELECT prompt_id FROM props)),
+e AS (SELECT *,
+        CASE WHEN decision = 'override' AND {_duck_strip("coalesce(target_column, '')")} <> ''
+             THEN {_duck_strip('target_column')} END AS e_target,
+        CASE WHEN decision = 'override' AND {_duck_strip("coalesce(transformation_rule, '')")} <> ''
+             THEN {_duck_strip('transformation_rule')} END AS e_rule,
+        CASE WHEN decision = 'override' AND {_duck_strip("coalesce(null_handling, '')")} <> ''
+             THEN {_duck_strip('null_handling')} END AS e_null
+      FROM acc),
+s AS (SELECT prompt_id, decision, {_duck_strip('note')} AS note, reviewed_at,
+        last_value(e_target IGNORE NULLS) OVER w AS t, last_value(e_rule IGNORE NULLS) OVER w AS r,
+        last_value(e_null IGNORE NULLS) OVER w AS n,
+        row_number() OVER w AS revision, lead(reviewed_at) OVER w AS superseded_at,
+        count(*) OVER (PARTITION BY prompt_id) AS total
+      FROM e WINDOW w AS (PARTITION BY prompt_id ORDER BY decision_id
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT p.prompt_id, 0 AS revision, NULL AS decision, NULL AS note, p.target_column, p.transformation_rule,
+       p.null_handling, NULL::TIMESTAMP AS reviewed_at, s.reviewed_at AS superseded_at
+FROM props p JOIN s ON s.prompt_id = p.prompt_id AND s.revision = 1
+UNION ALL
+SELECT s.prompt_id, CAST(s.revision AS INTEGER), s.decision, s.note, coalesce(s.t, p.target_column),
+       coalesce(s.r, p.transformation_rule), coalesce(s.n, p.null_handling), s.reviewed_at, s.superseded_at
+FROM s JOIN props p USING (prompt_id) WHERE s.revision < s.total
+"""
+
+# DuckDB statement giving the same rows as unmapped_source_columns, for testing.
+UNMAPPED_SOURCE_COLUMNS_SQL = f"""
+WITH props AS ({NORMALIZE_PROPOSALS_SQL}), r AS ({COMPILE_RULES_SQL}),
+usable AS (SELECT DISTINCT p.source_schema, r.source_table, r.source_column FROM r JOIN props p USING (prompt_id)
+           WHERE coalesce({_duck_strip('r.logic')}, '') <> '' AND coalesce({_duck_strip('r.target_column')}, '') <> ''),
+cols AS (SELECT DISTINCT table_schema, table_name, column_name FROM column_catalog)
+SELECT c.table_schema, c.table_name, c.column_name,
+       CASE WHEN EXISTS (SELECT 1 FROM props p WHERE p.source_schema = c.table_schema
+                           AND p.source_table = c.table_name AND p.source_column = c.column_name)
+            THEN 'no usable rule' ELSE 'no proposal' END AS reason
+FROM cols c
+WHERE NOT EXISTS (SELECT 1 FROM usable u WHERE u.source_schema = c.table_schema AND u.source_table = c.table_name
+                    AND u.source_column = c.column_name)
+"""
