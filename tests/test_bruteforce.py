@@ -176,3 +176,85 @@ def test_reconcile_distributions(spark, small, pairs):
         for value in set(src) | set(tgt):
             want[(t, tc, value)] = (src.get(value), tgt.get(value))
     assert got == want
+
+
+def _targets(pairs):
+    """table -> {target column: [value per row]} in rule order."""
+    out = {}
+    for (t, tc, _), vals in pairs.items():
+        out.setdefault(t, {})[tc] = [v for _, v in vals]
+    return out
+
+
+def _letters(s):
+    return "".join(ch for ch in s.lower() if "a" <= ch <= "z")
+
+
+def _is_key(values):
+    texts = [_text(v) for v in values]
+    present = [x for x in texts if x is not None and x.strip() != ""]
+    return len(texts) > 0 and len(present) == len(texts) and len(set(present)) == len(present)
+
+
+def test_discovered_keys_and_data_tests(spark, small, pairs):
+    est, p = pairs
+    targets = _targets(p)
+    declared = {"dept_master": "dept_id", "prv_tbl": "prv_id", "patient_records": "pat_id", "enc_log": "enc_id",
+                "dx_codes": "dx_id"}
+    want_pk = {}
+    for t, cols in targets.items():
+        rules = est.by_table[t]
+        sources = [r.source_column for r in rules]
+        cands = [r.target_column for r in rules
+                 if r.source_column == declared[t] and sources.count(r.source_column) == 1]
+        ids = [c for c in cols if c.lower().endswith("_id")]
+        cands += [c for c in ids if _letters(c[:-3]) and (_letters(c[:-3]) in _letters(t)
+                                                           or _letters(t) in _letters(c[:-3]))]
+        cands += ids + list(cols)
+        want_pk[t] = next((c for c in dict.fromkeys(cands) if _is_key(cols[c])), None)
+    got_pk = {r.table_name: r.key_column for r in migration.discover_primary_keys(spark, small).collect()}
+    assert got_pk == want_pk
+
+    want_fk = {}
+    for t, cols in targets.items():
+        for c, vals in cols.items():
+            present = {_text(v) for v in vals if _text(v) is not None and _text(v).strip() != ""}
+            for parent in sorted(targets):
+                if parent == t or want_pk[parent] != c:
+                    continue
+                keys = {_text(v) for v in targets[parent][c] if v is not None}
+                if present and present <= keys:
+                    want_fk[(t, c)] = parent
+                    break
+    got_fk = {(r.table_name, r.column_name): r.parent_table
+              for r in migration.discover_foreign_keys(spark, small).collect()}
+    assert got_fk == want_fk
+
+    want_tests = {}
+    for t, key in want_pk.items():
+        if key is None:
+            continue
+        vals = targets[t][key]
+        counts = Counter(v for v in vals if v is not None)
+        want_tests[(t, "not_null", key)] = sum(1 for v in vals if v is None)
+        want_tests[(t, "unique", key)] = sum(1 for n in counts.values() if n > 1)
+    for (t, c), parent in want_fk.items():
+        keys = set(v for v in targets[parent][want_pk[parent]] if v is not None)
+        want_tests[(t, "relationships", c)] = sum(1 for v in targets[t][c] if v is not None and v not in keys)
+    got_tests = {(r.table_name, r.test, r.column_name): r.failures
+                 for r in migration.run_data_tests(spark, small).collect()}
+    assert got_tests == want_tests
+
+
+def test_validation_verdict(spark, small, pairs):
+    est, p = pairs
+    new_null = Counter()
+    for (t, tc, _), vals in p.items():
+        if all(s is not None for s, _ in vals) and any(v is None for _, v in vals):
+            new_null[t] += 1
+    rows = {t: est.sources[t].count() for t in est.by_table}
+    got = {r.table_name: (r.source_rows, r.target_rows, r.new_null_rules, r.count_mismatch, r.status, r.run_ok)
+           for r in migration.validate_migration(spark, small).collect()}
+    run_ok = not any(new_null.values())
+    want = {t: (rows[t], rows[t], new_null[t], False, "FAILED" if new_null[t] else "OK", run_ok) for t in rows}
+    assert got == want
