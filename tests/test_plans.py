@@ -29,3 +29,32 @@ def test_full_load_then_incremental_appends_only_new_rows(spark, small):
     assert {r.table_name: r.rows_migrated for r in rerun}["enc_log"] == 0
     targets = loading.read_targets(spark, ws, est.sources, est.by_table)
     assert targets["enc_log"].count() == est.sources["enc_log"].count()
+
+
+def test_subset_load_refuses_unknown_tables_and_warns(spark, small, capsys):
+    import pytest
+
+    from portage.operators.loading import UnknownTables
+
+    with pytest.raises(UnknownTables):
+        migration.migrate_table_subset(spark, small, tables=("enc_log", "no_such_table"))
+    out = {r.table_name: r for r in migration.migrate_table_subset(spark, small).collect()}
+    assert set(out) == {"enc_log", "dx_codes"}
+    assert out["enc_log"].excluded_parents == "patient_records,prv_tbl" and out["dx_codes"].excluded_parents == ""
+    assert "without its parent tables" in capsys.readouterr().out
+
+
+def test_scan_refuses_a_changed_schema(spark, small):
+    import os
+
+    import pytest
+
+    from portage.plans import profiling
+    from portage.sources.workspace import new_workspace
+
+    folder = new_workspace(spark, "schema-test")
+    enc = spark.read.parquet(os.path.join(small, "enc_log.parquet"))
+    enc.withColumn("bill_amt", enc.bill_amt.cast("double")).write.parquet(os.path.join(folder, "enc_log.parquet"))
+    with pytest.raises(ValueError, match="bill_amt"):
+        profiling.scan_source_table(spark, folder)
+    assert profiling.scan_source_table(spark, small).count() == enc.count()

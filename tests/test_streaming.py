@@ -65,3 +65,15 @@ def test_streamed_review_and_audit_equal_batch(spark, small):
     verified = plans.stream_audit_verify(spark, log_src, workspace=os.path.join(ws, "verify"))
     expected = audit_plans.verify_audit_trail(spark, small)
     assert sorted(map(tuple, verified.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_streamed_proposals_equal_batch(spark, small):
+    ws = new_workspace(spark, "stream-proposals-test")
+    src = os.path.join(ws, "arrivals")
+    raw = spark.read.parquet(os.path.join(small, "mapping_proposals.parquet"))
+    raw.write.mode("append").parquet(src)
+    raw.sample(fraction=0.3, seed=7).write.mode("append").parquet(src)
+    streamed = plans.stream_proposal_normalize(spark, src, workspace=ws)
+    batch = review_plans.proposals(spark, small)
+    assert streamed.count() == batch.count()
+    assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.select(*streamed.columns).collect()))
