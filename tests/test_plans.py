@@ -58,3 +58,24 @@ def test_scan_refuses_a_changed_schema(spark, small):
     with pytest.raises(ValueError, match="bill_amt"):
         profiling.scan_source_table(spark, folder)
     assert profiling.scan_source_table(spark, small).count() == enc.count()
+
+
+def test_jdbc_round_trip_with_embedded_database(spark, small):
+    import os
+
+    from portage.operators.rules import apply_rules
+    from portage.plans.common import open_estate
+    from portage.sources import jdbc
+    from portage.sources.workspace import new_workspace
+
+    est = open_estate(spark, small)
+    target = apply_rules(est.sources["enc_log"], est.by_table["enc_log"]).drop("notes")
+    url = f"jdbc:derby:{os.path.join(new_workspace(spark, 'jdbc-test'), 'db')};create=true"
+    opts = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    jdbc.write_replace(target, url, "ENC_TARGET", opts)
+    jdbc.write_replace(target, url, "ENC_TARGET", opts)
+    back = jdbc.read_partitioned(spark, url, "ENC_TARGET", "encounter_id", 4, opts)
+    assert back.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, target.collect()))
+    jdbc.write_append(target.limit(3), url, "ENC_TARGET", opts)
+    assert back.count() == target.count() + 3
