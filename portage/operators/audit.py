@@ -113,6 +113,50 @@ def decision_entries(decisions: DataFrame) -> DataFrame:
     )
 
 
+def _confidence_text(c: Column) -> Column:
+    return F.format_number(c.cast("double"), 2)
+
+
+def suggestion_entries(proposals: DataFrame, chain_id: str, seq_base: int) -> DataFrame:
+    """One 'ai_suggestion' entry per proposal, ordered by prompt_id after ``seq_base``.
+
+    Detail reads ``table.column -> target (confidence 0.90)``; the payload
+    carries the prompt_id so every later decision can be traced to it.
+    """
+    conf = _confidence_text(F.col("confidence"))
+    return proposals.select(
+        F.lit(chain_id).alias("chain_id"),
+        F.struct(F.lit(seq_base).alias("stage"), F.col("prompt_id").alias("key")).alias("seq"),
+        F.lit(None).cast("string").alias("event_time"),
+        F.lit("propose").alias("node"), F.lit("ai_suggestion").alias("status"),
+        F.concat(F.col("source_table"), F.lit("."), F.col("source_column"), F.lit(" -> "),
+                 F.coalesce(F.col("target_column"), F.lit("")), F.lit(" (confidence "), conf,
+                 F.lit(")")).alias("detail"),
+        F.to_json(F.struct("prompt_id", "source_table", "source_column",
+                           F.col("confidence").cast("double").alias("confidence"))).alias("payload"),
+    )
+
+
+def gate_entries(mappings: DataFrame, chain_id: str, seq_base: int) -> DataFrame:
+    """One 'human_decision' or 'auto_approved' entry per cleared mapping.
+
+    Pending mappings are not logged: they have not passed the gate yet.
+    """
+    cleared = mappings.filter(F.col("state") != "pending")
+    status = F.when(F.col("human_reviewed"), F.lit("human_decision")).otherwise(F.lit("auto_approved"))
+    return cleared.select(
+        F.lit(chain_id).alias("chain_id"),
+        F.struct(F.lit(seq_base).alias("stage"), F.col("prompt_id").alias("key")).alias("seq"),
+        F.lit(None).cast("string").alias("event_time"),
+        F.lit("review").alias("node"), status.alias("status"),
+        F.concat(F.col("source_table"), F.lit("."), F.col("source_column"), F.lit(": "),
+                 F.coalesce(F.col("review_decision"), F.lit("auto-approved")),
+                 F.when(F.col("override_note").isNotNull(), F.concat(F.lit(" - "), F.col("override_note")))
+                  .otherwise(F.lit(""))).alias("detail"),
+        F.to_json(F.struct("prompt_id", F.col("review_decision").alias("decision"))).alias("payload"),
+    )
+
+
 def _chain_hasher(sep: str, columns: list[str]):
     """The per-partition hashing function, built as a closure so executors can
     run it without importing this package.

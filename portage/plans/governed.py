@@ -90,11 +90,16 @@ def governed_migration_run(spark: SparkSession, base_dir: str, stop_when_pending
 
     result = spark.createDataFrame(stages, RUN_SCHEMA)
     now = dt.datetime.now(dt.timezone.utc).isoformat()
-    entries = result.select(
-        F.lit(run_id).alias("chain_id"), F.col("stage_order").cast("long").alias("seq"),
-        F.lit(now).alias("event_time"), F.col("stage").alias("node"), F.col("status"),
+    stage_entries = result.select(
+        F.lit(run_id).alias("chain_id"),
+        F.struct((F.col("stage_order") * 10).alias("stage"), F.lit("").alias("key")).alias("seq"),
+        F.lit(None).cast("string").alias("event_time"), F.col("stage").alias("node"), F.col("status"),
         F.concat_ws(": ", F.col("stage"), F.col("detail")).alias("detail"),
         F.to_json(F.struct(F.col("rows"))).alias("payload"))
-    audit.append_entries(entries).write.mode("append").parquet(os.path.join(ws, "audit_log"))
+    events = (stage_entries
+              .unionByName(audit.suggestion_entries(props, run_id, 2 * 10 + 1))
+              .unionByName(audit.gate_entries(spark.read.parquet(os.path.join(ws, "mappings")), run_id, 3 * 10 + 1))
+              .withColumn("event_time", F.lit(now)))
+    audit.append_entries(events).write.mode("append").parquet(os.path.join(ws, "audit_log"))
     sinks.write_table(result.coalesce(1), os.path.join(ws, "run_stages"))
     return spark.read.parquet(os.path.join(ws, "run_stages"))

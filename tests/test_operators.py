@@ -177,3 +177,25 @@ def test_graph_levels_and_cycles(spark):
     for r in graph.ancestor_pairs(spark, e).collect():
         anc.setdefault(r.node, set()).add(r.ancestor)
     assert anc["d"] == {"a", "b", "c"} and anc["x"] == {"x", "y"} and anc["z"] == {"x", "y"}
+
+
+def test_proposal_and_gate_events_chain(spark):
+    # Made-up proposals and mappings for the test.
+    props = spark.createDataFrame(
+        [("p1", "t", "a", "ta", 0.9), ("p2", "t", "b", None, 0.0)],
+        "prompt_id string, source_table string, source_column string, target_column string, confidence double")
+    maps = spark.createDataFrame(
+        [("p1", "t", "a", "auto", False, None, None), ("p2", "t", "b", "pending", False, None, None),
+         ("p3", "t", "c", "resolved", True, "override", "checked")],
+        "prompt_id string, source_table string, source_column string, state string, human_reviewed boolean, "
+        "review_decision string, override_note string")
+    events = (audit.suggestion_entries(props, "run-x", 1).unionByName(audit.gate_entries(maps, "run-x", 2))
+              .withColumn("event_time", F.lit("2025-01-01T00:00:00+00:00")))
+    log = audit.append_entries(events)
+    rows = sorted(log.collect(), key=lambda r: r.entry_id)
+    assert [(r.node, r.status) for r in rows] == [
+        ("propose", "ai_suggestion"), ("propose", "ai_suggestion"), ("review", "auto_approved"),
+        ("review", "human_decision")]
+    assert rows[0].detail == "t.a -> ta (confidence 0.90)"
+    assert '"prompt_id":"p1"' in rows[0].payload
+    assert all(r.ok for r in audit.verify_chains(log).collect())
