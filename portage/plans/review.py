@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portage.operators import lineage, review
-from portage.plans.profiling import build_profile, fk_edge_list
+from portage.plans.profiling import PROFILE_SAMPLES_SQL, PROFILE_SOURCE_TABLES_SQL, build_profile, fk_edge_list
 from portage.operators import profile as _profile_ops
 from portage.sources import sinks
 from portage.sources.tables import read_table
@@ -315,3 +315,43 @@ FROM cols c
 WHERE NOT EXISTS (SELECT 1 FROM usable u WHERE u.source_schema = c.table_schema AND u.source_table = c.table_name
                     AND u.source_column = c.column_name)
 """
+
+# DuckDB statements giving the same rows as the lineage jobs, for testing.
+SENSITIVE_INVENTORY_SQL = f"""
+WITH prof AS ({PROFILE_SOURCE_TABLES_SQL})
+SELECT r.source_table, r.target_column, r.source_column, prof.pii_categories AS categories
+FROM mapping_rules r JOIN prof ON prof.table_name = r.source_table AND prof.column_name = r.source_column
+WHERE r.source_table IS NOT NULL AND r.target_column IS NOT NULL AND prof.pii_categories <> ''
+"""
+
+DATA_DICTIONARY_SQL = f"""
+WITH prof AS ({PROFILE_SOURCE_TABLES_SQL})
+SELECT r.source_table, r.source_column, r.target_column, r.logic, prof.data_type, r.confidence, r.human_reviewed,
+       r.override_note, r.prompt_id, prof.null_rate, prof.cardinality, prof.pii_categories,
+       coalesce(prof.pii_categories, '') <> '' AS sensitive,
+       CASE WHEN coalesce(r.human_reviewed, false) THEN 'human reviewed' ELSE 'auto-approved' END AS review_label
+FROM mapping_rules r LEFT JOIN prof ON prof.table_name = r.source_table AND prof.column_name = r.source_column
+WHERE r.source_table IS NOT NULL AND r.target_column IS NOT NULL
+"""
+
+MAPPING_CONTEXT_SQL = f"""
+WITH prof AS ({PROFILE_SOURCE_TABLES_SQL}), samp AS ({PROFILE_SAMPLES_SQL}),
+s AS (SELECT table_name, column_name, list(sample ORDER BY position) AS samples FROM samp GROUP BY ALL),
+sib AS (SELECT a.table_name, a.column_name,
+               list(b.column_name ORDER BY b.ordinal, b.column_name) FILTER (WHERE b.column_name IS NOT NULL)
+                 AS siblings
+        FROM prof a LEFT JOIN prof b ON a.table_name = b.table_name AND a.column_name <> b.column_name
+        GROUP BY ALL),
+fk AS (SELECT DISTINCT table_name AS ft, column_name AS fc, referenced_table_name AS tt,
+              referenced_column_name AS tc FROM fk_constraints WHERE table_schema = 'ops_legacy'),
+o AS (SELECT ft, fc, list_sort(list(DISTINCT tt || '.' || tc)) AS refs_out FROM fk GROUP BY ALL),
+i AS (SELECT tt, tc, list_sort(list(DISTINCT ft || '.' || fc)) AS refs_in FROM fk GROUP BY ALL)
+SELECT p.table_name, p.column_name, p.data_type, p.null_rate, p.cardinality, p.primary_key,
+       coalesce(s.samples, []) AS samples, coalesce(sib.siblings, []) AS siblings,
+       coalesce(o.refs_out, []) AS refs_out, coalesce(i.refs_in, []) AS refs_in
+FROM prof p
+LEFT JOIN s USING (table_name, column_name)
+LEFT JOIN sib USING (table_name, column_name)
+LEFT JOIN o ON o.ft = p.table_name AND o.fc = p.column_name
+LEFT JOIN i ON i.tt = p.table_name AND i.tc = p.column_name
+"""

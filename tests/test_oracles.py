@@ -40,6 +40,9 @@ CASES = {
     "review_status_by_table": (review.review_status_by_table, review.REVIEW_STATUS_BY_TABLE_SQL),
     "review_provenance": (review.review_provenance, review.REVIEW_PROVENANCE_SQL),
     "revision_history": (review.revision_history, review.REVISION_HISTORY_SQL),
+    "sensitive_inventory": (review.sensitive_inventory, review.SENSITIVE_INVENTORY_SQL),
+    "data_dictionary": (review.data_dictionary, review.DATA_DICTIONARY_SQL),
+    "mapping_context": (review.mapping_context, review.MAPPING_CONTEXT_SQL),
     "unmapped_source_columns": (review.unmapped_source_columns, review.UNMAPPED_SOURCE_COLUMNS_SQL),
     "audit_decision_trace": (audit.audit_decision_trace, audit.AUDIT_DECISION_TRACE_SQL),
 }
