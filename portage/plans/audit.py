@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from portage.operators import audit
+from portage.sources import sinks
 from portage.sources.tables import read_table
 from portage.sources.workspace import new_workspace, use_utc
 
@@ -20,11 +21,7 @@ def append_audit_trail(spark: SparkSession, base_dir: str, log_dir: str | None =
     use_utc(spark)
     entries = audit.decision_entries(read_table(spark, base_dir, "review_decisions"))
     log_dir = log_dir or os.path.join(new_workspace(spark, "audit"), "audit_log")
-    heads = None
-    try:
-        heads = audit.chain_heads(spark.read.parquet(log_dir))
-    except Exception:
-        heads = None
+    heads = audit.chain_heads(spark.read.parquet(log_dir)) if sinks.target_exists(spark, log_dir) else None
     chained = audit.append_entries(entries, heads)
     chained.write.mode("append").parquet(log_dir)
     keys = entries.select("chain_id").distinct()

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from portage.functions.text import rate4
 from portage.operators import audit, review
 from portage.operators.rules import Rule, apply_rules
+from portage.sources import sinks
 
 BATCH = "stream_batch"
 BUCKET = "key_bucket"
@@ -119,11 +120,7 @@ def _keyed_refresh(store_dir: str, result_dir: str, key: str, dedupe: list[str]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    return sinks.target_exists(spark, path)
 
 
 def latest_by_key(spark: SparkSession, result_dir: str, key: str) -> DataFrame:
