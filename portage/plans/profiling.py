@@ -260,3 +260,17 @@ SELECT cat.table_name, cat.column_name, CAST(ordinal_position AS INTEGER) AS ord
        cardinality, cardinality BETWEEN 1 AND 25 AS low_cardinality, coalesce(pii, '') AS pii_categories
 FROM cat LEFT JOIN st USING (table_name, column_name) LEFT JOIN cats USING (table_name, column_name)
 """
+
+# DuckDB statement giving the same rows as pii_table_summary, for testing.
+PII_TABLE_SUMMARY_SQL = f"""
+WITH names AS (SELECT table_name, column_name, category, 'name' AS method FROM ({PII_BY_NAME_SQL})
+               WHERE table_schema = 'ops_legacy'
+                 AND table_name IN ('dept_master', 'prv_tbl', 'patient_records', 'enc_log', 'dx_codes')),
+vals AS (SELECT table_name, column_name, category, 'value' AS method FROM ({PII_BY_VALUE_SQL})),
+hits AS (SELECT * FROM names UNION ALL SELECT * FROM vals)
+SELECT table_name, string_agg(DISTINCT column_name, ',' ORDER BY column_name) AS flagged_columns,
+       CAST(count(DISTINCT column_name) AS INTEGER) AS flagged_count,
+       string_agg(DISTINCT category, ',' ORDER BY category) AS categories,
+       string_agg(DISTINCT method, ',' ORDER BY method) AS methods
+FROM hits GROUP BY table_name
+"""

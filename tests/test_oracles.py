@@ -25,6 +25,7 @@ CASES = {
     "rejected_decisions": (review.rejected_decisions, review.REJECTED_DECISIONS_SQL),
     "normalize_proposals": (review.normalize_proposals, review.NORMALIZE_PROPOSALS_SQL),
     "pii_by_value": (profiling.pii_by_value, profiling.PII_BY_VALUE_SQL),
+    "pii_table_summary": (profiling.pii_table_summary, profiling.PII_TABLE_SUMMARY_SQL),
     "profile_source_tables": (profiling.profile_source_tables, profiling.PROFILE_SOURCE_TABLES_SQL),
     "estate_table_inventory": (estate.estate_table_inventory, estate.ESTATE_TABLE_INVENTORY_SQL),
     "required_parent_tables": (estate.required_parent_tables, estate.REQUIRED_PARENT_TABLES_SQL),
