@@ -427,3 +427,24 @@ SELECT 'primary' AS kind, t AS table_name, c AS column_name, NULL AS ref_table,
 UNION ALL
 SELECT 'foreign', t, c, rt, rc, present > 0 AND missing = 0, missing FROM fk
 """
+
+# DuckDB statement giving the same rows as row_dependency_levels, for testing.
+ROW_DEPENDENCY_LEVELS_SQL = """
+WITH dept AS (SELECT DISTINCT dept_id AS k, 0 AS level FROM dept_master WHERE dept_id IS NOT NULL),
+pat AS (SELECT DISTINCT pat_id AS k, 0 AS level FROM patient_records WHERE pat_id IS NOT NULL),
+prv AS (SELECT p.prv_id AS k, coalesce(max(d.level) + 1, 0) AS level
+        FROM (SELECT DISTINCT prv_id, dept_id FROM prv_tbl WHERE prv_id IS NOT NULL) p
+        LEFT JOIN dept d ON d.k = p.dept_id GROUP BY p.prv_id),
+enc_refs AS (SELECT DISTINCT enc_id, pat_id, prv_id FROM enc_log WHERE enc_id IS NOT NULL),
+enc AS (SELECT e.enc_id AS k, coalesce(greatest(max(pa.level), max(pr.level)) + 1, 0) AS level
+        FROM enc_refs e LEFT JOIN pat pa ON pa.k = e.pat_id LEFT JOIN prv pr ON pr.k = e.prv_id
+        GROUP BY e.enc_id),
+dx AS (SELECT x.dx_id AS k, coalesce(max(en.level) + 1, 0) AS level
+       FROM (SELECT DISTINCT dx_id, enc_id FROM dx_codes WHERE dx_id IS NOT NULL) x
+       LEFT JOIN enc en ON en.k = x.enc_id GROUP BY x.dx_id)
+SELECT 'dept_master' AS table_name, k AS row_key, CAST(level AS INTEGER) AS level FROM dept
+UNION ALL SELECT 'prv_tbl', k, CAST(level AS INTEGER) FROM prv
+UNION ALL SELECT 'patient_records', k, CAST(level AS INTEGER) FROM pat
+UNION ALL SELECT 'enc_log', k, CAST(level AS INTEGER) FROM enc
+UNION ALL SELECT 'dx_codes', k, CAST(level AS INTEGER) FROM dx
+"""

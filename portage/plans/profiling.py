@@ -274,3 +274,8 @@ SELECT table_name, string_agg(DISTINCT column_name, ',' ORDER BY column_name) AS
        string_agg(DISTINCT method, ',' ORDER BY method) AS methods
 FROM hits GROUP BY table_name
 """
+
+# DuckDB statement giving the same rows as scan_source_table, for testing.
+SCAN_SOURCE_TABLE_SQL = """
+SELECT enc_id, pat_id, prv_id, enc_typ_cd, enc_dt, bill_amt, pmt_st_cd, notes_txt FROM enc_log
+"""

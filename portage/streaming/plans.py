@@ -65,3 +65,12 @@ def stream_proposal_normalize(spark: SparkSession, source: str, workspace: str |
     jobs.await_all(jobs.proposal_normalize(jobs.read_stream(spark, source, max_files=1), target,
                                            os.path.join(ws, "checkpoint")))
     return spark.read.parquet(target)
+
+
+# DuckDB statement giving the final result of stream_null_monitor over the stored table, for testing.
+STREAM_NULL_MONITOR_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows_seen, count(*) - count({c}) AS null_count, "
+    f"CASE WHEN count(*) = 0 THEN 0.0 ELSE floor((20000 * (count(*) - count({c})) + count(*)) / (2 * count(*))) "
+    f"/ 10000 END AS null_rate FROM enc_log"
+    for c in ("enc_id", "pat_id", "prv_id", "enc_typ_cd", "enc_dt", "bill_amt", "pmt_st_cd", "notes_txt")
+)

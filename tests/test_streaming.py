@@ -77,3 +77,16 @@ def test_streamed_proposals_equal_batch(spark, small):
     batch = review_plans.proposals(spark, small)
     assert streamed.count() == batch.count()
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.select(*streamed.columns).collect()))
+
+
+def test_null_monitor_matches_sql_over_stored_table(spark, small):
+    import duckdb
+
+    ws = new_workspace(spark, "stream-nulls-sql")
+    src = os.path.join(ws, "arrivals")
+    spark.read.parquet(os.path.join(small, "enc_log.parquet")).repartition(3).write.parquet(src)
+    got = sorted(map(tuple, plans.stream_null_monitor(spark, src, workspace=ws).collect()))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW enc_log AS SELECT * FROM read_parquet('{os.path.join(small, 'enc_log.parquet')}')")
+    want = sorted(con.execute(plans.STREAM_NULL_MONITOR_SQL).fetchall())
+    assert got == want
