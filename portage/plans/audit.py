@@ -101,3 +101,26 @@ p AS (SELECT DISTINCT ON (prompt_id) prompt_id, source_table, source_column FROM
 SELECT t.chain_id, t.entry_id, t.entry_hash, t.prompt_id, t.decision, t.detail, p.source_table, p.source_column
 FROM t LEFT JOIN p USING (prompt_id)
 """
+
+# DuckDB statement giving the same rows as append_audit_trail on a new log, for testing.
+APPEND_AUDIT_TRAIL_SQL = """
+WITH RECURSIVE d AS (SELECT DISTINCT ON (decision_id) * FROM review_decisions ORDER BY decision_id),
+e AS (SELECT prompt_id AS chain_id, row_number() OVER (PARTITION BY prompt_id ORDER BY decision_id) AS entry_id,
+             strftime(reviewed_at, '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS event_time,
+             'review' AS node, 'human_decision' AS status,
+             coalesce(decision, '') || ': ' || coalesce(trim(note, chr(32) || chr(9) || chr(10) || chr(13)), '')
+               AS detail,
+             '{"decision_id": ' || CAST(decision_id AS VARCHAR) || '}' AS payload
+      FROM d),
+c AS (
+  SELECT chain_id, entry_id, event_time, node, status, detail, payload, CAST(NULL AS VARCHAR) AS prev_hash,
+         sha256(concat_ws(chr(31), chain_id, CAST(entry_id AS VARCHAR), event_time, node, status, detail, payload,
+                          '')) AS entry_hash
+  FROM e WHERE entry_id = 1
+  UNION ALL
+  SELECT e.chain_id, e.entry_id, e.event_time, e.node, e.status, e.detail, e.payload, c.entry_hash,
+         sha256(concat_ws(chr(31), e.chain_id, CAST(e.entry_id AS VARCHAR), e.event_time, e.node, e.status,
+                          e.detail, e.payload, c.entry_hash))
+  FROM e JOIN c ON e.chain_id = c.chain_id AND e.entry_id = c.entry_id + 1)
+SELECT * FROM c
+"""

@@ -27,6 +27,7 @@ CASES = {
     "pii_by_value": (profiling.pii_by_value, profiling.PII_BY_VALUE_SQL),
     "pii_table_summary": (profiling.pii_table_summary, profiling.PII_TABLE_SUMMARY_SQL),
     "scan_source_table": (profiling.scan_source_table, profiling.SCAN_SOURCE_TABLE_SQL),
+    "append_audit_trail": (audit.append_audit_trail, audit.APPEND_AUDIT_TRAIL_SQL),
     "row_dependency_levels": (migration.row_dependency_levels, migration.ROW_DEPENDENCY_LEVELS_SQL),
     "profile_source_tables": (profiling.profile_source_tables, profiling.PROFILE_SOURCE_TABLES_SQL),
     "estate_table_inventory": (estate.estate_table_inventory, estate.ESTATE_TABLE_INVENTORY_SQL),
