@@ -150,12 +150,15 @@ def approx_cardinality(tables: dict[str, DataFrame], lg_config_k: int = 14) -> D
     compact sketch per column and the sketches are merged.  With
     ``lg_config_k`` 14 the relative standard error is about 0.8%, and small
     cardinalities are counted exactly.  Values are sketched as text, so text
-    compares exactly; an all-null column estimates 0.
+    compares exactly.  The sketch skips empty strings, so every value gets a
+    one-letter prefix first and the empty text still counts; an all-null
+    column estimates 0.
     """
     parts = []
     for name, df in tables.items():
         aggs = [F.count(F.lit(1)).alias("__rows")] + [
-            F.hll_sketch_estimate(F.hll_sketch_agg(value_text(F.col(f"`{c}`")), lg_config_k)).alias(f"c{i}")
+            F.hll_sketch_estimate(F.hll_sketch_agg(
+                F.concat(F.lit("v"), value_text(F.col(f"`{c}`"))), lg_config_k)).alias(f"c{i}")
             for i, c in enumerate(df.columns)
         ]
         stack = F.explode(F.array(*[

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from portage.plans import audit, migration
+from portage.plans import audit, migration, profiling
 from portage.plans.common import open_estate
 
 
@@ -258,3 +258,47 @@ def test_validation_verdict(spark, small, pairs):
     run_ok = not any(new_null.values())
     want = {t: (rows[t], rows[t], new_null[t], False, "FAILED" if new_null[t] else "OK", run_ok) for t in rows}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_approx_cardinality_within_five_percent(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    est = open_estate(spark, path)
+    exact = {}
+    for t, df in est.sources.items():
+        rows = df.collect()
+        for c in df.columns:
+            exact[(t, c)] = (len(rows), len({_text(r[c]) for r in rows if r[c] is not None}))
+    got = {(r.table_name, r.column_name): (r.exact_rows, r.approx_cardinality)
+           for r in profiling.approx_profile_cardinality(spark, path).collect()}
+    assert set(got) == set(exact)
+    for k, (rows, n) in exact.items():
+        assert got[k][0] == rows
+        assert abs(got[k][1] - n) <= 0.05 * n, k
+
+
+def test_full_load_results_and_checkpoints(spark, small, pairs):
+    est, p = pairs
+    marks = {"patient_records": "updated_ts", "enc_log": "enc_dt"}
+    got = {r.table_name: r for r in migration.migrate_full_load(spark, small).collect()}
+    for t in est.by_table:
+        rows = est.sources[t].count()
+        r = got[t]
+        assert (r.mode, r.rows_migrated, r.rows_in_target_after) == ("full", rows, rows)
+        col = marks.get(t)
+        assert r.watermark_column == col
+        if col:
+            values = [x[col] for x in est.sources[t].select(col).collect() if x[col] is not None]
+            assert r.watermark_value_after == (_text(max(values)) if values else None)
+    checks = {(r.suite, r.table_name, r.check_type, r.column_name): (r.success, r.observed, r.unexpected_count)
+              for r in migration.run_checkpoints(spark, small).collect()}
+    keys = {"dept_master": "dept_id", "prv_tbl": "prv_id", "patient_records": "pat_id", "enc_log": "enc_id",
+            "dx_codes": "dx_id"}
+    for t, rules in est.by_table.items():
+        n = est.sources[t].count()
+        nulls = est.sources[t].filter(f"{keys[t]} IS NULL").count()
+        assert checks[("source_baseline", t, "row_count_min", "")] == (n >= 1, n, None)
+        assert checks[("source_baseline", t, "not_null", keys[t])] == (nulls == 0, n, nulls)
+        assert checks[("post_extraction", t, "column_set", "")][0] is True
+        assert all(checks[("post_extraction", t, "column_exists", r.target_column)][0] for r in rules)
+        assert checks[("post_load", t, "row_count_equal", "")] == (True, n, None)
