@@ -55,9 +55,14 @@ def data_dictionary(rules: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
-def mapping_context(profile: DataFrame, samples: DataFrame, fk_edges: DataFrame) -> DataFrame:
+def mapping_context(profile: DataFrame, samples: DataFrame, fk_edges: DataFrame,
+                    hide_sensitive_samples: bool = False) -> DataFrame:
     """The evidence for mapping each profiled column: statistics, samples,
-    sibling columns in ordinal order and foreign keys in both directions."""
+    sibling columns in ordinal order and foreign keys in both directions.
+
+    With ``hide_sensitive_samples`` a column flagged as sensitive gets no
+    samples, so raw personal values never reach the mapper.
+    """
     samp = samples.groupBy("table_name", "column_name").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("position", "sample"))), lambda s: s["sample"]).alias("samples"))
     cols = profile.select("table_name", "column_name", "ordinal")
@@ -75,7 +80,8 @@ def mapping_context(profile: DataFrame, samples: DataFrame, fk_edges: DataFrame)
         .join(in_refs, ["table_name", "column_name"], "left")
         .select(
             "table_name", "column_name", "data_type", "null_rate", "cardinality", "primary_key",
-            F.coalesce("samples", empty).alias("samples"),
+            (F.when(F.lit(hide_sensitive_samples) & (F.col("pii_categories") != ""), empty)
+             .otherwise(F.coalesce("samples", empty))).alias("samples"),
             F.transform(F.filter("__cols", lambda c: c["column_name"] != F.col("column_name")),
                         lambda c: c["column_name"]).alias("siblings"),
             F.coalesce("refs_out", empty).alias("refs_out"),

@@ -41,11 +41,19 @@ def table_columns(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFram
     return spark.createDataFrame(rows, "table_name string, column_name string, ordinal int")
 
 
-def cells(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, column_name, value) for every cell, values as text, nulls kept."""
+def cells(tables: dict[str, DataFrame], collation: str | None = None) -> DataFrame:
+    """(table_name, column_name, value) for every cell, values as text, nulls kept.
+
+    Text compares exactly by default; a ``collation`` such as ``UNICODE_CI_AI``
+    makes values that differ only in case or accents one value.
+    """
     parts = []
     for name, df in tables.items():
-        texts = df.select(*[value_text(F.col(f"`{c}`")).alias(c) for c in df.columns])
+        def text(c):
+            t = value_text(F.col(f"`{c}`"))
+            return F.collate(t, collation) if collation else t
+
+        texts = df.select(*[text(c).alias(c) for c in df.columns])
         parts.append(
             texts.unpivot([], df.columns, "column_name", "value").select(
                 F.lit(name).alias("table_name"), "column_name", "value")
@@ -53,9 +61,9 @@ def cells(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def value_groups(tables: dict[str, DataFrame]) -> DataFrame:
+def value_groups(tables: dict[str, DataFrame], collation: str | None = None) -> DataFrame:
     """(table_name, column_name, value, value_count) with one null group per column."""
-    return cells(tables).groupBy("table_name", "column_name", "value").agg(
+    return cells(tables, collation).groupBy("table_name", "column_name", "value").agg(
         F.count(F.lit(1)).alias("value_count")
     )
 

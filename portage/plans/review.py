@@ -105,11 +105,11 @@ def data_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
     return lineage.data_dictionary(read_table(spark, base_dir, "mapping_rules"), prof)
 
 
-def mapping_context(spark: SparkSession, base_dir: str) -> DataFrame:
+def mapping_context(spark: SparkSession, base_dir: str, hide_sensitive_samples: bool = False) -> DataFrame:
     """Evidence per source column for proposing a mapping."""
     prof, groups, stats = build_profile(spark, base_dir)
     samples = _profile_ops.samples(groups, stats)
-    return lineage.mapping_context(prof, samples, fk_edge_list(spark, base_dir))
+    return lineage.mapping_context(prof, samples, fk_edge_list(spark, base_dir), hide_sensitive_samples)
 
 
 def unmapped_source_columns(spark: SparkSession, base_dir: str) -> DataFrame:

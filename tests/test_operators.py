@@ -199,3 +199,24 @@ def test_proposal_and_gate_events_chain(spark):
     assert rows[0].detail == "t.a -> ta (confidence 0.90)"
     assert '"prompt_id":"p1"' in rows[0].payload
     assert all(r.ok for r in audit.verify_chains(log).collect())
+
+
+def test_collation_merges_case_and_accents(spark):
+    from portage.operators import profile
+
+    # Made-up codes for the test.
+    df = spark.createDataFrame([("A",), ("a",), (" A",), ("É",), ("e",), (None,)], "code string")
+    exact = {r.value: r.value_count for r in profile.value_groups({"t": df}).collect()}
+    assert exact == {"A": 1, "a": 1, " A": 1, "É": 1, "e": 1, None: 1}
+    merged = sorted(r.value_count for r in profile.value_groups({"t": df}, "UNICODE_CI_AI").collect())
+    assert merged == [1, 1, 2, 2]
+
+
+def test_mapping_context_can_hide_sensitive_samples(spark, small):
+    from portage.plans import review as review_plans
+
+    shown = {(r.table_name, r.column_name): r.samples for r in review_plans.mapping_context(spark, small).collect()}
+    hidden = {(r.table_name, r.column_name): r.samples
+              for r in review_plans.mapping_context(spark, small, hide_sensitive_samples=True).collect()}
+    assert shown[("prv_tbl", "prv_nm")] and hidden[("prv_tbl", "prv_nm")] == []
+    assert hidden[("dept_master", "active_flg")] == shown[("dept_master", "active_flg")]
