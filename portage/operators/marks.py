@@ -45,8 +45,8 @@ def late_rows(enc: DataFrame, id_col: str = "enc_id", time_col: str = "enc_dt")
     Repeated rows count once.  The running maximum is computed over ranges of
     ids in parallel (no global window), then compared per row.
     """
-    distinct = enc.select(id_col, time_col).filter(F.col(id_col).isNotNull()).distinct()
-    running = running_max_before(distinct, id_col, time_col, "running_mark")
+    pairs = enc.select(id_col, time_col).filter(F.col(id_col).isNotNull())
+    running = running_max_before(pairs, id_col, time_col, "running_mark", distinct=True)
     late = running.filter(F.col(time_col) < F.col("running_mark"))
     micros = F.timestamp_diff("MICROSECOND", F.col(time_col), F.col("running_mark"))
     return late.select(

@@ -31,12 +31,19 @@ def bucket_of(c: Column, width: int) -> Column:
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
                        partition_cols: list[str] | None = None,
-                       buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                       buckets: int = DEFAULT_BUCKETS, distinct: bool = False) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among rows with a strictly
-    smaller ``order_col`` in the same partition (null when there is none)."""
+    smaller ``order_col`` in the same partition (null when there is none).
+
+    Rows are shuffled once, by bucket; with ``distinct`` repeated rows are
+    dropped on that same partitioning, and the in-bucket window and the
+    per-bucket maxima reuse it too.
+    """
     parts = list(partition_cols or [])
     width = bucket_width(df, order_col, buckets)
-    b = df.withColumn("__bucket", bucket_of(F.col(order_col), width))
+    b = df.withColumn("__bucket", bucket_of(F.col(order_col), width)).repartition(*parts, "__bucket")
+    if distinct:
+        b = b.dropDuplicates()
     w_local = (Window.partitionBy(*parts, "__bucket").orderBy(F.col(order_col))
                .rangeBetween(Window.unboundedPreceding, -1))
     local = b.withColumn("__local", F.max(value_col).over(w_local))
@@ -63,7 +70,7 @@ def positions_and_previous(df: DataFrame, partition_cols: list[str], order_col:
     """
     width = buckets_per_partition_width
     order = [F.col(order_col)] + [F.col(c) for c in tie_cols]
-    b = df.withColumn("__bucket", bucket_of(F.col(order_col), width))
+    b = df.withColumn("__bucket", bucket_of(F.col(order_col), width)).repartition(*partition_cols, "__bucket")
     w_local = Window.partitionBy(*partition_cols, "__bucket").orderBy(*order)
     local = (b.withColumn("__pos", F.row_number().over(w_local))
               .withColumn("__prev", F.lag(carry_col).over(w_local)))
