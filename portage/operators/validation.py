@@ -187,6 +187,40 @@ def run_checkpoints(spark: SparkSession, sources: dict[str, DataFrame], transfor
     return checks.withColumn("suite_success", F.bool_and("success").over(w))
 
 
+def expect_row_count(df: DataFrame, minimum: int | None = 1, expected: int | None = None) -> DataFrame:
+    """One row: observed count and whether it is at least ``minimum`` and equal to
+    ``expected`` (a missing expectation passes)."""
+    n = F.count(F.lit(1))
+    ok = F.lit(True)
+    if minimum is not None:
+        ok = ok & (n >= F.lit(minimum))
+    if expected is not None:
+        ok = ok & (n == F.lit(expected))
+    return df.agg(n.alias("observed"), ok.alias("success"))
+
+
+def expect_not_null(df: DataFrame, column: str) -> DataFrame:
+    """One row: element count and the number of nulls in ``column``."""
+    return df.agg(F.count(F.lit(1)).alias("element_count"),
+                  F.count_if(F.col(f"`{column}`").isNull()).alias("unexpected_count")).withColumn(
+        "success", F.col("unexpected_count") == 0)
+
+
+def expect_unique(df: DataFrame, column: str) -> DataFrame:
+    """One row: the number of non-null values of ``column`` stored more than once."""
+    dup = (df.filter(F.col(f"`{column}`").isNotNull()).groupBy(f"`{column}`").count()
+           .filter("count > 1").agg(F.count(F.lit(1)).alias("failures")))
+    return dup.withColumn("success", F.col("failures") == 0)
+
+
+def expect_relationship(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """One row: child rows whose non-null value has no parent row."""
+    par = parent.select(F.col(f"`{parent_column}`").alias("__k")).filter(F.col("__k").isNotNull()).distinct()
+    kids = child.select(F.col(f"`{column}`").alias("__k")).filter(F.col("__k").isNotNull())
+    return kids.join(par, "__k", "left_anti").agg(F.count(F.lit(1)).alias("failures")).withColumn(
+        "success", F.col("failures") == 0)
+
+
 def run_data_tests(targets: dict[str, DataFrame], pk: DataFrame, fk: DataFrame) -> DataFrame:
     """not_null and unique on each discovered key (severity error) and
     relationships on each discovered pair (severity warn); advisory only."""
@@ -194,20 +228,15 @@ def run_data_tests(targets: dict[str, DataFrame], pk: DataFrame, fk: DataFrame)
     rels = [(r.table_name, r.column_name, r.parent_table) for r in fk.collect()]
     parts = []
     for table, key in keys.items():
-        df = targets[table].select(F.col(f"`{key}`").alias("k"))
-        nn = df.agg(F.count_if(F.col("k").isNull()).alias("failures")).select(
+        nn = expect_not_null(targets[table], key).select(
             F.lit(table).alias("table_name"), F.lit("not_null").alias("test"), F.lit(key).alias("column_name"),
+            F.lit("error").alias("severity"), F.col("unexpected_count").cast("long").alias("failures"))
+        dup = expect_unique(targets[table], key).select(
+            F.lit(table).alias("table_name"), F.lit("unique").alias("test"), F.lit(key).alias("column_name"),
             F.lit("error").alias("severity"), F.col("failures").cast("long"))
-        dup = (df.filter(F.col("k").isNotNull()).groupBy("k").count().filter("count > 1")
-               .agg(F.count(F.lit(1)).alias("failures")).select(
-                   F.lit(table).alias("table_name"), F.lit("unique").alias("test"),
-                   F.lit(key).alias("column_name"), F.lit("error").alias("severity"),
-                   F.col("failures").cast("long")))
         parts += [nn, dup]
     for table, col, parent in rels:
-        child = targets[table].select(F.col(f"`{col}`").alias("k")).filter(F.col("k").isNotNull())
-        par = targets[parent].select(F.col(f"`{keys[parent]}`").alias("k")).filter(F.col("k").isNotNull()).distinct()
-        parts.append(child.join(par, "k", "left_anti").agg(F.count(F.lit(1)).alias("failures")).select(
+        parts.append(expect_relationship(targets[table], col, targets[parent], keys[parent]).select(
             F.lit(table).alias("table_name"), F.lit("relationships").alias("test"), F.lit(col).alias("column_name"),
             F.lit("warn").alias("severity"), F.col("failures").cast("long")))
     if not parts:

@@ -220,3 +220,33 @@ def test_mapping_context_can_hide_sensitive_samples(spark, small):
               for r in review_plans.mapping_context(spark, small, hide_sensitive_samples=True).collect()}
     assert shown[("prv_tbl", "prv_nm")] and hidden[("prv_tbl", "prv_nm")] == []
     assert hidden[("dept_master", "active_flg")] == shown[("dept_master", "active_flg")]
+
+
+def test_rule_building_blocks(spark):
+    from portage.functions import rules as rb
+    from portage.operators import validation
+
+    # Made-up codes and values for the test.
+    df = spark.createDataFrame([(" d", "Y", "12", "P"), ("A ", "n", "x", "?"), (None, None, None, None)],
+                               "st string, flag string, num string, pay string")
+    out = df.select(
+        rb.normalize_code("st").alias("code"), rb.normalize_text("st").alias("text"),
+        rb.flag_to_boolean("flag").alias("strict"), rb.flag_to_boolean("flag", ignore_case=True).alias("loose"),
+        rb.cast_column("num", "bigint").alias("n"), rb.cast_column("st", "string", max_length=1).alias("cut"),
+        rb.decode_codes("pay", {"P": "PAID"}).alias("pay1"),
+        rb.decode_codes("pay", {"P": "PAID"}, keep_unknown=True).alias("pay2"),
+    ).collect()
+    assert [tuple(r) for r in out] == [
+        ("D", "d", True, True, 12, " ", "PAID", "PAID"),
+        ("A", "A", None, False, None, "A", None, "?"),
+        (None, None, None, None, None, None, None, None),
+    ]
+    lookup = spark.createDataFrame([("P", "PAID"), ("U", "UNPAID")], "code string, label string")
+    decoded = {r.pay: r.status for r in rb.decode_with_table(df, "pay", lookup, "code", "label", "status").collect()}
+    assert decoded == {"P": "PAID", "?": None, None: None}
+    assert validation.expect_row_count(df, 1, 3).first().success
+    assert not validation.expect_row_count(df, 1, 4).first().success
+    assert validation.expect_not_null(df, "st").first().unexpected_count == 1
+    assert validation.expect_unique(df.unionByName(df), "st").first().failures == 2
+    parent = spark.createDataFrame([("P",)], "pay string")
+    assert validation.expect_relationship(df, "pay", parent, "pay").first().failures == 1
