@@ -58,11 +58,26 @@ def name_categories(name: Column) -> Column:
     return F.filter(F.array(*hits), lambda x: x.isNotNull())
 
 
+# Cheap necessary conditions tried before each pattern, so long free text is
+# rejected without running the expressions: a date-like value has at least
+# 10 characters, an e-mail holds '@', an SSN has exactly 11 characters and a
+# phone number at most 19.
+def _precondition(cat: str, v: Column) -> Column:
+    n = F.length(v)
+    return {
+        "date_like": n >= 10,
+        "email": F.instr(v, "@") > 0,
+        "ssn": n == 11,
+        "phone": n <= 19,
+    }[cat]
+
+
 def value_category(value: Column) -> Column:
     """The reported category of the first value pattern that matches, or null."""
     v = strip_ws(value)
     expr = None
     for cat, p in VALUE_PATTERNS:
         label = F.lit(None).cast("string") if cat in SUPPRESSED_VALUE_CATEGORIES else F.lit(cat)
-        expr = F.when(v.rlike(p), label) if expr is None else expr.when(v.rlike(p), label)
+        hit = _precondition(cat, v) & v.rlike(p)
+        expr = F.when(hit, label) if expr is None else expr.when(hit, label)
     return expr

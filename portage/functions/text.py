@@ -20,8 +20,14 @@ WHITESPACE_CLASS = (
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space (Unicode-aware, like str.strip)."""
-    return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
+    """Remove leading and trailing white space (Unicode-aware, like str.strip).
+
+    Only values whose first or last character is white space go through the
+    regular expression; long text without surrounding space is returned as is.
+    """
+    edge = (F.substring(c, 1, 1).rlike(f"^{WHITESPACE_CLASS}$")
+            | F.substring(c, -1, 1).rlike(f"^{WHITESPACE_CLASS}$"))
+    return F.when(edge, F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")).otherwise(c)
 
 
 def is_blank(c: Column) -> Column:
