@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from portage.functions.text import WHITESPACE_CLASS, strip_ws
+from portage.functions.text import WHITESPACE_CLASS, strip_ws_edges
 
 _W = "[\\p{L}\\p{N}_]"
 
@@ -74,7 +74,7 @@ def _precondition(cat: str, v: Column) -> Column:
 
 def value_category(value: Column) -> Column:
     """The reported category of the first value pattern that matches, or null."""
-    v = strip_ws(value)
+    v = strip_ws_edges(value)
     expr = None
     for cat, p in VALUE_PATTERNS:
         label = F.lit(None).cast("string") if cat in SUPPRESSED_VALUE_CATEGORIES else F.lit(cat)

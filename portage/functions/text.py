@@ -20,14 +20,16 @@ WHITESPACE_CLASS = (
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing white space (Unicode-aware, like str.strip).
+    """Remove leading and trailing white space (Unicode-aware, like str.strip)."""
+    return F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")
 
-    Only values whose first or last character is white space go through the
-    regular expression; long text without surrounding space is returned as is.
-    """
+
+def strip_ws_edges(c: Column) -> Column:
+    """``strip_ws`` that runs the expression only when the first or last
+    character is white space, for scans over long free text."""
     edge = (F.substring(c, 1, 1).rlike(f"^{WHITESPACE_CLASS}$")
             | F.substring(c, -1, 1).rlike(f"^{WHITESPACE_CLASS}$"))
-    return F.when(edge, F.regexp_replace(c, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", "")).otherwise(c)
+    return F.when(edge, strip_ws(c)).otherwise(c)
 
 
 def is_blank(c: Column) -> Column:
