@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from portage.operators import audit
 from portage.sources import sinks
 from portage.sources.tables import read_table
-from portage.sources.workspace import new_workspace, use_utc
+from portage.sources.workspace import new_workspace, use_session_defaults
 
 
 def append_audit_trail(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
@@ -18,7 +18,7 @@ def append_audit_trail(spark: SparkSession, base_dir: str, log_dir: str | None =
     With ``log_dir`` naming an existing log, entries continue after each
     chain's current head; the log is only ever appended to.
     """
-    use_utc(spark)
+    use_session_defaults(spark)
     entries = audit.decision_entries(read_table(spark, base_dir, "review_decisions"))
     log_dir = log_dir or os.path.join(new_workspace(spark, "audit"), "audit_log")
     heads = audit.chain_heads(spark.read.parquet(log_dir)) if sinks.target_exists(spark, log_dir) else None
@@ -45,6 +45,7 @@ def audit_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def audit_decision_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Human decisions in the log traced to their proposal's source column."""
+    use_session_defaults(spark)
     return audit.decision_trace(read_table(spark, base_dir, "audit_log"),
                                 read_table(spark, base_dir, "mapping_proposals"))
 

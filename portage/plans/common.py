@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from portage.operators import loading
 from portage.operators.rules import Rule, collect_rules, rules_by_table
 from portage.sources.tables import LEGACY_SCHEMA, SOURCE_TABLES, read_sources, read_table
-from portage.sources.workspace import new_workspace, use_utc
+from portage.sources.workspace import new_workspace, use_session_defaults
 
 
 @dataclass
@@ -47,7 +47,7 @@ class Estate:
 
 
 def open_estate(spark: SparkSession, base_dir: str) -> Estate:
-    use_utc(spark)
+    use_session_defaults(spark)
     sources = read_sources(spark, base_dir)
     rules_df = read_table(spark, base_dir, "mapping_rules")
     return Estate(spark, base_dir, sources, rules_df, collect_rules(rules_df))

@@ -11,17 +11,17 @@ from portage.operators import profile, sensitive
 from portage.plans.common import LEGACY_SCHEMA, SOURCE_TABLES, open_estate
 from portage.sources import sinks
 from portage.sources.tables import SOURCE_SCHEMAS, read_sources, read_table, scan_declared
-from portage.sources.workspace import new_workspace, use_utc
+from portage.sources.workspace import new_workspace, use_session_defaults
 
 
 def _sources(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    use_utc(spark)
+    use_session_defaults(spark)
     return read_sources(spark, base_dir)
 
 
 def scan_source_table(spark: SparkSession, base_dir: str, table: str = "enc_log") -> DataFrame:
     """A whole source table with its declared schema; fails on a schema mismatch."""
-    use_utc(spark)
+    use_session_defaults(spark)
     return scan_declared(spark, base_dir, table)
 
 

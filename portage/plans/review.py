@@ -12,7 +12,7 @@ from portage.plans.profiling import PROFILE_SAMPLES_SQL, PROFILE_SOURCE_TABLES_S
 from portage.operators import profile as _profile_ops
 from portage.sources import sinks
 from portage.sources.tables import read_table
-from portage.sources.workspace import new_workspace, use_utc
+from portage.sources.workspace import new_workspace, use_session_defaults
 
 
 class ReviewPending(RuntimeError):
@@ -26,7 +26,7 @@ def _write_and_read(spark: SparkSession, df: DataFrame, ws: str, name: str) -> D
 
 
 def proposals(spark: SparkSession, base_dir: str) -> DataFrame:
-    use_utc(spark)
+    use_session_defaults(spark)
     return review.normalize_proposals(read_table(spark, base_dir, "mapping_proposals"))
 
 
@@ -75,7 +75,7 @@ def review_status_by_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rejected_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviewer decisions the gate refused, with the reason."""
-    use_utc(spark)
+    use_session_defaults(spark)
     return review.rejected_decisions(proposals(spark, base_dir), read_table(spark, base_dir, "review_decisions"))
 
 

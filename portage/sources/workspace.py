@@ -45,3 +45,10 @@ def new_workspace(spark: SparkSession, job: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Rules, marks and text forms are defined in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def use_session_defaults(spark: SparkSession) -> None:
+    """UTC, and JSON objects that repeat a key keep its last value (as most
+    JSON readers do) instead of failing to parse."""
+    use_utc(spark)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

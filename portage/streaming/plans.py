@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from portage.operators import review
 from portage.plans.common import open_estate
 from portage.sources.tables import table_path
-from portage.sources.workspace import new_workspace, use_utc
+from portage.sources.workspace import new_workspace, use_session_defaults
 from portage.streaming import jobs
 
 
@@ -28,7 +28,7 @@ def stream_encounter_ingest(spark: SparkSession, source: str, base_dir: str,
 
 def stream_null_monitor(spark: SparkSession, source: str, workspace: str | None = None) -> DataFrame:
     """Running null counts per column of the encounter files under ``source``."""
-    use_utc(spark)
+    use_session_defaults(spark)
     ws = workspace or new_workspace(spark, "stream-nulls")
     out = os.path.join(ws, "null_counts")
     jobs.await_all(jobs.null_monitor(jobs.read_stream(spark, source, max_files=1), out,
@@ -48,7 +48,7 @@ def stream_audit_verify(spark: SparkSession, source: str, workspace: str | None
 def stream_review_state(spark: SparkSession, source: str, base_dir: str,
                         workspace: str | None = None) -> DataFrame:
     """Review state kept current as reviewer decisions arrive."""
-    use_utc(spark)
+    use_session_defaults(spark)
     ws = workspace or new_workspace(spark, "stream-review")
     props = review.normalize_proposals(spark.read.parquet(table_path(base_dir, "mapping_proposals")))
     result = os.path.join(ws, "state")
@@ -59,7 +59,7 @@ def stream_review_state(spark: SparkSession, source: str, base_dir: str,
 
 def stream_proposal_normalize(spark: SparkSession, source: str, workspace: str | None = None) -> DataFrame:
     """Proposal table appended as model answers arrive, without repeats."""
-    use_utc(spark)
+    use_session_defaults(spark)
     ws = workspace or new_workspace(spark, "stream-proposals")
     target = os.path.join(ws, "proposals")
     jobs.await_all(jobs.proposal_normalize(jobs.read_stream(spark, source, max_files=1), target,

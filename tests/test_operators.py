@@ -115,13 +115,18 @@ def test_normalize_proposals_edge_cases(spark):
         "num_field": '{"target_column": 5, "transformation_rule": "x", "null_handling": "k", '
                      '"inferred_meaning": "m", "confidence": 0.9}',
         "trailing": "{" + base + ', "confidence": 0.9} Let me know if this helps.',
+        "dupkey": "{" + base + ', "confidence": 0.1, "confidence": 0.85}',
         "two": "{" + base + "} {" + base + "}",
     }
     rows = [(k, "s", "t", "c", v) for k, v in answers.items()] + [("pct", "s", "t", "c", answers["pct"])]
     df = spark.createDataFrame(rows, "prompt_id string, source_schema string, source_table string, "
                                      "source_column string, model_response string")
+    from portage.sources.workspace import use_session_defaults
+
+    use_session_defaults(spark)
     got = {r.prompt_id: r for r in review.normalize_proposals(df).collect()}
     assert len(got) == len(answers)
+    assert float(got["dupkey"].confidence) == 0.85 and not got["dupkey"].error
     assert float(got["pct"].confidence) == 0.8 and got["pct"].edge_cases == ["one"] and not got["pct"].error
     assert float(got["frac"].confidence) == 0.015 and got["frac"].edge_cases == ["a", "b"]
     assert got["missing"].confidence == 0 and not got["missing"].error
