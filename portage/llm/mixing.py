@@ -46,7 +46,7 @@ def source_targets(sources: DataFrame, share: float = 1.5, most_repeats: float =
     before, after = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
     total = F.sum("source_size").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     level = (total * share - F.coalesce(F.sum(room).over(before), F.lit(0))) / F.sum("weight").over(after)
-    open_level = F.min(F.when(level * F.col("weight") <= room, level)).over(
+    open_level = F.max(F.when(level * F.col("weight") <= room, level)).over(
         order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     levelled = sources.select("*", level.alias("level")).withColumn("open_level", open_level)
     return levelled.withColumn("target", F.least(room, F.coalesce(F.col("open_level") * F.col("weight"), room))).drop(

@@ -7,7 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from portage.llm.mixing import curriculum, document_sizes, mix_sizes, moment
+from portage.llm.mixing import curriculum, document_sizes, mix_sizes, moment, source_targets, source_weights
 
 SCHEMA = "doc_id long, text string, source string, size string, target string"
 
@@ -55,6 +55,15 @@ def test_targets_and_taken_words(spark):
     assert sorted(map(str, again)) == sorted(map(str, got))
 
 
+def test_targets_of_many_sources(spark):
+    rng = random.Random(1)
+    for count in (1, 2, 20, 90):
+        sizes = {f"s{k}": rng.choice([0, 5, 1000, 1100, 90_000 if k == 7 else 900]) for k in range(count)}
+        table = spark.createDataFrame(list(sizes.items()), "source string, size long")
+        got = {r.source: r.target for r in source_targets(source_weights(table)).collect()}
+        assert got == pytest.approx(reshared(sizes), abs=1e-3)
+
+
 def test_curriculum_holds_the_words_taken(spark):
     docs = spark.createDataFrame(documents(), SCHEMA)
     words = lambda df: {r.source: r.n for r in document_sizes(df).groupBy("source").agg(F.sum("size").alias("n")).collect()}
