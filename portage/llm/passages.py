@@ -98,7 +98,11 @@ def repeated_cells(docs: DataFrame, window: int, bits: int = SKETCH_BITS) -> lis
 
 
 def suspect_windows(docs: DataFrame, window: int, repeated: list[np.ndarray]) -> DataFrame:
-    """(doc_id, version, position, w1, w2) of every window estimated to repeat."""
+    """(doc_id, version, position, w1, w2) of every window estimated to repeat.
+
+    w1 and w2 are 96 bits of its hash: even among 10 ** 13 windows, two
+    different ones hardly ever share them.
+    """
     bits = (len(repeated[0]) << 3).bit_length() - 1
     shared = docs.sparkSession.sparkContext.broadcast(repeated)
 
@@ -112,12 +116,13 @@ def suspect_windows(docs: DataFrame, window: int, repeated: list[np.ndarray]) ->
                     maybe &= shared.value[row][cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1 == 1
                 some = np.flatnonzero(maybe)
                 if len(some):
-                    w1, w2 = (h(some).view(np.int64) for h in hashes)
+                    w1, w2 = (h(some) for h in hashes)
                     yield pd.DataFrame({"doc_id": ids[text[some]], "version": versions[text[some]],
-                                        "position": position[some], "w1": w1, "w2": w2})
+                                        "position": position[some].astype(np.int32), "w1": w1.view(np.int64),
+                                        "w2": (w2 >> np.uint64(32)).astype(np.uint32).view(np.int32)})
 
     return docs.where("doc_id is not null").mapInPandas(
-        find, "doc_id long, version long, position long, w1 long, w2 long")
+        find, "doc_id long, version int, position int, w1 long, w2 int")
 
 
 def kept_words(text: str | None, starts, window: int) -> tuple[int, int, bytes]:
@@ -144,7 +149,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 50, sketch_bits: in
     judged each by its own text.
     """
     work = Workspace(docs.sparkSession, "passages")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("version"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.hash("text").alias("version"))
     windows = work.keep(suspect_windows(docs, window, repeated_cells(docs, window, sketch_bits)), "windows")
     first = windows.groupBy("w1", "w2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     later = windows.join(first.where("first < last"), ["w1", "w2"]).where("doc_id > first")
