@@ -74,7 +74,7 @@ def neighbour_lists(rows: DataFrame) -> DataFrame:
     """(vec_id, neighbours): the united pruned lists of all units that hold a vector."""
     def build(unit: pd.DataFrame) -> pd.DataFrame:
         x, ids = np.stack(unit["vector"].tolist()).astype(np.float32), unit["vec_id"].to_numpy(np.int64)
-        graph = both_ways(robust_prune(x, nearest(x, 2 * DEGREE), DEGREE, 1.2), DEGREE)
+        graph = both_ways(robust_prune(x, nearest(x, 2 * DEGREE), DEGREE, 1.2, True), 2 * DEGREE)
         return pd.DataFrame({"vec_id": ids, "neighbours": [ids[g[g >= 0]] for g in graph]})
 
     lists = rows.groupBy("shard", "a", "b").applyInPandas(build, "vec_id long, neighbours array<bigint>")

@@ -38,10 +38,12 @@ def nearest(x: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
-def robust_prune(x: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(x: np.ndarray, candidates: np.ndarray, degree: int, alpha: float, fill: bool = False) -> np.ndarray:
     """Keeps, best first, candidates that no kept one is ``alpha`` times closer to than the row itself.
 
     Rows of ``x`` have equal length, so distances follow from inner products.
+    ``fill`` gives places that are left to the best of the other candidates:
+    copies around one centre would otherwise all hang on it alone.
     """
     out = np.full((len(x), degree), -1, np.int32)
     norm = float(x[0] @ x[0]) if len(x) else 1.0
@@ -51,14 +53,19 @@ def robust_prune(x: np.ndarray, candidates: np.ndarray, degree: int, alpha: floa
         own = norm - np.einsum("bkd,bd->bk", some, x[a:a + BLOCK])
         between = norm - some @ some.transpose(0, 2, 1)
         alive, rows = np.ones(ids.shape, bool), np.arange(len(ids))
+        turn = np.tile(np.arange(ids.shape[1]) + degree, (len(ids), 1))
         for slot in range(min(degree, ids.shape[1])):
             pick = alive.argmax(axis=1)
             left = alive[rows, pick]
             if not left.any():
                 break
             out[a:a + BLOCK, slot] = np.where(left, ids[rows, pick], -1)
+            turn[rows[left], pick[left]] = slot
             alive &= alpha * between[rows, pick] > own
             alive[rows, pick] = False
+        if fill:
+            order = np.argsort(turn, axis=1)[:, :degree]
+            out[a:a + BLOCK, :order.shape[1]] = np.take_along_axis(ids, order, 1)
     return out
 
 
