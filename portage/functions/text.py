@@ -88,7 +88,7 @@ def rate4(count: Column, total: Column) -> Column:
     n = total.cast("long")
     a = c * 20000 + n
     b = n * 2
-    tenk = ((a - a % b) / b).cast("long")
+    tenk = F.call_function("div", a, F.when(b != 0, b))
     return F.when(n == 0, F.lit(0.0)).otherwise(tenk.cast("double") / 10000)
 
 
@@ -96,9 +96,11 @@ def parse_json_exact(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON value, else null.
 
     ``try_parse_json`` stops after the first complete value and ignores what
-    follows, so the text is parsed inside brackets: trailing prose or a second
-    value then makes the array invalid or longer than one element.
+    follows, so the text is parsed inside brackets and followed by its digest:
+    trailing prose, a second value or a bracket of its own then keeps the
+    array from being just the value and the digest.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]")))
-    one = F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"'), F.sha1(text), F.lit('"]')))
+    one = (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2) & (
+        F.try_variant_get(wrapped, "$[1]", "string") == F.sha1(text))
     return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))

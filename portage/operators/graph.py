@@ -59,12 +59,11 @@ def estate_edges(nodes: DataFrame, fks: DataFrame) -> DataFrame:
     )
 
 
-def peel_levels(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                max_rounds: int | None = None) -> DataFrame:
+def peel_levels(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, level) for every node not on or below a cycle.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``parent`` and ``child``.
-    Stops when a round peels nothing (or after ``max_rounds``).
+    Stops when a round peels nothing.
     """
     keys = _cut(spark, nodes.select("node").distinct())
     edges = _cut(spark, edges.select("parent", "child").distinct())
@@ -77,8 +76,6 @@ def peel_levels(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
             break
         assigned = frontier if assigned is None else _cut(spark, assigned.unionByName(frontier))
         level += 1
-        if max_rounds is not None and level >= max_rounds:
-            break
         open_edges = edges.join(assigned.select(F.col("node").alias("parent")), "parent", "left_anti")
         frontier = (
             keys.join(assigned.select("node"), "node", "left_anti")
@@ -89,7 +86,7 @@ def peel_levels(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
     return assigned.select("node", F.col("level").cast("int"))
 
 
-def ancestor_pairs(spark: SparkSession, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def ancestor_pairs(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """All (ancestor, node) pairs reachable along edges, cycles included.
 
     A node on a cycle appears as its own ancestor here; callers drop those
@@ -98,9 +95,7 @@ def ancestor_pairs(spark: SparkSession, edges: DataFrame, max_rounds: int | None
     step = _cut(spark, edges.select(F.col("parent").alias("ancestor"), F.col("child").alias("node")).distinct())
     closure = step
     delta = step
-    rounds = 0
     while True:
-        rounds += 1
         hop = step.select(F.col("ancestor").alias("node"), F.col("node").alias("reached"))
         grown = (
             delta.join(hop, "node")
@@ -108,7 +103,7 @@ def ancestor_pairs(spark: SparkSession, edges: DataFrame, max_rounds: int | None
             .distinct()
         )
         new = _cut(spark, grown.join(closure, ["ancestor", "node"], "left_anti"))
-        if new.isEmpty() or (max_rounds is not None and rounds >= max_rounds):
+        if new.isEmpty():
             break
         closure = _cut(spark, closure.unionByName(new))
         delta = new

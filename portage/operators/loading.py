@@ -131,7 +131,8 @@ def full_load_table(spark: SparkSession, table: str, src: DataFrame, rules: list
     m = obs.get
     after = m.get("mark") if mark else None
     dtype = src.schema[mark].dataType.simpleString() if mark else None
-    save_mark(spark, marks_dir, table, mark, dtype, after)
+    if mark:  # a table without a mark column keeps the mark row it may have
+        save_mark(spark, marks_dir, table, mark, dtype, after)
     in_target = sinks.read_target(spark, path, apply_rules(src, rules).schema).count()
     return LoadResult(table, "full", int(m.get("rows", 0)), in_target, mark, after)
 

@@ -36,6 +36,10 @@ def rows_tied_at_mark(sources: dict[str, DataFrame], marks: list[tuple[str, str,
     """One row per stored (table, column, mark) that names a source column."""
     parts = [rows_around_mark(t, sources[t], c, m) for t, c, m in marks
              if t in sources and c in sources[t].columns]
+    if not parts:  # no mark is stored before a first load
+        spark = next(iter(sources.values())).sparkSession
+        return spark.createDataFrame([], "table_name string, column_name string, mark string, rows_above long, "
+                                         "rows_tied long, rows_below long, rows_null long")
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 

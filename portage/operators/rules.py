@@ -8,6 +8,7 @@ the projection; source rows never leave the executors.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
@@ -60,6 +61,10 @@ def collect_rules(rules: DataFrame) -> list[Rule]:
     return out
 
 
+QUOTED = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/""", re.S)
+SUBQUERY = re.compile(r"\(\s*(?:select|with|from|values)\b", re.I)
+
+
 def rules_by_table(rules: list[Rule], usable_only: bool = True) -> dict[str, list[Rule]]:
     grouped: dict[str, list[Rule]] = {}
     for r in rules:
@@ -97,14 +102,15 @@ def mark_column(rules: list[Rule], source_columns: list[str]) -> str | None:
 def check_row_expression(source: DataFrame, logic: str) -> str | None:
     """Why ``logic`` is not a row-wise expression over ``source``, or None.
 
-    Two analyzer checks, no data read: as a filter operand the expression may
-    not hold aggregates, generators or window functions; inside a lambda of a
-    higher-order function it may not hold subqueries.  Line breaks keep a
-    trailing ``--`` comment from swallowing the wrapper.
+    No data is read.  The text must parse as one expression by itself, and
+    resolve over ``source``.  As a filter operand it may not hold aggregates,
+    generators or window functions.  A subquery is a SELECT or its like right
+    behind a bracket, outside quotes and comments.
     """
     try:
-        source.filter(F.expr(f"(({logic}\n) IS NULL) OR TRUE")).schema
-        source.select(F.expr(f"transform(array(0), portage_probe -> ({logic}\n))")).schema
+        column = F.expr(logic)
+        source.select(column).schema
+        source.filter(column.isNull() | F.lit(True)).schema
     except PySparkException as exc:
         return type(exc).__name__
-    return None
+    return "Subquery" if SUBQUERY.search(QUOTED.sub(" x ", logic)) else None

@@ -16,15 +16,20 @@ def append_audit_trail(spark: SparkSession, base_dir: str, log_dir: str | None =
     """Chain every distinct reviewer decision per prompt and append it to a log.
 
     With ``log_dir`` naming an existing log, entries continue after each
-    chain's current head; the log is only ever appended to.
+    chain's current head, and decisions that it already holds are left out.
+    The log is only ever appended to.
     """
     use_session_defaults(spark)
     entries = audit.decision_entries(read_table(spark, base_dir, "review_decisions"))
+    keys = entries.select("chain_id").distinct()
     log_dir = log_dir or os.path.join(new_workspace(spark, "audit"), "audit_log")
-    heads = audit.chain_heads(spark.read.parquet(log_dir)) if sinks.target_exists(spark, log_dir) else None
+    heads = None
+    if sinks.table_exists(spark, log_dir):
+        log = spark.read.parquet(log_dir)
+        logged = log.select("chain_id", "node", "payload").distinct()  # the payload names the decision
+        entries, heads = entries.join(logged, ["chain_id", "node", "payload"], "left_anti"), audit.chain_heads(log)
     chained = audit.append_entries(entries, heads)
     chained.write.mode("append").parquet(log_dir)
-    keys = entries.select("chain_id").distinct()
     return spark.read.parquet(log_dir).join(keys, "chain_id", "left_semi")
 
 

@@ -75,4 +75,13 @@ def full_load(estate: Estate, job: str, tables: list[str] | None = None,
     return LoadedEstate(estate, ws, results, loads, targets)
 
 
-__all__ = ["Estate", "LoadedEstate", "open_estate", "full_load", "SOURCE_TABLES", "LEGACY_SCHEMA"]
+def finished_load(estate: Estate, load_dir: str) -> LoadedEstate:
+    """A load that ran earlier, from the folder of its targets and results."""
+    loads = estate.spark.read.schema(loading.LOAD_RESULT_SCHEMA).parquet(os.path.join(load_dir, "load_results"))
+    loaded = {r.table_name for r in loads.select("table_name").collect()}  # one row for each table
+    by_table = {t: r for t, r in estate.by_table.items() if t in loaded}
+    return LoadedEstate(estate, load_dir, [], loads, loading.read_targets(
+        estate.spark, load_dir, estate.sources, by_table))
+
+
+__all__ = ["Estate", "LoadedEstate", "open_estate", "finished_load", "full_load", "SOURCE_TABLES", "LEGACY_SCHEMA"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from portage.operators import checks, keys, loading, marks, profile, validation
 from portage.operators.graph import row_levels
 from portage.operators.rules import apply_rules
-from portage.plans.common import LEGACY_SCHEMA, Estate, LoadedEstate, full_load, open_estate
+from portage.plans.common import LEGACY_SCHEMA, Estate, LoadedEstate, finished_load, full_load, open_estate
 from portage.sources import sinks
 from portage.sources.workspace import new_workspace
 
@@ -26,13 +26,19 @@ def _write_and_read(spark: SparkSession, df: DataFrame, ws: str, name: str) -> D
     return spark.read.parquet(path)
 
 
-def _loaded(spark: SparkSession, base_dir: str, job: str) -> LoadedEstate:
-    return full_load(open_estate(spark, base_dir), job)
+def _loaded(spark: SparkSession, base_dir: str, job: str, load_dir: str | None = None) -> LoadedEstate:
+    """The finished load in ``load_dir``, or a new one where none is given."""
+    estate = open_estate(spark, base_dir)
+    return finished_load(estate, load_dir) if load_dir else full_load(estate, job)
+
 
+def migrate_full_load(spark: SparkSession, base_dir: str, load_dir: str | None = None) -> DataFrame:
+    """Transform and replace every target parents first; report rows and marks.
 
-def migrate_full_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Transform and replace every target parents first; report rows and marks."""
-    le = _loaded(spark, base_dir, "full-load")
+    Targets, marks and results go to ``load_dir``, which later checks can
+    read, or else to a new folder.
+    """
+    le = full_load(open_estate(spark, base_dir), "full-load", workspace=load_dir)
     return spark.read.parquet(os.path.join(le.workspace, "load_results"))
 
 
@@ -68,7 +74,7 @@ def current_marks(spark: SparkSession, estate: Estate, workspace: str) -> dict[s
     """The marks an incremental run starts from: the workspace's saved marks
     when it has any, else the stored load marks of the estate."""
     path = os.path.join(workspace, "marks")
-    if sinks.target_exists(spark, path):
+    if sinks.table_exists(spark, path):
         rows = loading.read_marks(spark, path).collect()
         return {r.table_name: (r.column_name, r.mark) for r in rows}
     return stored_marks(estate)
@@ -187,17 +193,17 @@ def code_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.code_transitions(estate.sources, _low_card_rules(spark, estate))
 
 
-def reconcile_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full load, then source against target null counts per rule."""
-    le = _loaded(spark, base_dir, "reconcile")
+def reconcile_nulls(spark: SparkSession, base_dir: str, load_dir: str | None = None) -> DataFrame:
+    """After a full load, or on the finished one in ``load_dir``: source against target null counts per rule."""
+    le = _loaded(spark, base_dir, "reconcile", load_dir)
     return validation.reconcile_nulls(spark, le.estate.sources, le.targets, le.estate.by_table)
 
 
-def reconcile_distributions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full load, then source and target value counts side by side."""
-    le = _loaded(spark, base_dir, "distributions")
+def reconcile_distributions(spark: SparkSession, base_dir: str, load_dir: str | None = None) -> DataFrame:
+    """After a full load, or on the finished one in ``load_dir``: source and target value counts side by side."""
+    le = _loaded(spark, base_dir, "distributions", load_dir)
     src = le.estate.sources
-    groups = profile.value_groups(src).persist()
+    groups = sinks.write_once(profile.value_groups(src), os.path.join(new_workspace(spark, "values"), "groups"))
     stats = profile.column_stats(spark, src, groups)
     return validation.reconcile_distributions(spark, groups, stats, le.targets, le.estate.by_table)
 
@@ -212,22 +218,39 @@ class ValidationFailed(RuntimeError):
     """A finished load has a hard reconciliation failure."""
 
 
-def validate_migration(spark: SparkSession, base_dir: str, fail_on_error: bool = False) -> DataFrame:
-    """Full load, then the OK/FAILED verdict per table; writes the report.
+def validate_migration(spark: SparkSession, base_dir: str, fail_on_error: bool = False,
+                       load_dir: str | None = None) -> DataFrame:
+    """After a full load, or on the finished one in ``load_dir``: the OK/FAILED verdict per table; writes the report.
 
     With ``fail_on_error`` the run ends with ``ValidationFailed`` when run_ok
     is false, after the report is written.
     """
-    le = _loaded(spark, base_dir, "validate")
+    le = _loaded(spark, base_dir, "validate", load_dir)
     report = _write_and_read(spark, validation_report(le), le.workspace, "validation_report")
     if fail_on_error and not report.filter("run_ok").take(1):
         raise ValidationFailed(f"validation failed; report in {le.workspace}/validation_report")
     return report
 
 
-def run_checkpoints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full load, then the three expectation suites per table; writes the results."""
-    le = _loaded(spark, base_dir, "checkpoints")
+def validate_stored_load(spark: SparkSession, base_dir: str, load_dir: str) -> DataFrame:
+    """The finished load in ``load_dir`` against today's source; nothing is loaded again.
+
+    A source that grew since is no failure: only a target that lost rows since
+    it was written, or a column with new nulls, is.  Writes the report to a
+    new folder and leaves the load as it is.
+    """
+    le = _loaded(spark, base_dir, "stored", load_dir)
+    _, _, pk = _discovery(le)
+    report = validation_report(le).join(le.loads.select("table_name", "rows_migrated"), "table_name").join(
+        pk.select("table_name", "key_column"), "table_name", "left")
+    return _write_and_read(spark, report.select(
+        "table_name", "source_rows", "rows_migrated", "target_rows", "new_null_rules", "key_column", "status"),
+        new_workspace(spark, "stored-load"), "validation_report")
+
+
+def run_checkpoints(spark: SparkSession, base_dir: str, load_dir: str | None = None) -> DataFrame:
+    """After a full load, or on the finished one in ``load_dir``: the three expectation suites per table; writes the results."""
+    le = _loaded(spark, base_dir, "checkpoints", load_dir)
     est = le.estate
     pks = keys.declared_primary_keys(_catalog(est), LEGACY_SCHEMA, list(est.sources))
     pk_cols: dict[str, list[str]] = {}
@@ -244,7 +267,7 @@ def _discovery(le: LoadedEstate):
     est = le.estate
     projected = {t: le.targets[t].select(*dict.fromkeys(r.target_column for r in rules))
                  for t, rules in est.by_table.items() if t in le.targets}
-    groups = profile.value_groups(projected).persist()
+    groups = sinks.write_once(profile.value_groups(projected), os.path.join(new_workspace(spark, "values"), "groups"))
     evidence = keys.key_evidence(groups)
     pks = keys.declared_primary_keys(_catalog(est), LEGACY_SCHEMA, list(est.sources))
     rule_count: dict[tuple[str, str], int] = {}
@@ -260,23 +283,22 @@ def _discovery(le: LoadedEstate):
     return projected, groups, pk
 
 
-def discover_primary_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full load, then the first verified key candidate of each target."""
-    _, _, pk = _discovery(_loaded(spark, base_dir, "discover-keys"))
+def discover_primary_keys(spark: SparkSession, base_dir: str, load_dir: str | None = None) -> DataFrame:
+    """After a full load, or on the finished one in ``load_dir``: the first verified key candidate of each target."""
+    _, _, pk = _discovery(_loaded(spark, base_dir, "discover-keys", load_dir))
     return pk
 
 
-def discover_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full load, then columns named like another target's key and contained in it."""
-    _, groups, pk = _discovery(_loaded(spark, base_dir, "discover-fks"))
+def discover_foreign_keys(spark: SparkSession, base_dir: str, load_dir: str | None = None) -> DataFrame:
+    """After a full load, or on the finished one in ``load_dir``: columns named like another target's key and contained in it."""
+    _, groups, pk = _discovery(_loaded(spark, base_dir, "discover-fks", load_dir))
     return keys.discover_foreign_keys(groups, pk)
 
 
-def run_data_tests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full load, then not-null, unique and relationship tests on discovered keys."""
-    le = _loaded(spark, base_dir, "data-tests")
+def run_data_tests(spark: SparkSession, base_dir: str, load_dir: str | None = None) -> DataFrame:
+    """After a full load, or on the finished one in ``load_dir``: not-null, unique and relationship tests on discovered keys."""
+    le = _loaded(spark, base_dir, "data-tests", load_dir)
     projected, groups, pk = _discovery(le)
-    pk = pk.cache()
     fk = keys.discover_foreign_keys(groups, pk)
     tests = validation.run_data_tests(projected, pk, fk)
     if tests is None:

@@ -33,7 +33,7 @@ def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full histogram of every source column with 1 to 25 distinct values."""
     src = _sources(spark, base_dir)
-    groups = profile.value_groups(src).persist()
+    groups = sinks.write_once(profile.value_groups(src), os.path.join(new_workspace(spark, "values"), "groups"))
     stats = profile.column_stats(spark, src, groups)
     return profile.value_counts(groups, stats)
 
@@ -41,7 +41,7 @@ def profile_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deterministic samples of each source column's distinct values."""
     src = _sources(spark, base_dir)
-    groups = profile.value_groups(src).persist()
+    groups = sinks.write_once(profile.value_groups(src), os.path.join(new_workspace(spark, "values"), "groups"))
     stats = profile.column_stats(spark, src, groups)
     return profile.samples(groups, stats)
 

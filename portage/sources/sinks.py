@@ -57,7 +57,16 @@ def read_target(spark: SparkSession, path: str, schema: T.StructType | None = No
 
 
 def target_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable target table."""
+    """True when a target was written to ``path``, even one without rows."""
+    try:
+        spark.read.schema(f"{BATCH_COLUMN} string").parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a table with at least one data file."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -70,6 +79,16 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table to a new folder and read it back.
+
+    Unlike persisted data it leaves nothing in the session, and it survives
+    the loss of an executor.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_keyed_rows(df: DataFrame, path: str, key: str) -> None:
     """Replace only the rows of the ``key`` values present in ``df``."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -120,7 +120,7 @@ def _keyed_refresh(store_dir: str, result_dir: str, key: str, dedupe: list[str]
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    return sinks.target_exists(spark, path)
+    return sinks.table_exists(spark, path)
 
 
 def latest_by_key(spark: SparkSession, result_dir: str, key: str) -> DataFrame:
