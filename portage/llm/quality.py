@@ -29,6 +29,8 @@ TEXT_FEATURES = 256
 LANGUAGES, SOURCES = 8, 16
 LAYOUT = 16
 META_FEATURES = LAYOUT + LANGUAGES + SOURCES
+WORD_COUNT = 10  # place of the logarithm of the number of words in the metadata view
+FEW_WORDS = 40  # at this length evidence counts half
 ROWS_AT_ONCE = 64  # matrix rows that are summed as one group
 RIDGE = 1e-4
 VIEWS = ("text", "meta")
@@ -102,7 +104,9 @@ class Model:
     views: dict[str, View] = field(default_factory=dict)
 
     def log_odds(self, rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        return {v: self.views[v].log_odds(rows[v]) for v in VIEWS}
+        """Evidence of both views.  A few words say little, so it grows with their number."""
+        words = np.expm1(10 * rows["meta"][:, WORD_COUNT].astype(float))
+        return {v: self.views[v].log_odds(rows[v]) * words / (words + FEW_WORDS) for v in VIEWS}
 
 
 def _sums(rows: np.ndarray) -> np.ndarray:
@@ -225,11 +229,10 @@ def quality_score(model: Model) -> Column:
     return score("text", "lang", "source")
 
 
-def document_quality(spark: SparkSession, base_dir: str, threshold: float = 0.1) -> DataFrame:
+def document_quality(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
     """Every document with the evidence of both views, its quality, and whether it is kept.
 
-    Only documents that are bad with 90 percent certainty go.  Without labels
-    of both classes nothing is known: quality is 0.5 and all
+    Without labels of both classes nothing is known: quality is 0.5 and all
     documents are kept.
     """
     docs = read_table(spark, base_dir, "documents")
@@ -238,7 +241,7 @@ def document_quality(spark: SparkSession, base_dir: str, threshold: float = 0.1)
         "doc_id", "score.*", (F.col("score.quality") >= threshold).alias("kept"))
 
 
-def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str, threshold: float = 0.1) -> DataFrame:
+def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str, threshold: float = 0.5) -> DataFrame:
     """The documents whose quality reaches ``threshold``, unchanged."""
     model = fit_quality(docs, read_table(spark, base_dir, "labels"))
     return docs.where(quality_score(model)["quality"] >= threshold)
