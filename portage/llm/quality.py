@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portage.llm.tables import Workspace, read_table
+from portage.llm.toxicity import fit_toxicity, toxicity_score
 from portage.llm.word_windows import WindowHash, blocks, split_words
 
 TEXT_FEATURES = 256
@@ -230,18 +231,23 @@ def quality_score(model: Model) -> Column:
 
 
 def document_quality(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Every document with the evidence of both views, its quality, and whether it is kept.
+    """Every document with the evidence of both views, its quality and toxicity, and whether it is kept.
 
-    Without labels of both classes nothing is known: quality is 0.5 and all
-    documents are kept.
+    A document is kept when its quality reaches ``threshold`` and it is not
+    toxic.  Without labels of both classes nothing is known: quality is 0.5,
+    toxicity is 0 and all documents are kept.
     """
-    docs = read_table(spark, base_dir, "documents")
-    model = fit_quality(docs, read_table(spark, base_dir, "labels"))
-    return docs.select("doc_id", quality_score(model).alias("score")).select(
-        "doc_id", "score.*", (F.col("score.quality") >= threshold).alias("kept"))
+    docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
+    toxic = fit_toxicity(docs, labels)
+    scored = docs.select("doc_id", quality_score(fit_quality(docs, labels)).alias("score"),
+                         toxicity_score(toxic).alias("toxicity"))
+    kept = (F.col("score.quality") >= threshold) & (F.col("toxicity") < toxic.threshold)
+    return scored.select("doc_id", "score.*", "toxicity", kept.alias("kept"))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str, threshold: float = 0.5) -> DataFrame:
-    """The documents whose quality reaches ``threshold``, unchanged."""
-    model = fit_quality(docs, read_table(spark, base_dir, "labels"))
-    return docs.where(quality_score(model)["quality"] >= threshold)
+    """The documents whose quality reaches ``threshold`` and that are not toxic, unchanged."""
+    labels = read_table(spark, base_dir, "labels")
+    toxic = fit_toxicity(docs, labels)
+    good = quality_score(fit_quality(docs, labels))["quality"] >= threshold
+    return docs.where(good & (toxicity_score(toxic) < toxic.threshold))

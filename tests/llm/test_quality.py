@@ -29,7 +29,7 @@ def test_accuracy_on_labels_that_were_held_out(spark, data_root):
 def test_odd_rows_and_missing_labels(spark, tmp_path):
     rows = [(1, None, None, None, ""), (1, "", "en", "a", ""), (None, "x" * 100_000, "en", "a", None), (2, "plain words", "", "", "")]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
-    labels = spark.createDataFrame([(1, 1), (None, 0), (2, None)], "doc_id long, quality int")
+    labels = spark.createDataFrame([(1, 1, 0), (None, 0, 1), (2, None, None)], "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     got = document_quality(spark, str(tmp_path)).collect()
     assert len(got) == 4 and all(r.kept and r.quality == 0.5 for r in got)
