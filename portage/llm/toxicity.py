@@ -57,9 +57,12 @@ def toxicity_values(evidence: np.ndarray, texts: list[str | None]) -> np.ndarray
     return total / np.maximum(words, 1)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, cost: float = 10.0) -> Toxicity:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, cost: float = 10.0, most: int = 50_000) -> Toxicity:
     """Learns from ``docs`` with ``labels`` (doc_id, toxic 0 or 1).
 
+    It learns from at most ``most`` labelled ids, those with the least hashes,
+    so that the labels can go to the texts and no text is shuffled.
+
     The threshold is set on a fifth of the labelled documents, picked by a
     hash of the id, which the evidence does not come from.  There, dropping a
     share of the clean documents weighs ``cost`` times as much as keeping that
@@ -67,8 +70,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, cost: float = 10.0) -> Toxi
     What reaches the driver has a fixed size: a row for each slot and step.
     """
     known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    known = docs.select("doc_id", "text").join(known, "doc_id")
-    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    known = known.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    known = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(5)) == 0
 
     def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((2, 1 << SLOT_BITS))
