@@ -214,10 +214,13 @@ def expect_unique(df: DataFrame, column: str) -> DataFrame:
 
 
 def expect_relationship(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """One row: child rows whose non-null value has no parent row."""
+    """One row: child rows whose non-null value has no parent row.
+
+    Child rows are counted by value first, so a frequent value is one row of the join."""
     par = parent.select(F.col(f"`{parent_column}`").alias("__k")).filter(F.col("__k").isNotNull()).distinct()
-    kids = child.select(F.col(f"`{column}`").alias("__k")).filter(F.col("__k").isNotNull())
-    return kids.join(par, "__k", "left_anti").agg(F.count(F.lit(1)).alias("failures")).withColumn(
+    kids = child.groupBy(F.col(f"`{column}`").alias("__k")).agg(F.count(F.lit(1)).alias("__n")).filter("__k IS NOT NULL")
+    lost = kids.join(par, "__k", "left_anti")
+    return lost.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("failures")).withColumn(
         "success", F.col("failures") == 0)
 
 

@@ -29,6 +29,8 @@ from portage.sources import sinks
 BATCH = "stream_batch"
 BUCKET = "key_bucket"
 KEY_BUCKETS = 256
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
@@ -52,13 +54,19 @@ def encounter_ingest(stream: DataFrame, rules: list[Rule], key: str, target_dir:
     """Transform arriving encounters by their rules, drop re-delivered repeats
     (same key), and append to a Parquet target through the file sink.
 
-    No watermark is used, so no row is ever dropped for arriving late; the
-    seen keys live in the state store (RocksDB keeps it on disk when the
-    session selects that provider).
+    No watermark is used, so no row is ever dropped for arriving late.  The
+    seen keys grow with the input, so this query keeps them in RocksDB, on
+    disk rather than in executor memory; other queries of the session keep
+    their own setting.
     """
     out = apply_rules(stream.dropDuplicates([key]), rules)
-    q = _run(out.writeStream.format("parquet").option("path", target_dir).outputMode("append"), checkpoint, once)
-    return q
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:  # a query takes over the session's settings when it starts
+        return _run(out.writeStream.format("parquet").option("path", target_dir).outputMode("append"), checkpoint, once)
+    finally:
+        conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
 
 
 def null_monitor(stream: DataFrame, result_dir: str, checkpoint: str, once: bool = True) -> StreamingQuery:

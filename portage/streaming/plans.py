@@ -1,5 +1,8 @@
 """Streaming jobs over a folder of tables: each runs its stream to the end of
-the available input (an ``availableNow`` trigger) and returns the result."""
+the available input (an ``availableNow`` trigger) and returns the result.
+
+All files that wait are one batch, unless ``files_per_batch`` limits how many
+a batch takes, for instance to work off a large backlog in smaller steps."""
 
 from __future__ import annotations
 
@@ -15,54 +18,59 @@ from portage.streaming import jobs
 
 
 def stream_encounter_ingest(spark: SparkSession, source: str, base_dir: str,
-                            workspace: str | None = None) -> DataFrame:
+                            workspace: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Ingest the encounter files under ``source`` into a target; return the target."""
     estate = open_estate(spark, base_dir)
     ws = workspace or new_workspace(spark, "stream-ingest")
     target = os.path.join(ws, "target")
-    q = jobs.encounter_ingest(jobs.read_stream(spark, source, max_files=1), estate.by_table["enc_log"],
+    q = jobs.encounter_ingest(jobs.read_stream(spark, source, max_files=files_per_batch), estate.by_table["enc_log"],
                               "enc_id", target, os.path.join(ws, "checkpoint"))
     jobs.await_all(q)
     return spark.read.parquet(target)
 
 
-def stream_null_monitor(spark: SparkSession, source: str, workspace: str | None = None) -> DataFrame:
+def stream_null_monitor(spark: SparkSession, source: str, workspace: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Running null counts per column of the encounter files under ``source``."""
     use_session_defaults(spark)
     ws = workspace or new_workspace(spark, "stream-nulls")
     out = os.path.join(ws, "null_counts")
-    jobs.await_all(jobs.null_monitor(jobs.read_stream(spark, source, max_files=1), out,
+    jobs.await_all(jobs.null_monitor(jobs.read_stream(spark, source, max_files=files_per_batch), out,
                                      os.path.join(ws, "checkpoint")))
     return jobs.latest_null_counts(spark, out)
 
 
-def stream_audit_verify(spark: SparkSession, source: str, workspace: str | None = None) -> DataFrame:
+def stream_audit_verify(spark: SparkSession, source: str, workspace: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Chain verification kept current as audit entries arrive."""
     ws = workspace or new_workspace(spark, "stream-audit")
     result = os.path.join(ws, "verification")
-    jobs.await_all(jobs.audit_verify(jobs.read_stream(spark, source, max_files=1), os.path.join(ws, "stored_entries"),
+    jobs.await_all(jobs.audit_verify(jobs.read_stream(spark, source, max_files=files_per_batch), os.path.join(ws, "stored_entries"),
                                      result, os.path.join(ws, "checkpoint")))
     return jobs.latest_by_key(spark, result, "chain_id")
 
 
 def stream_review_state(spark: SparkSession, source: str, base_dir: str,
-                        workspace: str | None = None) -> DataFrame:
+                        workspace: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Review state kept current as reviewer decisions arrive."""
     use_session_defaults(spark)
     ws = workspace or new_workspace(spark, "stream-review")
     props = review.normalize_proposals(spark.read.parquet(table_path(base_dir, "mapping_proposals")))
     result = os.path.join(ws, "state")
-    jobs.await_all(jobs.review_state(jobs.read_stream(spark, source, max_files=1), props,
+    jobs.await_all(jobs.review_state(jobs.read_stream(spark, source, max_files=files_per_batch), props,
                                      os.path.join(ws, "stored_decisions"), result, os.path.join(ws, "checkpoint")))
     return jobs.current_review_state(spark, props, result)
 
 
-def stream_proposal_normalize(spark: SparkSession, source: str, workspace: str | None = None) -> DataFrame:
+def stream_proposal_normalize(spark: SparkSession, source: str, workspace: str | None = None,
+                              files_per_batch: int | None = None) -> DataFrame:
     """Proposal table appended as model answers arrive, without repeats."""
     use_session_defaults(spark)
     ws = workspace or new_workspace(spark, "stream-proposals")
     target = os.path.join(ws, "proposals")
-    jobs.await_all(jobs.proposal_normalize(jobs.read_stream(spark, source, max_files=1), target,
+    jobs.await_all(jobs.proposal_normalize(jobs.read_stream(spark, source, max_files=files_per_batch), target,
                                            os.path.join(ws, "checkpoint")))
     return spark.read.parquet(target)
 
