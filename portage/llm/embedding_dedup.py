@@ -1,5 +1,6 @@
 """Near-duplicate embeddings by search in a robust-pruned neighbour graph.
 
+Equal vectors are searched as one, and their number is counted in every link.
 Vectors go to the shards of their nearest cluster centres, so shards overlap.
 Every shard builds a graph of pruned neighbour lists, and the lists that a
 vector got in its shards are united.  Each vector is then looked up by a
@@ -51,7 +52,7 @@ def place(vectors: DataFrame, found: np.ndarray, overlap: int) -> DataFrame:
             near = np.argpartition(-(x @ found.T), overlap - 1, axis=1)[:, :overlap]
             yield rows.assign(shards=list(np.sort(near, axis=1).astype(np.int32)))
 
-    return vectors.mapInPandas(assign, "vec_id long, vector array<double>, shards array<int>")
+    return vectors.mapInPandas(assign, "vec_id long, vector array<double>, copies long, shards array<int>")
 
 
 def units(placed: DataFrame) -> DataFrame:
@@ -62,11 +63,11 @@ def units(placed: DataFrame) -> DataFrame:
     """
     sizes = placed.select(F.explode("shards").alias("shard")).groupBy("shard").count().select(
         "shard", F.ceil(F.col("count") / SHARD_ROWS).cast("int").alias("tiles"))
-    rows = placed.select("vec_id", "vector", "shards", F.explode("shards").alias("shard"))
+    rows = placed.select("vec_id", "vector", "copies", "shards", F.explode("shards").alias("shard"))
     rows = rows.join(F.broadcast(sizes), "shard")  # at most MOST_CENTRES rows
     own = F.pmod(F.xxhash64("vec_id"), F.col("tiles")).cast("int")
     rows = rows.withColumn("tile", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    return rows.select("vec_id", "vector", "shards", "shard", "tile",
+    return rows.select("vec_id", "vector", "copies", "shards", "shard", "tile",
                        F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"))
 
 
@@ -84,6 +85,7 @@ def neighbour_lists(rows: DataFrame) -> DataFrame:
 def links_in_units(rows: DataFrame, least: float) -> DataFrame:
     """(vec_id, links, other): link counts of each vector, and pairs that connect linked ones.
 
+    A link to a vector with copies counts once for each of them.
     Two vectors may meet in several units.  Only the unit of their first
     common shard and their own tiles counts them.
     """
@@ -92,6 +94,7 @@ def links_in_units(rows: DataFrame, least: float) -> DataFrame:
         unit = unit.sort_values("vec_id")
         x, ids = np.stack(unit["vector"].tolist()), unit["vec_id"].to_numpy(np.int64)
         shards, tile = np.stack(unit["shards"].tolist()), unit["tile"].to_numpy()
+        copies = unit["copies"].to_numpy(np.int64)
         lists = unit["neighbours"].tolist()
         source = np.repeat(np.arange(len(ids)), [len(n) for n in lists])
         named = np.concatenate(lists).astype(np.int64) if len(source) else source
@@ -112,7 +115,7 @@ def links_in_units(rows: DataFrame, least: float) -> DataFrame:
                 first[common] = shards[q[common], k]
             own = (q != j) & (first == shard) & (np.minimum(tile[q], tile[j]) == a) & (np.maximum(tile[q], tile[j]) == b)
             q, j = q[own], j[own]
-            links += np.bincount(q, minlength=len(ids))
+            np.add.at(links, q, copies[j])
             joined.append(joining_pairs(label, q, j))
         some = np.flatnonzero(links)
         return pd.concat([
@@ -123,17 +126,21 @@ def links_in_units(rows: DataFrame, least: float) -> DataFrame:
 
 
 def audited_recall(vectors: DataFrame, counts: DataFrame, least: float) -> float:
-    """The share of links found for a bounded sample of vectors, by comparing it with every vector."""
+    """The share of links to other vectors found for a bounded sample, by comparing it with every vector."""
     sample = vectors.orderBy(F.xxhash64("vec_id", F.lit("audit"))).limit(AUDITED).join(counts, "vec_id", "left").toPandas()
     queries, found = np.stack(sample["vector"].tolist()), sample["links"].fillna(0).sum()
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            near = sum(int((np.stack(part.tolist()) @ queries.T >= least).sum())
-                       for part in np.array_split(rows["vector"], len(rows) // 2048 + 1) if len(part))
+            near = 0
+            for a in range(0, len(rows), 2048):
+                part = rows.iloc[a:a + 2048]
+                linked = (np.stack(part["vector"].tolist()) @ queries.T >= least).sum(axis=1)
+                near += int(linked @ part["copies"].to_numpy(np.int64))
             yield pd.DataFrame({"near": [near]})
 
-    there = vectors.select("vector").mapInPandas(compare, "near long").agg(F.sum("near")).first()[0] - len(sample)
+    there = vectors.select("vector", "copies").mapInPandas(compare, "near long").agg(F.sum("near")).first()[0]
+    there -= sample["copies"].sum()
     return found / there if there > 0 else 1.0
 
 
@@ -147,8 +154,10 @@ def linked_vectors(table: DataFrame, least: float = 0.9, overlap: int = 3, recal
     """
     work = Workspace(table.sparkSession, "embedding-dedup")
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v))
-    vectors = work.keep(usable_vectors(table).withColumn("length", length).select(
-        "vec_id", F.transform("vector", lambda v: v / F.col("length")).alias("vector")), "vectors")
+    every = work.keep(usable_vectors(table).withColumn("length", length).select(
+        "vec_id", F.transform("vector", lambda v: v / F.col("length")).alias("vector")), "every")
+    vectors = work.keep(every.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")).select(
+        "vec_id", "vector", "copies"), "vectors")
     rows = table.select(F.col("vec_id").cast("long").alias("vec_id"))
     n = vectors.count()
     if not n:
@@ -166,8 +175,15 @@ def linked_vectors(table: DataFrame, least: float = 0.9, overlap: int = 3, recal
             break
         overlap, attempt = 2 * overlap, attempt + 1
     groups = connected_components(links.select(F.col("vec_id").alias("a"), F.col("other").alias("b")), work)
+    results = vectors.select("vec_id", "copies").join(counts, "vec_id", "left").join(
+        groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
+        F.col("vec_id").alias("first"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+        F.coalesce("component", "vec_id").alias("component"))
+    repeated = vectors.where("copies > 1").select("vector", F.col("vec_id").alias("its_first"))
+    firsts = work.keep(every.join(repeated, "vector").select("vec_id", "its_first"), "firsts")
+    rows = rows.join(firsts, "vec_id", "left").withColumn("first", F.coalesce("its_first", "vec_id"))
     component = F.coalesce("component", "vec_id")
-    return rows.join(counts, "vec_id", "left").join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left").select(
+    return rows.join(results, "first", "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), component.alias("component_id"),
         F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"))
 

@@ -44,5 +44,18 @@ def test_links_match_brute_force(spark, vectors, monkeypatch):
     assert (got[got.vec_id >= 5000].n_links == 0).all() and got[got.vec_id >= 5000].kept.all()
 
 
+def test_every_copy_of_a_common_vector_is_counted(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(2400, 16)).astype(np.float32)
+    x[200:2200] = x[200]
+    x[2200:2210] = x[200] + rng.normal(size=(10, 16)).astype(np.float32) * 0.01
+    got = linked_vectors(spark.createDataFrame([(i, v.tolist(), 0, None, None) for i, v in enumerate(x)], SCHEMA)).toPandas()
+    unit = x.astype(float) / np.linalg.norm(x.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    got = got.set_index("vec_id").sort_index()
+    assert links[200] >= 2009 and got.n_links.tolist() == links.tolist()
+    assert (got.component_id[200:2210] == got.component_id[200]).all()
+
+
 def test_empty_table(spark):
     assert linked_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
