@@ -3,7 +3,8 @@
 Pages of one site share a template.  Each page scores its containers by the
 text they hold; scores are added up per host for every generalised path of
 tags and classes; and each page is then read again at its host's best path.
-One odd page so cannot be misled by a long sidebar of its own.
+One odd page so cannot be misled by a long sidebar of its own.  The path only
+finds the article: its title, introduction and other parts are read with it.
 """
 
 from __future__ import annotations
@@ -52,14 +53,15 @@ class Node:
     kept: bool
     in_article: bool = False
     size: int = 0
+    doubt: str = ""
 
 
 @dataclass
 class Page:
-    """Containers in page order, and each text with the container it lies in."""
+    """Containers in page order, and each text with the container it lies in and whether it is in an h1."""
 
     nodes: list[Node] = field(default_factory=lambda: [Node("", "", -1, True)])
-    texts: list[tuple[int, str]] = field(default_factory=list)
+    texts: list[tuple[int, str, bool]] = field(default_factory=list)
 
     def scores(self) -> dict[str, float]:
         """Text outside links by path; a container counts half of what its children hold."""
@@ -71,11 +73,55 @@ class Page:
                     out[self.nodes[node.parent].path] += node.size / 2
         return out
 
+    def above(self, k: int) -> list[int]:
+        """The container and all around it, innermost first."""
+        out = [k]
+        while self.nodes[out[-1]].parent >= 0:
+            out.append(self.nodes[out[-1]].parent)
+        return out
+
+    def around(self, some: set[int]) -> int:
+        """The innermost container that holds all of ``some``."""
+        return max(set.intersection(*(set(self.above(k)) for k in some)))
+
+    def inside(self, tops: set[int]) -> list[bool]:
+        out = []
+        for k, node in enumerate(self.nodes):
+            out.append(node.kept and (k in tops or node.parent >= 0 and out[node.parent]))
+        return out
+
     def text(self, path: str) -> str:
-        inside = []
-        for node in self.nodes:
-            inside.append(node.kept and (node.path == path or node.parent >= 0 and inside[node.parent]))
-        return " ".join("".join(text for node, text in self.texts if inside[node]).split())
+        """The whole article that the containers at ``path`` belong to.
+
+        It is the article or main element around them, or else what holds
+        them all.  A title that stands outside is taken in with what lies
+        between, or alone if only the body holds both.
+        """
+        tops, in_articles = set(), False
+        for k in (k for k, node in enumerate(self.nodes) if node.kept and node.path == path):
+            above = self.above(k)
+            articles = [j for j in above if self.nodes[j].tag == "article"]
+            in_articles |= bool(articles)
+            tops.add((articles or [j for j in above if self.nodes[j].tag == "main"] or [k])[-1])
+        if not tops:
+            return ""
+        if len(tops) > 1 and not in_articles:
+            tops = {self.around(tops)}
+        inside, alone = self.inside(tops), False
+        titles = [node for node, text, title in self.texts if title and text.strip()]
+        if titles and not any(inside[k] for k in titles):
+            both = self.around({*tops, titles[0]})
+            if self.nodes[both].in_article or not in_articles and self.nodes[both].tag not in ("", "html", "body"):
+                inside = self.inside({both})
+            else:
+                alone = not in_articles
+        return " ".join("".join(text for node, text, title in self.texts if inside[node] or alone and title).split())
+
+    def settle(self) -> None:
+        """Drops the containers in doubt, and all texts in dropped ones."""
+        for node in self.nodes[1:]:
+            node.kept = node.kept and self.nodes[node.parent].kept and not node.doubt
+        self.texts = [t for t in self.texts if self.nodes[t[0]].kept]
 
 
 def attributes_of(text: str) -> dict[str, str]:
@@ -85,13 +131,13 @@ def attributes_of(text: str) -> dict[str, str]:
 def read_page(html: str | None) -> Page:
     """Splits a page into containers and texts; unclosed and cut-off markup is allowed."""
     page, html = Page(), UNFINISHED.sub("", html or "")
-    stack, links, at = [0], 0, 0
+    stack, links, at, title = [0], 0, 0, False
 
     def add(text: str) -> None:
         node = page.nodes[stack[-1]]
         if text and node.kept:
             text = unescape(text)
-            page.texts.append((stack[-1], text))
+            page.texts.append((stack[-1], text, title))
             node.size += 0 if links else len(text.strip())
 
     for token in TOKEN.finditer(html):
@@ -103,8 +149,11 @@ def read_page(html: str | None) -> Page:
         top = page.nodes[stack[-1]]
         if tag == "a":
             links = 0 if token["end"] else 1
+        title |= tag == "h1" and not token["end"]
         if tag in BLOCKS and top.kept:
-            page.texts.append((stack[-1], " "))
+            page.texts.append((stack[-1], " ", title))
+        if tag in BLOCKS and tag != "br":
+            title = tag == "h1" and not token["end"]
         if token["end"]:
             for k in range(len(stack) - 1, 0, -1):
                 if page.nodes[stack[k]].tag == tag:
@@ -117,27 +166,39 @@ def read_page(html: str | None) -> Page:
         if tag in VOID:
             continue
         found = attributes_of(token["attributes"]) if token["attributes"].strip() else {}
-        names = re.findall(r"[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", f"{found.get('class', '')} {found.get('id', '')}").lower())
-        kept = top.kept and not besides(tag, set(names), found, top.in_article)
-        if tag in CONTAINERS or not kept:
+        names = re.sub("([a-z])([A-Z])", r"\1-\2", f"{found.get('class', '')} {found.get('id', '')}").lower()
+        names = set(re.findall("[a-z]+", names))
+        kept = top.kept and not besides(tag, names, found)
+        doubt = in_doubt(tag, names, top.in_article) if kept else ""
+        if tag in CONTAINERS or not kept or doubt:
             names = re.sub(r"\d+", "#", ".".join(sorted(found.get("class", "").lower().split())))
-            page.nodes.append(Node(tag, f"{top.path}>{tag}.{names}", stack[-1], kept, top.in_article or tag in ("article", "main")))
+            page.nodes.append(Node(tag, f"{top.path}>{tag}.{names}", stack[-1], kept, top.in_article or tag in ("article", "main"), doubt=doubt))
             stack.append(len(page.nodes) - 1)
     add(html[at:])
+    page.settle()
     return page
 
 
-def besides(tag: str, names: set[str], attributes: dict[str, str], in_article: bool) -> bool:
-    """Whether an element is no part of an article: menus, notices, adverts, forms, remarks and what is hidden."""
+def besides(tag: str, names: set[str], attributes: dict[str, str]) -> bool:
+    """Whether an element is no part of an article: menus, forms, marked adverts and what is hidden."""
     if tag in ("html", "body", "main"):
         return False
-    if tag in BESIDES or attributes.get("role", "").lower() in ROLES or "hidden" in attributes or names & REMARKS:
+    if tag in BESIDES or attributes.get("role", "").lower() in ROLES or "hidden" in attributes:
         return True
     if re.search(r"display\s*:\s*none", attributes.get("style", "")) or attributes.get("aria-hidden") == "true":
         return True
-    if tag == "article":
-        return bool(names & {"ad", "ads", "advert", "promo", "sponsored"})
-    return bool(names & AROUND) or not in_article and (tag == "header" or bool(names & HEADER))
+    return tag == "article" and bool(names & ({"ad", "ads", "advert", "promo", "sponsored"} | REMARKS))
+
+
+def in_doubt(tag: str, names: set[str], in_article: bool) -> str:
+    """What the names of an element say it is, if no article."""
+    if tag in ("html", "body", "main", "article"):
+        return ""
+    if names & REMARKS:
+        return "remarks"
+    if names & AROUND:
+        return "around"
+    return "header" if not in_article and (tag == "header" or names & HEADER) else ""
 
 
 def main_text(html: str | None, host_path: str | None) -> str:

@@ -45,5 +45,18 @@ def test_a_long_sidebar_does_not_mislead_one_page():
     assert main_text(html, ">body.>div.text") == "short news"
 
 
+def test_title_and_introduction_are_read_with_the_body():
+    body = "long body " * 30
+    best = lambda html: main_text(html, None)
+    whole = f"Title {body}".strip()
+    assert best(f"<body><article><header><h1>Title</h1></header><div class='entry-content'>{body}</div></article></body>") == whole
+    assert best(f"<body><main><h1>Title</h1><article><div><p>{body}</div></article></main></body>") == whole
+    assert best(f"<body><div><div class='top'><h1>Title</h1></div><div class='text'>{body}</div></div></body>") == whole
+    assert best(f"<body><h1>Title</h1><div class='text'>{body}</div><div class='extra'>more</div></body>") == whole
+    parts = f"<h1>Title</h1><p>Introduction</p><section>{body}</section><section>{body}</section>"
+    for tag in ("article", "main", "div"):
+        assert best(f"<body><{tag}>{parts}</{tag}></body>") == f"Title Introduction {body}{body}".strip()
+
+
 def test_empty_table(spark):
     assert extract(spark.createDataFrame([], SCHEMA)).collect() == []
