@@ -43,6 +43,8 @@ AROUND = set("ad ads advert adverts advertisement advertising sponsor sponsored
              "popup modal overlay newsletter subscribe signup share sharing social pagination pager login search toolbar".split())
 REMARKS = set("comment comments respond reply replies disqus discussion".split())
 HEADER = {"header", "masthead"}
+#: Parts of a class that tell what stands beside an element, as in has-sidebar.
+BESIDE_IT = re.compile(r"(?<![a-z])(?:has|with|no)[-_]\S*")
 
 
 @dataclass
@@ -118,9 +120,23 @@ class Page:
         return " ".join("".join(text for node, text, title in self.texts if inside[node] or alone and title).split())
 
     def settle(self) -> None:
-        """Drops the containers in doubt, and all texts in dropped ones."""
-        for node in self.nodes[1:]:
-            node.kept = node.kept and self.nodes[node.parent].kept and not node.doubt
+        """Drops the containers in doubt, unless they hold the article itself, and all texts in dropped ones."""
+        held = [node.size for node in self.nodes]
+        for k in range(len(held) - 1, 0, -1):
+            held[self.nodes[k].parent] += held[k]
+        articles, titles = set(), set()
+        for k, node in enumerate(self.nodes):
+            if node.kept and (node.tag == "main" or node.tag == "article" and 10 * held[k] >= held[0] > 0):
+                articles.update(self.above(k))
+        for k in {node for node, _, title in self.texts if title}:
+            above = self.above(k)
+            if all(self.nodes[j].doubt != "header" for j in above):
+                titles.update(above)
+        for k, node in enumerate(self.nodes[1:], 1):
+            most = 2 * held[k] > held[0] and not (articles or titles) or 10 * held[k] > 9 * held[0]
+            holds = {"": True, "header": k in articles or most, "remarks": k in titles,
+                     "around": k in articles or k in titles or most}
+            node.kept = node.kept and self.nodes[node.parent].kept and holds[node.doubt]
         self.texts = [t for t in self.texts if self.nodes[t[0]].kept]
 
 
@@ -167,7 +183,7 @@ def read_page(html: str | None) -> Page:
             continue
         found = attributes_of(token["attributes"]) if token["attributes"].strip() else {}
         names = re.sub("([a-z])([A-Z])", r"\1-\2", f"{found.get('class', '')} {found.get('id', '')}").lower()
-        names = set(re.findall("[a-z]+", names))
+        names = set(re.findall("[a-z]+", BESIDE_IT.sub(" ", names)))
         kept = top.kept and not besides(tag, names, found)
         doubt = in_doubt(tag, names, top.in_article) if kept else ""
         if tag in CONTAINERS or not kept or doubt:
@@ -191,7 +207,7 @@ def besides(tag: str, names: set[str], attributes: dict[str, str]) -> bool:
 
 
 def in_doubt(tag: str, names: set[str], in_article: bool) -> str:
-    """What the names of an element say it is, if no article."""
+    """What the names of an element say it is, if no article: they may as well describe a layout around one."""
     if tag in ("html", "body", "main", "article"):
         return ""
     if names & REMARKS:

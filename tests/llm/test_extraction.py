@@ -58,5 +58,14 @@ def test_title_and_introduction_are_read_with_the_body():
         assert best(f"<body><{tag}>{parts}</{tag}></body>") == f"Title Introduction {body}{body}".strip()
 
 
+def test_a_layout_around_the_article_is_kept():
+    for start in ("<div class='content has-sidebar'>", "<div id='page' class='with-nav'>", "<div class='sidebar-left'>",
+                  "<div class='hasSidebar'>", "<div class='comments-open'>"):
+        for inner in ("<article><h1>Title</h1><p>some text</p></article>", "<div><h1>Title</h1><p>some text</p></div>"):
+            html = f"<body>{start}{inner}<div class='sidebar'>other things</div></div><div class='widget'>more</div></body>"
+            assert main_text(html, None) == "Title some text", html
+    assert main_text("<body><div class='sidebar-left'><p>only text</p></div></body>", None) == "only text"
+
+
 def test_empty_table(spark):
     assert extract(spark.createDataFrame([], SCHEMA)).collect() == []
