@@ -16,7 +16,7 @@ STAGES = [
     ("near-duplicates", simhash.one_of_each_group),
     ("secrets", secrets.without_secrets),
     ("source mix", mixing.curriculum),
-    ("packing", packing.packed_corpus),
+    ("packing", packing.packed_curriculum),
 ]
 
 

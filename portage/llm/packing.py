@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portage.llm.tables import read_table
+from portage.llm.tables import Workspace, read_table
 
 END_OF_TEXT = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -48,12 +48,13 @@ def vocabulary(path: str):
     return tiktoken.Encoding(path, pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
 
 
-def document_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 1024) -> DataFrame:
+def document_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 1024, order: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, piece, start, length, ids) for every row; ids are 32-bit little-endian.
 
     A document is its token ids and the end-of-text id.  Only a longer one is
     cut: into pieces of exactly ``length`` ids after a first piece that may be
-    shorter.  A null text counts as empty.
+    shorter.  A null text counts as empty.  The 64-bit columns ``order`` are
+    kept with every piece.
     """
     path = os.path.join(tokenizer_dir, VOCABULARY)
 
@@ -61,15 +62,16 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 1024) ->
         encode = vocabulary(path).encode_ordinary
         for rows in batches:
             out = []
-            for doc_id, text in zip(rows["doc_id"], rows["text"]):
+            for doc_id, text, *place in zip(rows["doc_id"], rows["text"], *(rows[c] for c in order)):
                 ids = np.array([*encode(text or ""), END_OF_TEXT], "<u4").tobytes()
                 total = len(ids) // 4
                 edges = [0, *range(total % length or length, total + 1, length)] if total > length else [0, total]
-                out += [(doc_id, k, a, b - a, ids[4 * a:4 * b]) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
-            frame = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"])
+                out += [(doc_id, k, a, b - a, ids[4 * a:4 * b], *place) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+            frame = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids", *order])
             yield frame.astype({"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *order).mapInPandas(
+        cut, ", ".join([PIECES, *(f"{c} long" for c in order)]))
 
 
 def best_fit(lengths: np.ndarray, capacity: Capacity, rule: str = "dot") -> tuple[np.ndarray, np.ndarray]:
@@ -108,12 +110,15 @@ def best_fit(lengths: np.ndarray, capacity: Capacity, rule: str = "dot") -> tupl
     return sequence, offset
 
 
-def pack(pieces: DataFrame, capacity: Capacity = Capacity(), rule: str = "dot", at_once: int = 16384) -> DataFrame:
+def pack(pieces: DataFrame, capacity: Capacity = Capacity(), rule: str = "dot", at_once: int = 16384,
+         order: tuple[str, ...] = ()) -> DataFrame:
     """``pieces`` with sequence_id and offset.
 
     Pieces are dealt out by a hash of their identity and packed
     ``at_once`` at a time, so memory is bounded and at most a few sequences in
     ``at_once`` stay partly filled.  Ids of sequences are unique, not dense.
+    With ``order``, runs of pieces that follow each other by these columns are
+    packed together, and ids of sequences rise in that order.
     """
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.select(*columns).schema)
@@ -124,11 +129,17 @@ def pack(pieces: DataFrame, capacity: Capacity = Capacity(), rule: str = "dot",
         next_id = TaskContext.get().partitionId() << 40
         for rows in gathered(batches, at_once):
             sequence, offset = best_fit(rows["length"].to_numpy(np.int64), capacity, rule)
+            if order:
+                _, first = np.unique(sequence, return_index=True)
+                sequence = np.argsort(np.argsort(first))[sequence]
             yield rows.assign(sequence_id=next_id + sequence, offset=offset)
             next_id += int(sequence.max()) + 1
 
-    dealt = pieces.select(*columns).repartition(F.xxhash64("doc_id", "piece", "length"))
-    dealt = dealt.sortWithinPartitions(F.xxhash64("piece", "doc_id"), "length")
+    if order:
+        dealt = pieces.select(*columns).repartitionByRange(*order).sortWithinPartitions(*order)
+    else:
+        dealt = pieces.select(*columns).repartition(F.xxhash64("doc_id", "piece", "length"))
+        dealt = dealt.sortWithinPartitions(F.xxhash64("piece", "doc_id"), "length")
     return dealt.mapInPandas(place, f"{kinds}, sequence_id long, offset long")
 
 
@@ -156,3 +167,18 @@ def packed_corpus(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
     """Pieces of ``docs`` with a checksum of their ids; only these small rows are shuffled."""
     pieces = document_pieces(docs, os.environ["TOKENIZER_DIR"])
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def packed_curriculum(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Like ``packed_corpus``, for documents read from files that were written in training order.
+
+    Sequences follow that order, so each holds documents that are due at about
+    the same time.  Runs are short for that; each may leave a few sequences
+    partly filled.
+    """
+    part = F.coalesce(F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long"), F.lit(0))
+    docs = docs.select("doc_id", "text", part.alias("part"), F.col("_metadata.row_index").alias("row"))
+    pieces = document_pieces(docs, os.environ["TOKENIZER_DIR"], order=("part", "row"))
+    pieces = Workspace(spark, "packing").keep(pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "part", "row"), "pieces")
+    return pack(pieces, at_once=1024, order=("part", "row", "piece")).drop("part", "row")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from portage.llm.packing import Capacity, best_fit, document_pieces, pack
+from portage.llm.packing import Capacity, best_fit, document_pieces, pack, packed_curriculum
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
 needs_vocabulary = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no vocabulary")
@@ -55,6 +55,21 @@ def test_every_capacity_holds_and_few_sequences_are_used():
         best_fit(np.array([2000]), Capacity())
 
 
+@needs_vocabulary
+def test_sequences_follow_the_written_order(spark, tmp_path):
+    rows = [(i, "word " * (20 + i * 7 % 300)) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.orderBy("doc_id").write.parquet(f"{tmp_path}/docs")
+    got = packed_curriculum(spark, spark.read.parquet(f"{tmp_path}/docs"), "").toPandas()
+    assert sorted(got.doc_id) == list(range(4000))
+    sequences = got.groupby("sequence_id")
+    assert sequences.length.sum().max() <= 1024
+    assert (sequences.doc_id.max() - sequences.doc_id.min()).max() < 1024
+    first = sequences.doc_id.min().sort_index().to_numpy()
+    assert (np.diff(first) > 0).all()
+    assert len(first) <= 1.05 * got.length.sum() / 1024 + 8
+
+
 @needs_vocabulary
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
