@@ -12,7 +12,7 @@ import base64
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -40,12 +40,12 @@ PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 
 @lru_cache(maxsize=2)
 def vocabulary(path: str):
-    """A byte-level encoding from a file of ranks, without special tokens."""
+    """A byte-level encoding from a file of ranks; its one special token follows the last rank."""
     import tiktoken
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
 
 def document_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 1024, order: tuple[str, ...] = ()) -> DataFrame:
@@ -53,13 +53,14 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 1024, ord
 
     A document is its token ids and the end-of-text id.  Only a longer one is
     cut: into pieces of exactly ``length`` ids after a first piece that may be
-    shorter.  A null text counts as empty.  The 64-bit columns ``order`` are
+    shorter.  A null text counts as empty, and a literal <|endoftext|> in a
+    text is one id.  The 64-bit columns ``order`` are
     kept with every piece.
     """
     path = os.path.join(tokenizer_dir, VOCABULARY)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = vocabulary(path).encode_ordinary
+        encode = partial(vocabulary(path).encode, allowed_special="all")
         for rows in batches:
             out = []
             for doc_id, text, *place in zip(rows["doc_id"], rows["text"], *(rows[c] for c in order)):

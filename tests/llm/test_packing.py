@@ -21,7 +21,6 @@ def test_pieces_restore_documents_and_fill_sequences(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, piece string")
     got = pack(document_pieces(docs, FOLDER, 64), Capacity(64, 8, 64 * 64)).collect()
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     sequences, by_doc = defaultdict(list), defaultdict(list)
     for r in got:
         assert len(r.ids) == 4 * r.length
