@@ -6,7 +6,8 @@ Every shard builds a graph of pruned neighbour lists, and the lists that a
 vector got in its shards are united.  Each vector is then looked up by a
 greedy walk from the medoid, which goes on to grow over everything in range.
 All links are checked on the original vectors, and recall is measured on a
-sample; if it is too low, shards are made to overlap more.
+sample; if it is too low, shards are made to overlap more, and where they
+cannot, all pairs are compared.
 """
 
 from __future__ import annotations
@@ -82,12 +83,13 @@ def neighbour_lists(rows: DataFrame) -> DataFrame:
     return lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
 
 
-def links_in_units(rows: DataFrame, least: float) -> DataFrame:
+def links_in_units(rows: DataFrame, least: float, compare_all: bool = False) -> DataFrame:
     """(vec_id, links, other): link counts of each vector, and pairs that connect linked ones.
 
     A link to a vector with copies counts once for each of them.
     Two vectors may meet in several units.  Only the unit of their first
-    common shard and their own tiles counts them.
+    common shard and their own tiles counts them.  ``compare_all`` compares
+    all pairs of a unit instead of searching its graph.
     """
     def search(keys: tuple, unit: pd.DataFrame) -> pd.DataFrame:
         shard, a, b = keys
@@ -95,19 +97,23 @@ def links_in_units(rows: DataFrame, least: float) -> DataFrame:
         x, ids = np.stack(unit["vector"].tolist()), unit["vec_id"].to_numpy(np.int64)
         shards, tile = np.stack(unit["shards"].tolist()), unit["tile"].to_numpy()
         copies = unit["copies"].to_numpy(np.int64)
-        lists = unit["neighbours"].tolist()
-        source = np.repeat(np.arange(len(ids)), [len(n) for n in lists])
-        named = np.concatenate(lists).astype(np.int64) if len(source) else source
-        target = np.minimum(np.searchsorted(ids, named), len(ids) - 1)
-        here = ids[target] == named
-        graph = from_pairs(source[here], target[here], np.arange(len(source))[here], len(ids), 3 * DEGREE)
-        quick = x.astype(np.float32)
-        medoid = int((x @ x.mean(axis=0)).argmax())
+        if not compare_all:
+            lists = unit["neighbours"].tolist()
+            source = np.repeat(np.arange(len(ids)), [len(n) for n in lists])
+            named = np.concatenate(lists).astype(np.int64) if len(source) else source
+            target = np.minimum(np.searchsorted(ids, named), len(ids) - 1)
+            here = ids[target] == named
+            graph = from_pairs(source[here], target[here], np.arange(len(source))[here], len(ids), 3 * DEGREE)
+            quick = x.astype(np.float32)
+            medoid = int((x @ x.mean(axis=0)).argmax())
         links, label, joined = np.zeros(len(ids), np.int64), np.arange(len(ids)), []
         for start in range(0, len(ids), 256):
             queries = np.arange(start, min(start + 256, len(ids)))
-            entries, _ = greedy_search(quick, graph, quick[queries], np.full((len(queries), 1), medoid), 24)
-            q, j = range_search(x, graph, x[queries], np.column_stack([entries, queries]), least, 0.1)
+            if compare_all:
+                q, j = np.nonzero(x[queries] @ x.T >= least)
+            else:
+                entries, _ = greedy_search(quick, graph, quick[queries], np.full((len(queries), 1), medoid), 24)
+                q, j = range_search(x, graph, x[queries], np.column_stack([entries, queries]), least, 0.1)
             q = queries[q]
             first = np.full(len(q), -1)
             for k in range(shards.shape[1] - 1, -1, -1):
@@ -171,7 +177,11 @@ def linked_vectors(table: DataFrame, least: float = 0.9, overlap: int = 3, recal
         lists = work.keep(neighbour_lists(placed), f"graph-{attempt}")
         links = work.keep(links_in_units(placed.join(lists, "vec_id"), least), f"links-{attempt}")
         counts = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
-        if overlap == len(found) or audited_recall(vectors, counts, least) >= recall:
+        if audited_recall(vectors, counts, least) >= recall:
+            break
+        if overlap == len(found):  # every shard holds all vectors, and the first one counts their links
+            links = work.keep(links_in_units(placed.where("shard = 0"), least, True), "links-compared")
+            counts = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
             break
         overlap, attempt = 2 * overlap, attempt + 1
     groups = connected_components(links.select(F.col("vec_id").alias("a"), F.col("other").alias("b")), work)

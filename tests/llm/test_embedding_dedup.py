@@ -57,5 +57,14 @@ def test_every_copy_of_a_common_vector_is_counted(spark):
     assert (got.component_id[200:2210] == got.component_id[200]).all()
 
 
+def test_all_pairs_are_compared_where_the_search_misses_links(spark, vectors, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "DEGREE", 1)  # a graph too thin to find most links
+    rows = [(i, v.tolist(), 0, None, None) for i, v in enumerate(vectors)]
+    got = linked_vectors(spark.createDataFrame(rows, SCHEMA)).toPandas().set_index("vec_id").sort_index()
+    x = vectors.astype(float)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert got.n_links.tolist() == ((x @ x.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_empty_table(spark):
     assert linked_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
