@@ -98,12 +98,12 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every document: its size, its source's target, and the words that the mix takes of it."""
+    """For every document, in training order: its size, its source's target, and the words that the mix takes of it."""
     work = Workspace(spark, "mixing")
     sizes = work.keep(document_sizes(read_table(spark, base_dir, "documents")), "sizes")
     return mix_sizes(sizes).withColumn("position", moment(
         F.least(F.lit(1.0), F.try_divide("before", "target")), F.col("slope"))).select(
-        "doc_id", "size", "source_size", "target", "taken", "position")
+        "doc_id", "size", "source_size", "target", "taken", "position").orderBy("position", "doc_id")
 
 
 def curriculum(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from portage.llm.mixing import curriculum, document_sizes, mix_sizes, moment, source_targets, source_weights
+from portage.llm.mixing import curriculum, document_sizes, mix_sizes, mixed_documents, moment, source_targets, source_weights
 
 SCHEMA = "doc_id long, text string, source string, size string, target string"
 
@@ -74,6 +74,12 @@ def test_curriculum_holds_the_words_taken(spark):
         assert abs(n - target[source]) <= 60  # rows that repeat an id may round up
 
 
+def test_documents_come_in_training_order(spark, tmp_path):
+    spark.createDataFrame(documents(), SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    positions = [r.position for r in mixed_documents(spark, str(tmp_path)).collect() if r.position is not None]
+    assert len(positions) > 300 and positions == sorted(positions)
+
+
 def test_positions_invert_the_schedule(spark):
     rows = [(s, t / 10, t / 10 + s * (t / 10 - t * t / 100)) for s in (-0.5, 0.0, 0.5) for t in range(11)]
     got = spark.createDataFrame(rows, "slope double, t double, share double").select(
