@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from portage.llm.packing import VOCABULARY, vocabulary
+from portage.llm.packing import VOCABULARY, token_ids, vocabulary
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Where a control string of this or other common templates begins inside a text.
@@ -111,7 +111,7 @@ def windows(turns: DataFrame, tokenizer_dir: str, budget: int = 2048, history: i
     path = os.path.join(tokenizer_dir, VOCABULARY)
 
     def form(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, chat = vocabulary(path).encode_ordinary, None
+        encoding, chat = vocabulary(path), None
         for rows in batches:
             out = []
             for conv_id, role, text in zip(rows["conv_id"], rows["role"], rows["text"]):
@@ -121,7 +121,7 @@ def windows(turns: DataFrame, tokenizer_dir: str, budget: int = 2048, history: i
                         out.append(chat.finished())
                     chat = Chat(conv_id, budget, history)
                 turn = Turn(TURN + escaped(role or "") + TEXT, escaped(text or ""), role == "assistant", 0)
-                turn.tokens = len(encode(turn.head + turn.text + END))
+                turn.tokens = len(token_ids(encoding, turn.head + turn.text + END, special=False))
                 out += chat.add(turn, role == "system")
             yield window_rows(out)
         if chat:

@@ -24,10 +24,10 @@ from portage.llm.tables import Workspace, read_table
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
       |<(?P<raw>script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-      |<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*+)>
+      |<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>
       |<[!?/][^>]*>""", re.S | re.I | re.X)
 UNFINISHED = re.compile(r"<[a-z!?/][^<>]*\Z", re.I)
-ATTRIBUTE = re.compile(r"""([a-z-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([a-z-]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?""", re.I)
 
 CONTAINERS = set("html body main article section div td table ul ol dl blockquote center figure details fieldset".split())
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr th pre hr br address caption figcaption summary option header "

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,8 @@ class Capacity:
     attention: int = 1024 * 1024
 
 
+SPECIAL = "<|endoftext|>"
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{5000,}")
 PRETOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -45,7 +48,23 @@ def vocabulary(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
+    return tiktoken.Encoding(path, pat_str=PRETOKENS, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+
+
+def token_ids(encoding, text: str, special: bool = True) -> list[int]:
+    """The ids of ``text``; a literal <|endoftext|> is one id if ``special``.
+
+    The encoder's pattern cannot match white space of any length, so a very
+    long run is given to it as the piece that the pattern would make of it:
+    the whole run, without its last character if a word follows.
+    """
+    allowed, out, at = {SPECIAL} if special else set(), [], 0
+    for run in LONG_SPACE.finditer(text) if len(text) >= 5000 else ():
+        ends = run.end() == len(text) or special and text.startswith(SPECIAL, run.end())
+        out += encoding.encode(text[at:run.start()], allowed_special=allowed, disallowed_special=())
+        at = run.end() if ends else run.end() - 1
+        out += encoding._encode_single_piece(text[run.start():at])
+    return out + encoding.encode(text[at:], allowed_special=allowed, disallowed_special=())
 
 
 def document_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 1024, order: tuple[str, ...] = ()) -> DataFrame:
@@ -60,11 +79,11 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str, length: int = 1024, ord
     path = os.path.join(tokenizer_dir, VOCABULARY)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = partial(vocabulary(path).encode, allowed_special="all")
+        encoding = vocabulary(path)
         for rows in batches:
             out = []
             for doc_id, text, *place in zip(rows["doc_id"], rows["text"], *(rows[c] for c in order)):
-                ids = np.array([*encode(text or ""), END_OF_TEXT], "<u4").tobytes()
+                ids = np.array([*token_ids(encoding, text or ""), END_OF_TEXT], "<u4").tobytes()
                 total = len(ids) // 4
                 edges = [0, *range(total % length or length, total + 1, length)] if total > length else [0, total]
                 out += [(doc_id, k, a, b - a, ids[4 * a:4 * b], *place) for k, (a, b) in enumerate(zip(edges, edges[1:]))]

@@ -1,6 +1,6 @@
 """Toxic documents, told by the words that labelled toxic documents prefer.
 
-A word counts by its first bytes, so that its inflected forms count together.
+A word counts by its first letters, so that its inflected forms count together.
 Each labelled document has one vote, spread evenly over its words.  A
 beginning whose share among toxic documents clearly exceeds that among the
 others is evidence, and a document's toxicity is the mean evidence of its words.
@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 from portage.llm.word_windows import blocks, mixed, split_words
 
-BEGINNING = 5  # bytes of a word that count
+BEGINNING = 5  # characters of a word that count
 SLOT_BITS = 18  # beginnings are told apart by a hash of this many bits
 SMALL_SHARE = 3e-5  # added to both shares, so that rare words are no evidence
 MARGIN = 1.5  # log-ratio of the shares from which a beginning is evidence
 STEP = 5e-4  # toxicity is compared in steps of this size
 STEPS = 2000
-LOWER = np.arange(256, dtype=np.uint64)
+BASE = np.uint64(0x9E3779B97F4A7C15)
+LOWER = np.arange(1, 257, dtype=np.uint64)
 LOWER[65:91] += np.uint64(32)
 
 
@@ -40,11 +41,13 @@ def word_slots(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray
     """(text, slot of the beginning) of every word, in blocks of whole texts."""
     for first, data, text_starts in blocks(texts):
         starts, at, text = split_words(data, text_starts)
-        key = np.zeros(len(starts), np.uint64)
-        for k in range(BEGINNING):
+        key, letters, open_ = np.zeros(len(starts), np.uint64), np.zeros(len(starts), int), np.ones(len(starts), bool)
+        for k in range(4 * BEGINNING if (data > 127).any() else BEGINNING):  # a character has one to four bytes
             place = np.minimum(starts + k, len(data) - 1)
-            inside = (at[place] == k) & (starts + k < len(data))
-            key = key << np.uint64(8) | np.where(inside, LOWER[data[place]], np.uint64(0))
+            byte = data[place]
+            letters += (byte & 0xC0) != 0x80
+            open_ &= (at[place] == k) & (starts + k < len(data)) & (letters <= BEGINNING)
+            key = np.where(open_, key * BASE + LOWER[byte], key)
         yield first + text, (mixed(key) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 

@@ -69,3 +69,10 @@ def test_a_layout_around_the_article_is_kept():
 
 def test_empty_table(spark):
     assert extract(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_a_stray_quote_costs_no_text():
+    read = lambda html: main_text(html, None)
+    assert read("<p title=it's>one</p><p>they don't go</p><p>last</p>") == "one they don't go last"
+    assert read('<div class="a""><p>all</p></div><p class=\'b\'\'>of "it"</p>') == 'all of "it"'
+    assert read('<p title="a > b">one</p><p title = \'<c>\'>two</p><p title="open>three</p>') == "one two three"

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from portage.llm.packing import Capacity, best_fit, document_pieces, pack, packed_curriculum
+from portage.llm.packing import VOCABULARY, Capacity, best_fit, document_pieces, pack, packed_curriculum, token_ids, vocabulary
 
 FOLDER = os.environ.get("TOKENIZER_DIR")
 needs_vocabulary = pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no vocabulary")
@@ -73,3 +73,12 @@ def test_sequences_follow_the_written_order(spark, tmp_path):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pack(document_pieces(docs, FOLDER)).collect() == []
+
+
+@needs_vocabulary
+def test_white_space_of_any_length_has_the_same_ids():
+    encoding = vocabulary(os.path.join(FOLDER, VOCABULARY))
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    gap, mixed = " " * 3_000_000, " \n\t\u3000" * 2000
+    for text in (f"a{gap}b", gap, f"{gap}<|endoftext|>{mixed}.", f"a\n{mixed}", f"x {mixed}\n12{mixed} y"):
+        assert token_ids(encoding, text) == tokenizer.encode(text, add_special_tokens=False).ids

@@ -51,3 +51,9 @@ def test_documents_are_scored_once_each(spark, data_root):
     scored = document_quality(spark, folder)
     assert scored.columns == ["doc_id", "text_log_odds", "metadata_log_odds", "quality", "toxicity", "kept"]
     assert scored.count() == read_table(spark, folder, "documents").count()
+
+
+def test_words_of_other_alphabets_are_told_apart():
+    texts = ["друг", "природа", "порядок", "природный", "ДРУГ"]
+    slots = [s[0] for _, s in (next(word_slots([t])) for t in texts)]
+    assert len(set(slots[:3])) == 3 and slots[1] == slots[3]
