@@ -7,27 +7,23 @@ not multiply with the number of rules.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portage.functions.text import value_text
+from portage.operators.frames import union_all
 from portage.operators.rules import Rule, check_row_expression
 
 DRY_RUN_SCHEMA = ("source_table string, ordinal int, source_column string, target_column string, "
-                  "status string")
-
-
-def _union(frames):
-    return reduce(lambda a, b: a.unionByName(b), frames)
+                  "status string, nulls_introduced bigint")
 
 
 def rule_statuses(sources: dict[str, DataFrame], rules: list[Rule]) -> list[tuple[Rule, str]]:
     """'skipped', 'unresolved' or 'ok' for every rule, decided by the analyzer alone."""
     targets: dict[tuple[str, str], int] = {}
     for r in rules:
-        if r.target_column is not None:
+        if r.usable:
             k = (r.source_table, r.target_column)
             targets[k] = targets.get(k, 0) + 1
     out = []
@@ -43,32 +39,46 @@ def rule_statuses(sources: dict[str, DataFrame], rules: list[Rule]) -> list[tupl
     return out
 
 
+def _turned_into_null(source: DataFrame, rule: Rule) -> Column:
+    """How many rows hold a value that ``rule`` turns into null."""
+    value = F.expr(rule.logic + "\n")
+    if rule.source_column not in source.columns:
+        return F.count_if(value.isNull() & F.lit(False))
+    return F.count_if(value.isNull() & F.col(f"`{rule.source_column}`").isNotNull())
+
+
+def nulls_introduced(source: DataFrame, rules: list[Rule]) -> list[int | None]:
+    """For each rule, the non-null inputs it turns into nulls; None if it fails on a row.
+
+    One pass counts for all rules.  Only if it fails are rules counted in
+    halves, so that the others keep their counts.
+    """
+    if not rules:
+        return []
+    try:
+        return list(source.agg(*[_turned_into_null(source, r).alias(f"r{i}") for i, r in enumerate(rules)]).first())
+    except PySparkException as error:
+        if error.getCondition() is None:  # not the fault of a value: the run itself broke
+            raise
+    half = len(rules) // 2
+    return [None] if not half else nulls_introduced(source, rules[:half]) + nulls_introduced(source, rules[half:])
+
+
 def rule_dry_run(spark: SparkSession, sources: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
-    """One row per rule: status and, for 'ok' rules, non-null inputs turned into nulls."""
+    """One row per rule: status and, for 'ok' rules, non-null inputs turned into nulls.
+
+    A rule that raises an error on a stored row gives no value for it and is
+    'unresolved'.
+    """
     statuses = rule_statuses(sources, rules)
-    status_df = spark.createDataFrame(
-        [(r.source_table, r.ordinal, r.source_column, r.target_column, s) for r, s in statuses],
-        DRY_RUN_SCHEMA)
-    parts = []
+    counts: dict[Rule, int | None] = {}
     for table in sorted({r.source_table for r, s in statuses if s == "ok"}):
         ok = [r for r, s in statuses if s == "ok" and r.source_table == table]
-        src = sources[table]
-        aggs = []
-        for i, r in enumerate(ok):
-            if r.source_column in src.columns:
-                lost = F.col(f"`{r.source_column}`").isNotNull() & F.expr(r.logic + "\n").isNull()
-            else:
-                lost = F.lit(False)
-            aggs.append(F.count_if(lost).alias(f"r{i}"))
-        stack = F.explode(F.array(*[
-            F.struct(F.lit(r.ordinal).alias("ordinal"), F.col(f"r{i}").cast("long").alias("nulls_introduced"))
-            for i, r in enumerate(ok)])).alias("s")
-        parts.append(src.agg(*aggs).select(stack).select(
-            F.lit(table).alias("source_table"), "s.ordinal", "s.nulls_introduced"))
-    if parts:
-        counts = _union(parts)
-        return status_df.join(counts, ["source_table", "ordinal"], "left")
-    return status_df.withColumn("nulls_introduced", F.lit(None).cast("long"))
+        counts.update(zip(ok, nulls_introduced(sources[table], ok)))
+    return spark.createDataFrame(
+        [(r.source_table, r.ordinal, r.source_column, r.target_column,
+          "unresolved" if s == "ok" and counts[r] is None else s, counts.get(r)) for r, s in statuses],
+        DRY_RUN_SCHEMA)
 
 
 def new_null_rows(sources: dict[str, DataFrame], ok_rules: list[Rule], pk_of: dict[str, str]) -> DataFrame:
@@ -91,7 +101,8 @@ def new_null_rows(sources: dict[str, DataFrame], ok_rules: list[Rule], pk_of: di
             .groupBy(F.lit(table).alias("source_table"), "h.target_column", "row_key", "h.source_value")
             .agg(F.count(F.lit(1)).alias("occurrences"))
         )
-    return _union(parts).select("source_table", "target_column", "row_key", "source_value", "occurrences")
+    return union_all(parts, next(iter(sources.values())).sparkSession,
+                  "source_table string, target_column string, row_key long, source_value string, occurrences long")
 
 
 def code_transitions(sources: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
@@ -113,4 +124,5 @@ def code_transitions(sources: dict[str, DataFrame], rules: list[Rule]) -> DataFr
             .groupBy(F.lit(table).alias("source_table"), "p.target_column", "p.source_value", "p.target_value")
             .agg(F.count(F.lit(1)).alias("rows"))
         )
-    return _union(parts)
+    return union_all(parts, next(iter(sources.values())).sparkSession,
+                  "source_table string, target_column string, source_value string, target_value string, rows long")

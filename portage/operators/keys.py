@@ -11,16 +11,12 @@ occurs twice, which is one aggregate over that table for all candidates.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portage.functions.text import is_present, value_text
-
-
-def _union(frames):
-    return reduce(lambda a, b: a.unionByName(b), frames)
+from portage.operators.frames import union_all
 
 
 def declared_primary_keys(catalog: DataFrame, schema: str, tables: list[str]) -> list[tuple[str, str]]:
@@ -56,7 +52,8 @@ def duplicate_key_rows(tables: dict[str, DataFrame], pks: list[tuple[str, str]])
             .select(F.lit(table).alias("table_name"), F.lit(col).alias("key_column"),
                     F.col("key_value").cast("long"), "occurrences")
         )
-    return _union(parts)
+    return union_all(parts, next(iter(tables.values())).sparkSession,
+                     "table_name string, key_column string, key_value long, occurrences long")
 
 
 def orphan_rows(tables: dict[str, DataFrame], fks: list[tuple[str, str, str, str]]) -> DataFrame:
@@ -77,7 +74,9 @@ def orphan_rows(tables: dict[str, DataFrame], fks: list[tuple[str, str, str, str
                 F.col("key_value").cast("long"), "child_rows",
             )
         )
-    return _union(parts)
+    return union_all(parts, next(iter(tables.values())).sparkSession,
+                     "table_name string, column_name string, parent_table string, parent_column string, "
+                     "key_value long, child_rows long")
 
 
 def verify_declared_constraints(tables: dict[str, DataFrame], pks: list[tuple[str, str]],
@@ -115,7 +114,9 @@ def verify_declared_constraints(tables: dict[str, DataFrame], pks: list[tuple[st
             ((F.col("present") > 0) & (F.col("missing") == 0)).alias("holds"),
             F.col("missing").cast("long").alias("violations"),
         ))
-    return _union(parts)
+    return union_all(parts, next(iter(tables.values())).sparkSession,
+                     "kind string, table_name string, column_name string, ref_table string, ref_column string, "
+                     "holds boolean, violations long")
 
 
 def _letters(s: str) -> str:

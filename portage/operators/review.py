@@ -67,9 +67,9 @@ def normalize_proposals(raw: DataFrame) -> DataFrame:
     """Typed proposals from raw model answers, one row per prompt_id.
 
     An answer that is not one JSON object with string target_column,
-    transformation_rule, null_handling and inferred_meaning, or whose
-    confidence is unreadable or outside 0..1 after scaling, becomes an error
-    row: error true, confidence 0, those fields null, edge cases empty.
+    transformation_rule, null_handling and inferred_meaning, whose reasoning is
+    there but no string, or whose confidence is unreadable or outside 0..1
+    after scaling, becomes an error row: error true, confidence 0, those fields null, edge cases empty.
     """
     distinct = raw.dropDuplicates(["prompt_id"])
     v = parse_json_exact(strip_ws(F.col("model_response")))
@@ -80,11 +80,9 @@ def normalize_proposals(raw: DataFrame) -> DataFrame:
     for f in TEXT_FIELDS:
         fields_ok = fields_ok & F.coalesce(_kind(_field(F.col("v"), f)) == "STRING", F.lit(False))
     conf, conf_ok = _confidence(F.col("v"))
-    good = fields_ok & conf_ok
     reasoning = _field(F.col("v"), "reasoning")
-    reasoning_text = (F.when(reasoning.isNull() | (_kind(reasoning) == "VOID"), F.lit(NO_REASONING))
-                      .when(_kind(reasoning) == "STRING", F.try_variant_get(reasoning, "$", "string"))
-                      .otherwise(F.to_json(reasoning)))
+    good = fields_ok & conf_ok & (reasoning.isNull() | F.coalesce(_kind(reasoning) == "STRING", F.lit(False)))
+    reasoning_text = F.coalesce(F.try_variant_get(reasoning, "$", "string"), F.lit(NO_REASONING))
     out = [F.col("prompt_id"), "source_schema", "source_table", "source_column"]
     for f in TEXT_FIELDS:
         out.append(F.when(good, F.try_variant_get(F.col("v"), f"$.{f}", "string")).alias(f))

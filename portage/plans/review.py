@@ -174,8 +174,9 @@ g AS (SELECT *, o IS NOT NULL
              AND coalesce(json_type(o, '$.transformation_rule') = 'VARCHAR', false)
              AND coalesce(json_type(o, '$.null_handling') = 'VARCHAR', false)
              AND coalesce(json_type(o, '$.inferred_meaning') = 'VARCHAR', false)
+             AND coalesce(json_type(o, '$.reasoning') = 'VARCHAR', true)
              AND scaled IS NOT NULL AND scaled >= 0 AND scaled <= 1 AS good,
-             json_type(o, '$.edge_cases') AS et, json_type(o, '$.reasoning') AS rt
+             json_type(o, '$.edge_cases') AS et
       FROM s)
 SELECT prompt_id, source_schema, source_table, source_column,
   CASE WHEN good THEN json_extract_string(o, '$.target_column') END AS target_column,
@@ -188,10 +189,7 @@ SELECT prompt_id, source_schema, source_table, source_column,
        WHEN et = 'ARRAY' THEN coalesce(json_extract_string(o, '$.edge_cases[*]'), []::VARCHAR[])
        ELSE [json_extract(o, '$.edge_cases')::VARCHAR] END AS edge_cases,
   CAST(CASE WHEN good THEN scaled ELSE 0 END AS DECIMAL(7, 6)) AS confidence,
-  CASE WHEN NOT good THEN NULL
-       WHEN rt IS NULL OR rt = 'NULL' THEN '{review.NO_REASONING}'
-       WHEN rt = 'VARCHAR' THEN json_extract_string(o, '$.reasoning')
-       ELSE json_extract(o, '$.reasoning')::VARCHAR END AS reasoning,
+  CASE WHEN good THEN coalesce(json_extract_string(o, '$.reasoning'), '{review.NO_REASONING}') END AS reasoning,
   NOT good AS error
 FROM g
 """

@@ -7,15 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from portage.functions.text import parse_json_exact
-from portage.operators.rules import check_row_expression
+from portage.operators import checks, keys
+from portage.operators.rules import Rule, check_row_expression
 from portage.plans import audit, migration, profiling
 from portage.sources.tables import SOURCE_SCHEMAS
 
 
+def copy_of(folder, new):
+    """A writable copy, also where the tables are read-only."""
+    os.mkdir(new)
+    for name in os.listdir(folder):
+        shutil.copyfile(f"{folder}/{name}", f"{new}/{name}")
+
+
 @pytest.fixture
 def with_empty_table(spark, small, tmp_path):
     folder = str(tmp_path / "estate")
-    shutil.copytree(small, folder)
+    copy_of(small, folder)
     for extra in ("", "2"):
         empty = spark.read.parquet(f"{small}/dept_master.parquet").limit(0)
         empty.coalesce(1).write.parquet(f"{tmp_path}/empty{extra}")
@@ -43,7 +51,7 @@ def test_empty_table_keeps_its_rows_in_every_check(spark, with_empty_table, tmp_
 
 def test_value_counts_follow_changed_files(spark, small, tmp_path):
     folder = str(tmp_path / "estate")
-    shutil.copytree(small, folder)
+    copy_of(small, folder)
     flags = lambda: profiling.profile_value_counts(spark, folder).where("column_name = 'active_flg'").agg(
         F.sum("value_count")).first()[0]
     before = flags()
@@ -71,3 +79,19 @@ def test_rule_check(spark):
     for logic in ("id, x", "trim(x)) or (true", "max(x)", "explode(array(id))", "row_number() over (order by id)",
                   "(select 1)", "exists(select 1)", "missing"):
         assert check_row_expression(table, logic), logic
+
+
+def test_dry_run_judges_each_rule_by_itself(spark):
+    table = spark.createDataFrame([("1",), ("abc",), (None,)], "x string")
+    rules = [Rule("t", 1, "x", "a", "trim(x)"), Rule("t", 2, "x", "a", " "), Rule("t", 3, "x", "n", "CAST(x AS INT)"),
+             Rule("t", 4, "x", "b", "nullif(x, '1')"), Rule("t", 5, "x", "c", "x"), Rule("t", 6, "x", "c", "upper(x)")]
+    got = {r.ordinal: (r.status, r.nulls_introduced) for r in checks.rule_dry_run(spark, {"t": table}, rules).collect()}
+    assert got == {1: ("ok", 0), 2: ("skipped", None), 3: ("unresolved", None), 4: ("ok", 1),
+                   5: ("unresolved", None), 6: ("unresolved", None)}
+
+
+def test_reports_with_nothing_to_report_are_empty(spark):
+    tables = {"t": spark.createDataFrame([("1",)], "x string")}
+    for report in (checks.new_null_rows(tables, [], {}), checks.code_transitions(tables, []),
+                   keys.duplicate_key_rows(tables, []), keys.orphan_rows(tables, [])):
+        assert report.columns and report.count() == 0

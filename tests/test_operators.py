@@ -117,6 +117,8 @@ def test_normalize_proposals_edge_cases(spark):
         "trailing": "{" + base + ', "confidence": 0.9} Let me know if this helps.',
         "dupkey": "{" + base + ', "confidence": 0.1, "confidence": 0.85}',
         "two": "{" + base + "} {" + base + "}",
+        "null_reasoning": "{" + base + ', "confidence": 0.9, "reasoning": null}',
+        "list_reasoning": "{" + base + ', "confidence": 0.9, "reasoning": ["r"]}',
     }
     rows = [(k, "s", "t", "c", v) for k, v in answers.items()] + [("pct", "s", "t", "c", answers["pct"])]
     df = spark.createDataFrame(rows, "prompt_id string, source_schema string, source_table string, "
@@ -132,7 +134,8 @@ def test_normalize_proposals_edge_cases(spark):
     assert got["missing"].confidence == 0 and not got["missing"].error
     assert got["missing"].reasoning == review.NO_REASONING
     assert got["blank_edge"].edge_cases == [] and got["blank_edge"].reasoning == "r"
-    for k in ["big", "neg", "word", "fenced", "cut", "lacks", "num_field", "trailing", "two"]:
+    for k in ["big", "neg", "word", "fenced", "cut", "lacks", "num_field", "trailing", "two",
+              "null_reasoning", "list_reasoning"]:
         r = got[k]
         assert r.error and r.confidence == 0 and r.target_column is None and r.edge_cases == [] and r.reasoning is None, k
 
