@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portage.operators.rules import Rule, apply_rules, check_row_expression, mark_column, rules_by_table
-from portage.sources import sinks
+from portage.sources import sinks, versions
+from portage.sources.versions import Version
 
 GATE_THRESHOLD = 0.80
 
@@ -101,7 +102,7 @@ def load_order(tables: list[str], parents: dict[str, set[str]]) -> list[str]:
     return sorted(tables, key=lambda t: (level[t], t))
 
 
-def _observed(src: DataFrame, mark: str | None, name: str):
+def observe_load(src: DataFrame, mark: str | None, name: str):
     obs = Observation(name)
     metrics = [F.count(F.lit(1)).alias("rows")]
     if mark:
@@ -124,14 +125,14 @@ def full_load_table(spark: SparkSession, table: str, src: DataFrame, rules: list
                     targets_dir: str, marks_dir: str) -> LoadResult:
     """Replace one target with the transformed source; save its mark after commit."""
     mark = mark_column(rules, src.columns)
-    observed, obs = _observed(src, mark, f"full_{table}")
+    observed, obs = observe_load(src, mark, f"full_{table}")
     out = apply_rules(observed, rules)
     path = sinks.target_path(targets_dir, table)
     sinks.write_full(out, path)
     m = obs.get
     after = m.get("mark") if mark else None
     dtype = src.schema[mark].dataType.simpleString() if mark else None
-    if mark:  # a table without a mark column keeps the mark row it may have
+    if after is not None:  # without a value the table keeps the mark it may have
         save_mark(spark, marks_dir, table, mark, dtype, after)
     in_target = sinks.read_target(spark, path, apply_rules(src, rules).schema).count()
     return LoadResult(table, "full", int(m.get("rows", 0)), in_target, mark, after)
@@ -153,7 +154,7 @@ def incremental_load_table(spark: SparkSession, table: str, src: DataFrame, rule
     start = F.lit(stored_mark).cast(mtype)
     start_text = spark.range(1).select(start.cast("string").alias("m")).first().m
     delta = src.filter(F.col(mark) > start)
-    observed, obs = _observed(delta, mark, f"incr_{table}")
+    observed, obs = observe_load(delta, mark, f"incr_{table}")
     out = apply_rules(observed, rules)
     sinks.write_batch(out, path, sinks.batch_name(start_text))
     m = obs.get
@@ -163,6 +164,26 @@ def incremental_load_table(spark: SparkSession, table: str, src: DataFrame, rule
     return LoadResult(table, "incremental", int(m.get("rows", 0)), in_target, mark, after)
 
 
+def load_published_table(spark: SparkSession, table: str, src: DataFrame, rules: list[Rule], workspace: str,
+                         current: Version, stored_mark: str | None) -> LoadResult:
+    """The same loads for a target with published versions: target and mark change in one step."""
+    mark, start_text = mark_column(rules, src.columns), None
+    if mark and stored_mark is not None:
+        start = F.lit(stored_mark).cast(src.schema[mark].dataType)
+        start_text = spark.range(1).select(start.cast("string").alias("m")).first().m
+        src = src.filter(F.col(mark) > start)
+    observed, obs = observe_load(src, mark, f"publish_{table}")
+    folder = versions.new_folder(table)
+    apply_rules(observed, rules).write.parquet(os.path.join(workspace, folder))
+    rows, value = int(obs.get.get("rows", 0)), (obs.get.get("mark") if mark else None) or stored_mark
+    parts = dict(current.parts) if start_text else {}
+    if rows:
+        parts[sinks.batch_name(start_text) if start_text else sinks.FULL_BATCH] = (folder, rows)
+    new = Version(table, parts, mark, src.schema[mark].dataType.simpleString() if mark else None, value)
+    versions.publish(spark, workspace, [new])
+    return LoadResult(table, "incremental" if start_text else "full", rows, new.rows, mark, value)
+
+
 def check_ready(sources: dict[str, DataFrame], rules: list[Rule], tables: list[str] | None) -> dict[str, list[Rule]]:
     """Refuse a load that would break the gate, the rules or the table list."""
     bad = gate_violations(rules)
@@ -196,7 +217,7 @@ def run_load(spark: SparkSession, sources: dict[str, DataFrame], rules: list[Rul
     by_table = check_ready(sources, rules, tables)
     targets_dir = os.path.join(workspace, "targets")
     marks_dir = os.path.join(workspace, "marks")
-    results = []
+    results, published = [], versions.published(spark, workspace)
     order = load_order(list(by_table), {t: p & set(by_table) for t, p in parents.items()})
     for table in order:
         src = sources[table]
@@ -205,6 +226,10 @@ def run_load(spark: SparkSession, sources: dict[str, DataFrame], rules: list[Rul
             mark = mark_column(trules, src.columns)
             stored = (stored_marks or {}).get(table)
             value = stored[1] if stored and stored[0] == mark else None
+        if table in published:
+            results.append(load_published_table(spark, table, src, trules, workspace, published[table],
+                                                value if incremental else None))
+        elif incremental:
             results.append(incremental_load_table(spark, table, src, trules, targets_dir, marks_dir, value))
         else:
             results.append(full_load_table(spark, table, src, trules, targets_dir, marks_dir))
@@ -222,9 +247,9 @@ def results_frame(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
 def read_targets(spark: SparkSession, workspace: str, sources: dict[str, DataFrame],
                  by_table: dict[str, list[Rule]]) -> dict[str, DataFrame]:
     """Every loaded target of a workspace, read with its rule schema."""
-    out = {}
+    out, published = {}, versions.published(spark, workspace)
     for table, rules in by_table.items():
-        path = sinks.target_path(os.path.join(workspace, "targets"), table)
-        if sinks.target_exists(spark, path):
-            out[table] = sinks.read_target(spark, path, apply_rules(sources[table], rules).schema)
+        target = versions.read_current(spark, workspace, table, apply_rules(sources[table], rules).schema, published)
+        if target is not None:
+            out[table] = target
     return out

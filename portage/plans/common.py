@@ -63,10 +63,13 @@ class LoadedEstate:
 
 
 def full_load(estate: Estate, job: str, tables: list[str] | None = None,
-              workspace: str | None = None) -> LoadedEstate:
-    """Run a full load into a new workspace and read back its targets."""
+              workspace: str | None = None, in_order: bool = True) -> LoadedEstate:
+    """Run a full load into a new workspace and read back its targets.
+
+    With ``in_order`` parents come first, and a reference cycle stops the load.
+    """
     ws = workspace or new_workspace(estate.spark, job)
-    results = loading.run_load(estate.spark, estate.sources, estate.rules, estate.legacy_parents(), ws,
+    results = loading.run_load(estate.spark, estate.sources, estate.rules, estate.legacy_parents() if in_order else {}, ws,
                                tables=tables)
     loads = loading.results_frame(estate.spark, results)
     loading.sinks.write_table(loads.coalesce(1), os.path.join(ws, "load_results"))

@@ -16,7 +16,7 @@ from portage.operators import checks, keys, loading, marks, profile, validation
 from portage.operators.graph import row_levels
 from portage.operators.rules import apply_rules
 from portage.plans.common import LEGACY_SCHEMA, Estate, LoadedEstate, finished_load, full_load, open_estate
-from portage.sources import sinks
+from portage.sources import sinks, versions
 from portage.sources.workspace import new_workspace
 
 
@@ -74,10 +74,10 @@ def current_marks(spark: SparkSession, estate: Estate, workspace: str) -> dict[s
     """The marks an incremental run starts from: the workspace's saved marks
     when it has any, else the stored load marks of the estate."""
     path = os.path.join(workspace, "marks")
+    marks = stored_marks(estate)
     if sinks.table_exists(spark, path):
-        rows = loading.read_marks(spark, path).collect()
-        return {r.table_name: (r.column_name, r.mark) for r in rows}
-    return stored_marks(estate)
+        marks = {r.table_name: (r.column_name, r.mark) for r in loading.read_marks(spark, path).collect()}
+    return marks | {t: (v.mark_column, v.mark) for t, v in versions.published(spark, workspace).items()}
 
 
 def migrate_incremental_load(spark: SparkSession, base_dir: str, workspace: str,
@@ -92,6 +92,9 @@ def migrate_incremental_load(spark: SparkSession, base_dir: str, workspace: str,
     results = loading.run_load(spark, estate.sources, estate.rules, estate.legacy_parents(), workspace,
                                incremental=True, stored_marks=current_marks(spark, estate, workspace),
                                tables=tables)
+    for r in results:
+        if r.mode == "incremental" and not r.rows_migrated:
+            print(f"warning: {r.table_name} has no rows above its mark {r.watermark_value_after}")
     out = loading.results_frame(spark, results).select(
         "table_name", "mode", "rows_migrated", "watermark_column", "watermark_value_after")
     return _write_and_read(spark, out.coalesce(1), workspace, "incremental_results")

@@ -56,6 +56,12 @@ def read_target(spark: SparkSession, path: str, schema: T.StructType | None = No
     return df.drop(BATCH_COLUMN)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to ``path``, on any file system that Spark can reach."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def target_exists(spark: SparkSession, path: str) -> bool:
     """True when a target was written to ``path``, even one without rows."""
     try:
