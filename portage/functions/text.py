@@ -104,3 +104,15 @@ def parse_json_exact(text: Column) -> Column:
     one = (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2) & (
         F.try_variant_get(wrapped, "$[1]", "string") == F.sha1(text))
     return F.when(one, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def value_digest(c: Column, dtype: T.DataType) -> Column:
+    """16 bytes that stand for a value when values are counted, so that long texts are not shuffled; null stays null.
+
+    NaN is one value and -0.0 equals 0.0.  Text compares exactly.
+    """
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        c = c + F.lit(0.0).cast(dtype)
+    elif isinstance(dtype, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
+        c = F.when(c.isNotNull(), F.to_json(F.struct(c.alias("c"))))
+    return F.unhex(F.md5(c if isinstance(dtype, T.BinaryType) else c.cast("string")))

@@ -35,8 +35,8 @@ def entry_hash(prev_hash: Column | None = None) -> Column:
     return F.sha2(F.concat_ws(SEP, *parts), 256)
 
 
-def verify_chains(log: DataFrame) -> DataFrame:
-    """Per chain: entries, ok, the first broken position and why ('link' or 'content').
+def judged_entries(log: DataFrame, *keep: Column | str) -> DataFrame:
+    """(chain_id, position, why, ...): every entry with what is wrong with it, 'link', 'content' or null.
 
     Positions follow (entry_id, entry_hash); repeated rows keep their own
     positions.  The link test (prev_hash equals the previous row's
@@ -47,11 +47,14 @@ def verify_chains(log: DataFrame) -> DataFrame:
     placed = positions_and_previous(rows, ["chain_id"], "entry_id", ties, "entry_hash")
     link_bad = ~F.col("prev_hash").eqNullSafe(F.col("previous"))
     content_bad = ~F.col("entry_hash").eqNullSafe(F.col("__calc"))
-    judged = placed.select(
+    return placed.select(
         "chain_id", "position",
-        F.when(link_bad, F.lit("link")).when(content_bad, F.lit("content")).alias("why"),
-    )
-    return judged.groupBy("chain_id").agg(
+        F.when(link_bad, F.lit("link")).when(content_bad, F.lit("content")).alias("why"), *keep)
+
+
+def verify_chains(log: DataFrame) -> DataFrame:
+    """Per chain: entries, ok, the first broken position and why."""
+    return judged_entries(log).groupBy("chain_id").agg(
         F.count(F.lit(1)).alias("entries"),
         F.min(F.when(F.col("why").isNotNull(), F.col("position"))).alias("broken_at"),
         F.min_by(F.col("why"), F.when(F.col("why").isNotNull(), F.col("position"))).alias("reason"),
@@ -94,6 +97,28 @@ def decision_trace(log: DataFrame, proposals: DataFrame) -> DataFrame:
         "chain_id", "entry_id", "entry_hash", "prompt_id", "decision", "detail", "source_table", "source_column")
 
 
+APPROVALS = ("human_decision", "auto_approved")
+
+
+def mapping_coverage(proposals: DataFrame, log: DataFrame) -> DataFrame:
+    """Whether the trusted part of the log holds each proposal's suggestion and approval.
+
+    An entry is trusted if its chain is intact or breaks only later.  Entries
+    are joined to proposals by the prompt_id in their payload.
+    """
+    entries = judged_entries(log, "status", _json_text(F.col("payload"), "prompt_id").alias("prompt_id"))
+    broken = entries.where("why is not null").groupBy("chain_id").agg(F.min("position").alias("broken_at"))
+    told = entries.where(F.col("status").isin("ai_suggestion", *APPROVALS) & F.col("prompt_id").isNotNull())
+    trusted = F.col("broken_at").isNull() | (F.col("position") < F.col("broken_at"))
+    counts = told.join(broken, "chain_id", "left").groupBy("prompt_id").agg(
+        F.count_if(trusted & (F.col("status") == "ai_suggestion")).alias("suggestions"),
+        F.count_if(trusted & F.col("status").isin(*APPROVALS)).alias("approvals"),
+        F.count_if(~trusted).alias("untrusted"))
+    props = proposals.select("prompt_id", "source_schema", "source_table", "source_column").dropDuplicates(["prompt_id"])
+    return props.join(counts, "prompt_id", "left").fillna(0, ["suggestions", "approvals", "untrusted"]).withColumn(
+        "traceable", (F.col("suggestions") > 0) & (F.col("approvals") > 0))
+
+
 def decision_entries(decisions: DataFrame) -> DataFrame:
     """Unhashed audit entries for reviewer decisions, one chain per prompt_id.
 

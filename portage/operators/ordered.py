@@ -89,3 +89,18 @@ def positions_and_previous(df: DataFrame, partition_cols: list[str], order_col:
         .withColumn("previous", F.when(F.col("__pos") == 1, F.col("__before")).otherwise(F.col("__prev")))
         .drop("__bucket", "__pos", "__prev", "__offset", "__before")
     )
+
+
+def number_sorted(df: DataFrame, order: list[str], path: str) -> DataFrame:
+    """``df`` with its ``position`` from 1 in the order of some columns.
+
+    Rows are written in that order to the new folder ``path``.  A row's place in its file and
+    the rows of the files before give its position, so no task sees all rows.
+    """
+    df.orderBy(*order).write.parquet(path)
+    number = F.regexp_extract_all("_metadata.file_name", F.lit(r"(?:part-|-c)(\d+)"), F.lit(1)).cast("array<int>")
+    rows = df.sparkSession.read.schema(df.schema).parquet(path).select("*", number.alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    before = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)  # over one row for each file
+    files = rows.groupBy("__file").agg(F.count("*").alias("__n")).select(
+        "__file", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"))
+    return rows.join(F.broadcast(files), "__file").select((F.col("__before") + F.col("__row") + 1).alias("position"), *df.columns)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portage.operators import audit
+from portage.operators import audit, review, seal
 from portage.sources import sinks
 from portage.sources.tables import read_table
 from portage.sources.workspace import new_workspace, use_session_defaults
@@ -55,6 +56,45 @@ def audit_decision_trace(spark: SparkSession, base_dir: str) -> DataFrame:
                                 read_table(spark, base_dir, "mapping_proposals"))
 
 
+def audit_mapping_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every proposal, the entries that prove its suggestion and its approval."""
+    use_session_defaults(spark)
+    return audit.mapping_coverage(read_table(spark, base_dir, "mapping_proposals"), read_table(spark, base_dir, "audit_log"))
+
+
+def seal_mapping_log(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Seals all suggestions and approvals under one root, which goes to the audit log as one entry."""
+    ws = new_workspace(spark, "seal")
+    records = seal.sealed(current_records(spark, base_dir, ws), ws)
+    first = records.select("root_hash").first()
+    if first is None:
+        return records
+    log_dir = log_dir or os.path.join(ws, "audit_log")
+    entry = spark.createDataFrame(
+        [("mapping-seal", 0, None, "seal", "sealed", f"{records.count()} records in {ws}", json.dumps({"root": first.root_hash}))],
+        "chain_id string, seq int, event_time string, node string, status string, detail string, payload string")
+    heads = audit.chain_heads(spark.read.schema(audit.ENTRY_SCHEMA).parquet(log_dir)) if sinks.path_exists(spark, log_dir) else None
+    audit.append_entries(entry, heads).coalesce(1).write.mode("append").parquet(log_dir)
+    return records
+
+
+def current_records(spark: SparkSession, base_dir: str, workspace: str) -> DataFrame:
+    use_session_defaults(spark)
+    proposals = sinks.write_once(review.normalize_proposals(read_table(spark, base_dir, "mapping_proposals")),
+                                 os.path.join(workspace, "proposals"))
+    return seal.mapping_records(proposals, review.review_state(proposals, read_table(spark, base_dir, "review_decisions")))
+
+
+def check_seal(spark: SparkSession, base_dir: str, records: DataFrame, root: str) -> DataFrame:
+    """What differs between today's mappings and the stored ``records``; these must still have the root in the log."""
+    ws = new_workspace(spark, "seal-check")
+    if seal.tree_root(records, ws) != root:
+        raise BrokenSeal("the stored records do not have the root that was logged")
+    return seal.differences(records, current_records(spark, base_dir, ws))
+
+
+class BrokenSeal(RuntimeError):
+    """The stored records are not those that were sealed."""
 
 
 # DuckDB statements giving the same rows as the audit queries, for testing.

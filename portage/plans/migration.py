@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portage.operators import checks, keys, loading, marks, profile, validation
+from portage.operators import checks, collisions, keys, loading, marks, masking, profile, validation
 from portage.operators.graph import row_levels
 from portage.operators.rules import apply_rules
 from portage.plans.common import LEGACY_SCHEMA, Estate, LoadedEstate, finished_load, full_load, open_estate
@@ -163,6 +163,29 @@ def rule_dry_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.rule_dry_run(spark, estate.sources, estate.rules)
 
 
+def reconcile_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rules that give different source values the same target value, such as one that returns a constant."""
+    estate = open_estate(spark, base_dir)
+    ok = {(r.source_table, r.ordinal) for r in checks.rule_dry_run(spark, estate.sources, estate.rules).where("status = 'ok'").collect()}
+    return collisions.reconcile_values(spark, estate.sources, [r for r in estate.rules if (r.source_table, r.ordinal) in ok],
+                                       new_workspace(spark, "values"))
+
+
+def mask_nonproduction_copy(spark: SparkSession, base_dir: str, secret: bytes | None = None, load_dir: str | None = None,
+                            returned: str = "patient_records") -> DataFrame:
+    """After a full load, or from the one in ``load_dir``: copies of all targets with tokens for sensitive values.
+
+    The same ``secret`` gives the same tokens in every run.  Without one, a new
+    secret is drawn and forgotten.  Returns the copy of one table.
+    """
+    le = _loaded(spark, base_dir, "mask", load_dir)
+    secret, copies = secret or os.urandom(32), new_workspace(spark, "masked-copy")
+    sensitive = masking.sensitive_targets(spark, [r for rules in le.estate.by_table.values() for r in rules])
+    for table, target in le.targets.items():
+        sinks.write_table(masking.masked(target, {c for t, c in sensitive if t == table}, secret), os.path.join(copies, table))
+    return spark.read.parquet(os.path.join(copies, returned))
+
+
 def _catalog(estate: Estate) -> DataFrame:
     return estate.table("column_catalog")
 
