@@ -1,8 +1,8 @@
 """Document quality by co-training two views.
 
-One classifier reads a document's text (hashed character sequences), the
-other its metadata and layout (language, source, length, lines, kinds of
-characters).  Both start from labelled documents.  In each round, documents
+One classifier reads a document's text (hashed character sequences, lines and
+kinds of characters), the other only its metadata (language, source and stated
+length).  Both start from labelled documents.  In each round, documents
 that one view is sure of become training examples for the other.  At the end
 both views are calibrated on labelled documents that neither was trained on,
 and their evidence is added up.
@@ -26,11 +26,11 @@ from portage.llm.tables import Workspace, read_table
 from portage.llm.toxicity import fit_toxicity, toxicity_score
 from portage.llm.word_windows import WindowHash, blocks, split_words
 
-TEXT_FEATURES = 256
-LANGUAGES, SOURCES = 8, 16
-LAYOUT = 16
-META_FEATURES = LAYOUT + LANGUAGES + SOURCES
-WORD_COUNT = 10  # place of the logarithm of the number of words in the metadata view
+GRAMS, LAYOUT = 256, 16
+TEXT_FEATURES = GRAMS + LAYOUT
+LANGUAGES, SOURCES, LENGTHS = 8, 16, 16
+META_FEATURES = LENGTHS + LANGUAGES + SOURCES
+WORD_COUNT = GRAMS + 10  # place of the logarithm of the number of words in the text view
 FEW_WORDS = 40  # at this length evidence counts half
 ROWS_AT_ONCE = 64  # matrix rows that are summed as one group
 RIDGE = 1e-4
@@ -53,8 +53,8 @@ def _slot(value: object, slots: int) -> int:
     return 1 + sum((k + 1) * b for k, b in enumerate(str(value).encode())) % (slots - 1)
 
 
-def features(texts: list[str | None], languages, sources) -> tuple[np.ndarray, np.ndarray]:
-    """Both views of each document, from its whole text.  A null text is empty."""
+def features(texts: list[str | None], languages, sources, lengths) -> tuple[np.ndarray, np.ndarray]:
+    """Both views of each document: its whole text, and its metadata.  A null text is empty."""
     text_view = np.zeros((len(texts), TEXT_FEATURES), np.float32)
     meta_view = np.zeros((len(texts), META_FEATURES), np.float32)
     for first, data, text_starts in blocks(texts):
@@ -66,8 +66,8 @@ def features(texts: list[str | None], languages, sources) -> tuple[np.ndarray, n
             wide = data.astype(np.uint32)
             grams = (wide[:-2] * np.uint32(0x9E3779B1) + wide[1:-1] * np.uint32(0x85EBCA77) + wide[2:] * np.uint32(0xC2B2AE3D))
             inside = np.flatnonzero(of[:-2] == of[2:])
-            counts = count(inside, (grams >> np.uint32(24)).astype(np.int64)[inside], TEXT_FEATURES)
-            text_view[first:first + n] = np.sqrt(counts / np.maximum(counts.sum(axis=1), 1)[:, None])
+            counts = count(inside, (grams >> np.uint32(24)).astype(np.int64)[inside], GRAMS)
+            text_view[first:first + n, :GRAMS] = np.sqrt(counts / np.maximum(counts.sum(axis=1), 1)[:, None])
         starts, at, text = split_words(data, text_starts)
         words = WORDS.words(data, starts, at)
         same = (words[1:] == words[:-1]) & (text[1:] == text[:-1])
@@ -75,13 +75,14 @@ def features(texts: list[str | None], languages, sources) -> tuple[np.ndarray, n
         kinds = count(slice(None), KIND[data], KINDS)
         share = kinds / np.maximum(size, 1)[:, None]
         lines = kinds[:, 5] + 1
-        meta_view[first:first + n, :LAYOUT] = np.column_stack([
+        text_view[first:first + n, GRAMS:] = np.column_stack([
             np.sqrt(share), np.log1p(size) / 10, np.log1p(n_words) / 10, np.log1p(lines) / 5, np.log1p(size / lines) / 10,
             np.bincount(text[1:][same], minlength=n) / np.maximum(n_words, 1),
             np.log1p(size / np.maximum(n_words, 1)) / 5, n_words == 0])
     rows = np.arange(len(texts))
-    meta_view[rows, LAYOUT + np.array([_slot(v, LANGUAGES) for v in languages], int)] = 1
-    meta_view[rows, LAYOUT + LANGUAGES + np.array([_slot(v, SOURCES) for v in sources], int)] = 1
+    meta_view[rows, np.minimum(np.log2(1 + np.maximum(np.nan_to_num(np.asarray(lengths, float)), 0)), LENGTHS - 1).astype(int)] = 1
+    meta_view[rows, LENGTHS + np.array([_slot(v, LANGUAGES) for v in languages], int)] = 1
+    meta_view[rows, LENGTHS + LANGUAGES + np.array([_slot(v, SOURCES) for v in sources], int)] = 1
     return text_view, meta_view
 
 
@@ -106,7 +107,7 @@ class Model:
 
     def log_odds(self, rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
         """Evidence of both views.  A few words say little, so it grows with their number."""
-        words = np.expm1(10 * rows["meta"][:, WORD_COUNT].astype(float))
+        words = np.expm1(10 * rows["text"][:, WORD_COUNT].astype(float))
         return {v: self.views[v].log_odds(rows[v]) * words / (words + FEW_WORDS) for v in VIEWS}
 
 
@@ -193,12 +194,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rounds: int = 2, sure: float
 
     def views(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            text, meta = features(rows["text"].tolist(), rows["lang"], rows["source"])
+            text, meta = features(rows["text"].tolist(), rows["lang"], rows["source"], rows["n_chars"])
             yield pd.DataFrame({"doc_id": rows["doc_id"], "text": [x.tobytes() for x in text.astype(np.float16)],
                                 "meta": [x.tobytes() for x in meta.astype(np.float16)]})
 
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
-    table = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang", "source").mapInPandas(
+    table = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang", "source", "n_chars").mapInPandas(
         views, "doc_id long, text binary, meta binary").join(known, "doc_id", "left")
     role = F.when(F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0, HELD_OUT).otherwise(FIT)
     table = work.keep(table.select("text", "meta", "quality", role.alias("role")), "views")
@@ -220,14 +221,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rounds: int = 2, sure: float
 def quality_score(model: Model) -> Column:
     """A struct for each row of documents: text and metadata log-odds, and the joint probability of good quality."""
     @F.pandas_udf("text_log_odds double, metadata_log_odds double, quality double")
-    def score(text: pd.Series, lang: pd.Series, source: pd.Series) -> pd.DataFrame:
+    def score(text: pd.Series, lang: pd.Series, source: pd.Series, n_chars: pd.Series) -> pd.DataFrame:
         if not model.views:
             return pd.DataFrame({"text_log_odds": 0.0, "metadata_log_odds": 0.0, "quality": 0.5}, index=text.index)
-        odds = model.log_odds(dict(zip(VIEWS, features(text.tolist(), lang, source))))
+        odds = model.log_odds(dict(zip(VIEWS, features(text.tolist(), lang, source, n_chars))))
         return pd.DataFrame({"text_log_odds": odds["text"], "metadata_log_odds": odds["meta"],
                              "quality": 1 / (1 + np.exp(-(odds["text"] + odds["meta"] + model.prior)))})
 
-    return score("text", "lang", "source")
+    return score("text", "lang", "source", "n_chars")
 
 
 def document_quality(spark: SparkSession, base_dir: str, threshold: float = 0.5) -> DataFrame:

@@ -120,9 +120,23 @@ def find_secrets(docs: DataFrame, ledger: DataFrame | None = None,
         "doc_id", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")), added
 
 
-def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every document: its secrets by kind, and their places."""
-    found, _ = find_secrets(read_table(spark, base_dir, "documents"))
+def find_with_ledger(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Findings of every row of ``docs``; what was scanned is added to the ledger stored in ``ledger_dir``.
+
+    A later run with the same ledger scans only new texts, and old ones by new rule versions.
+    """
+    spark = docs.sparkSession
+    spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger_dir)
+    found, added = find_secrets(docs, spark.read.schema(LEDGER).parquet(ledger_dir), rules)
+    found = Workspace(spark, "findings").keep(found, "found")
+    added.write.mode("append").parquet(ledger_dir)
+    return found
+
+
+def secrets_in_documents(spark: SparkSession, base_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """For every document: its secrets by kind, and their places.  With ``ledger_dir`` only unseen texts are scanned."""
+    docs = read_table(spark, base_dir, "documents")
+    found = find_with_ledger(docs, ledger_dir) if ledger_dir else find_secrets(docs)[0]
     of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     text = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *(of(r.kind) for r in RULES), F.sha2(text, 256).alias("base_sha256"), text.alias("spans"))

@@ -67,14 +67,11 @@ def block_masks(radius: int) -> list[tuple[np.uint64, list[int]]]:
     return masks
 
 
-def _ahead(plane: np.ndarray, by: int) -> np.ndarray:
-    """Lane i of the result is lane i + by of the plane."""
-    words, bits = divmod(by, 64)
-    out = np.zeros_like(plane)
-    out[:len(plane) - words] = plane[words:] >> np.uint64(bits)
-    if bits:
-        out[:len(plane) - words - 1] |= plane[words + 1:] << np.uint64(64 - bits)
-    return out
+def _ahead(plane: np.ndarray, block: np.ndarray, by: int) -> np.ndarray:
+    """For some blocks of a plane: lane i of the result is lane i + by of the plane."""
+    at, bits = block + by // 64, by % 64
+    word = lambda k: np.where(k < len(plane), plane[np.minimum(k, len(plane) - 1)], np.uint64(0))
+    return word(at) >> np.uint64(bits) | word(at + 1) << np.uint64(64 - bits) if bits else word(at)
 
 
 def _lanes(flags: np.ndarray) -> np.ndarray:
@@ -90,8 +87,8 @@ def spanning_pairs(key: np.ndarray, prints: np.ndarray, radius: int,
     ``key`` is sorted and ``bits`` are those in which rows of a key can differ.
     All rows are compared with the row ``by`` places on, for by = 1, 2, ...;
     groups that are too short drop out as ``by`` doubles.  Counters start so
-    high that they overflow at radius + 1, and the rest of the planes is
-    skipped once every lane has overflowed.
+    high that they overflow at radius + 1.  A block of 64 comparisons is
+    abandoned as soon as all of them have.
     """
     starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
     sizes = np.diff(np.r_[starts, len(key)])
@@ -105,16 +102,22 @@ def spanning_pairs(key: np.ndarray, prints: np.ndarray, radius: int,
         until = min(2 * by, int(size[rows].max()))
         while by < until:
             over = ~_lanes(np.r_[group[rows[by:]] == group[rows[:-by]], np.zeros(by, bool)])
+            block = np.flatnonzero(over != FULL)
+            over = over[block]
             count = [np.full_like(over, FULL if start_at >> k & 1 else 0) for k in range(width)]
             for plane in planes:
-                carry = plane ^ _ahead(plane, by)
+                carry = plane[block] ^ _ahead(plane, block, by)
                 for k in range(width):
                     count[k], carry = count[k] ^ carry, count[k] & carry
                 over |= carry
-                if (over == FULL).all():
+                going = over != FULL
+                if not going.all():
+                    block, over, count = block[going], over[going], [c[going] for c in count]
+                if not len(block):
                     break
             else:
-                near = np.flatnonzero(np.unpackbits((~over).view(np.uint8), bitorder="little"))
+                lane = np.flatnonzero(np.unpackbits((~over).view(np.uint8), bitorder="little"))
+                near = 64 * block[lane // 64] + lane % 64
                 i, j = joining_pairs(label, rows[near], rows[near + by])
                 if len(i):
                     yield i, j

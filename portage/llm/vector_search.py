@@ -7,6 +7,8 @@ walks down from the top.  Each shard's best rows are merged.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +20,7 @@ from portage.llm.tables import Workspace, read_table
 SHARD_ROWS = 32_768
 LEAST_SHARDS = 8
 QUERIES_AT_ONCE = 4096
+AUDITED = 256  # queries whose neighbours are also found by comparing all vectors
 LAYER = "shard int, layer int, members binary, neighbours binary, degree int, ids binary, vectors binary"
 
 
@@ -112,7 +115,30 @@ def nearest_in_index(queries: DataFrame, index: DataFrame, n_queries: int, shard
         search, "query_id long, vec_id long, score double")
 
 
-def nearest_vectors(table: DataFrame, is_query: str, k: int = 20, width: int = 160) -> DataFrame:
+def recall_of_sample(vectors: DataFrame, queries: DataFrame, found: DataFrame, k: int) -> float:
+    """The share of true neighbours found, for a bounded sample of queries that are compared with every vector."""
+    sample = queries.orderBy(F.xxhash64("query_id")).limit(AUDITED).toPandas()
+    if sample.empty:
+        return 1.0
+    ids, q = sample["query_id"].to_numpy(np.int64), np.stack(sample["vector"].tolist())
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            x, own = np.stack(rows["vector"].tolist()), rows["vec_id"].to_numpy(np.int64)
+            score = np.where(own == ids[:, None], -np.inf, q @ x.T)
+            best = np.argpartition(-score, min(k, len(x)) - 1, axis=1)[:, :k]
+            yield pd.DataFrame({"query_id": np.repeat(ids, best.shape[1]), "score": np.take_along_axis(score, best, 1).ravel()})
+
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"))
+    near = vectors.mapInPandas(compare, "query_id long, score double").where("score > double('-inf')")
+    least = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).groupBy("query_id").agg(
+        F.min("score").alias("least"), F.count("*").alias("there"))
+    hits = found.join(F.broadcast(least), "query_id").where(F.col("score") >= F.col("least") - 1e-9 * F.abs("least"))
+    there = least.agg(F.sum("there")).first()[0]
+    return min(1.0, hits.count() / there) if there else 1.0
+
+
+def nearest_vectors(table: DataFrame, is_query: str, k: int = 20, width: int = 160, recall: float = 0.95) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest rows found for each query row.
 
     ``table`` has vec_id and embedding, all of one length; ``is_query`` is a
@@ -121,16 +147,22 @@ def nearest_vectors(table: DataFrame, is_query: str, k: int = 20, width: int = 1
     Vectors that are null, zero, or hold null or non-finite components take no
     part.  With fewer candidates than ``k`` all that were found are returned.
     ``width`` rows are held during a search: more of them raise recall and cost.
+    Recall is measured on a sample of queries, and while it is below ``recall``
+    all are searched again with twice the width.
     """
     work = Workspace(table.sparkSession, "vector-search")
     vectors = work.keep(usable_vectors(table), "vectors")
     queries = vectors.where(is_query).withColumnRenamed("vec_id", "query_id")
     shards = max(LEAST_SHARDS, -(-vectors.count() // SHARD_ROWS))
     index = work.keep(build_index(vectors, shards), "index")
-    found = nearest_in_index(queries, index, queries.count(), shards, k, width)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    order, asked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"), queries.count()
+    while True:
+        found = nearest_in_index(queries, index, asked, shards, k, width)
+        found = work.keep(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+            "query_id", "rank", "vec_id", "score"), f"found-{width}")
+        if width >= SHARD_ROWS or recall_of_sample(vectors, queries, found, k) >= recall:
+            return found
+        width *= 2
 
 
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from portage.llm.quality import document_quality, features, fit_quality, good_documents, quality_score
 from portage.llm.tables import read_table
 
-SCHEMA = "doc_id long, text string, lang string, source string, score string"
+SCHEMA = "doc_id long, text string, lang string, source string, score string, n_chars long"
 
 
 def test_accuracy_on_labels_that_were_held_out(spark, data_root):
@@ -27,7 +27,8 @@ def test_accuracy_on_labels_that_were_held_out(spark, data_root):
 
 
 def test_odd_rows_and_missing_labels(spark, tmp_path):
-    rows = [(1, None, None, None, ""), (1, "", "en", "a", ""), (None, "x" * 100_000, "en", "a", None), (2, "plain words", "", "", "")]
+    rows = [(1, None, None, None, "", None), (1, "", "en", "a", "", 0), (None, "x" * 100_000, "en", "a", None, 100_000),
+            (2, "plain words", "", "", "", -1)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     labels = spark.createDataFrame([(1, 1, 0), (None, 0, 1), (2, None, None)], "doc_id long, quality int, toxic int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
@@ -40,7 +41,12 @@ def test_odd_rows_and_missing_labels(spark, tmp_path):
 
 def test_features_do_not_depend_on_neighbours():
     texts = ["one two two", None, "", "Ünï | code\n" * 40, "a"]
-    together = features(texts, ["en"] * 5, [None] * 5)
+    together = features(texts, ["en"] * 5, [None] * 5, [11, None, 0, 480, 2**62])
     for k, text in enumerate(texts):
-        alone = features([text], ["en"], [None])
+        alone = features([text], ["en"], [None], [[11, None, 0, 480, 2**62][k]])
         assert alone[0][0] == pytest.approx(together[0][k]) and alone[1][0] == pytest.approx(together[1][k])
+
+
+def test_the_metadata_view_does_not_read_the_text():
+    one, other = features(["some text", "!!! 123\n\n"], ["en", "en"], ["web", "web"], [90, 90])[1]
+    assert (one == other).all()

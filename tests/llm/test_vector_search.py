@@ -32,3 +32,11 @@ def test_few_and_no_rows(spark):
     got = nearest_vectors(spark.createDataFrame(rows, SCHEMA), "vec_id % 20 = 0").orderBy("rank").collect()
     assert [(r.rank, r.vec_id, r.score) for r in got] == [(k, 25 - k, 20.0 * (25 - k) + 1) for k in range(1, 5)]
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), "vec_id % 20 = 0").collect() == []
+
+
+def test_a_search_that_misses_neighbours_is_widened(spark):
+    x = np.random.default_rng(5).normal(size=(12_000, 32))
+    table = spark.createDataFrame([(i, v.tolist(), 0, None, None) for i, v in enumerate(x)], SCHEMA)
+    got = nearest_vectors(table, "vec_id % 100 = 0", width=20).toPandas()
+    hits = sum((part.score >= np.sort(np.delete(x @ x[q], q))[-20] - 1e-9).sum() for q, part in got.groupby("query_id"))
+    assert hits / (20 * got.query_id.nunique()) > 0.94
