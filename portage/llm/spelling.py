@@ -22,7 +22,6 @@ LETTERS = "A-Za-zÀ-ÿ"
 END = "$"  # stands behind the last letter, and is none itself
 SHORTEST_GRAM = 2
 FREQUENT = 20_000  # a frequent gram holds more than one in so many of all places
-AT_ONCE = 1 << 17  # different words that a task counts before it passes them on
 LIST_ROWS = 20_000  # a longer list of words is split
 
 
@@ -39,9 +38,6 @@ def count_words(docs: DataFrame, letters: int = 6, occurrences: int = 5) -> Data
             found = Counter()
             for text in rows["text"].dropna():
                 found.update(word.findall(lower_ascii(text)))
-                if len(found) >= AT_ONCE:
-                    yield pd.DataFrame({"word": list(found), "n": list(found.values())})
-                    found = Counter()
             yield pd.DataFrame({"word": list(found), "n": list(found.values())})
 
     counts = docs.select("text").mapInPandas(count, "word string, n long")
