@@ -68,6 +68,21 @@ def value_groups(tables: dict[str, DataFrame], collation: str | None = None) ->
     )
 
 
+def few_valued(tables: dict[str, DataFrame], rows: int = 10_000) -> dict[str, DataFrame]:
+    """The tables without the columns that cannot be of low cardinality.
+
+    More than 25 distinct values among some rows rule a column out for good.
+    So large columns are never grouped; the others still are, over all rows.
+    """
+    out = {}
+    for name, df in tables.items():
+        some = df.limit(rows).agg(*[F.size(F.collect_set(value_text(F.col(f"`{c}`")))).alias(f"c{k}") for k, c in enumerate(df.columns)])
+        kept = [c for c, distinct in zip(df.columns, some.first()) if distinct <= LOW_CARDINALITY_MAX]
+        if kept:
+            out[name] = df.select(*[F.col(f"`{c}`") for c in kept])
+    return out
+
+
 def column_aggregates(groups: DataFrame, *extra) -> DataFrame:
     """Per column of the grouped value table: null_count, cardinality and any
     ``extra`` aggregates over (value, value_count), all in one pass."""

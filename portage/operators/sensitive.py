@@ -1,9 +1,9 @@
 """Sensitive-data classification by column name and by value.
 
 Name detection is a projection over the catalog (ten patterns evaluated per
-row, no join).  Value detection runs the ordered value patterns over the
-grouped (column, value) table, so each distinct value is tested once and the
-counts are summed back.
+row, no join).  Value detection runs the ordered value patterns over (column,
+value, count) rows: single cells in a scan, or values that a profile has
+grouped anyway.
 """
 
 from __future__ import annotations

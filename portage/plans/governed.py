@@ -1,105 +1,172 @@
-"""The whole governed migration as one run, every stage logged to an audit chain."""
+"""The whole governed migration as one run that follows its own review."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portage.operators import audit, loading, review
+from portage.operators import audit, checks, lineage, review, seal
+from portage.operators.rules import Rule
 from portage.plans import estate as estate_plans
 from portage.plans import migration, profiling
-from portage.plans.common import full_load, open_estate
+from portage.plans.common import LEGACY_SCHEMA, Estate, full_load, open_estate
 from portage.sources import sinks
-from portage.sources.tables import read_table
+from portage.sources.tables import SOURCE_SCHEMAS, read_table
 from portage.sources.workspace import new_workspace
 
 RUN_SCHEMA = "stage_order int, stage string, status string, rows bigint, detail string"
+RUN_CHAIN = "governed-migration"
 
 
-def governed_migration_run(spark: SparkSession, base_dir: str, stop_when_pending: bool = False) -> DataFrame:
-    """Profile, propose, review gate, compile, order, load, validate and document.
+class StageFailed(RuntimeError):
+    """Ends a run: the stage's status, its rows and why."""
+
+    def __init__(self, detail: str, rows: int = 0, status: str = "failed"):
+        super().__init__(detail)
+        self.detail, self.rows, self.status = detail, rows, status
 
-    Returns one row per stage (order, name, status, rows, detail) and appends
-    one hash-chained audit entry per stage to the run's audit log.  The review
-    stage reports mappings still pending; with ``stop_when_pending`` the run
-    stops there.  Loading uses the approved rule table and refuses to start
-    when any of its rules breaks the gate; documentation is published only
-    after a clean validation.
-    """
-    ws = new_workspace(spark, "governed-run")
-    run_id = "run-" + uuid.uuid4().hex
-    stages: list[tuple] = []
 
-    def record(stage, status, rows, detail):
-        stages.append((len(stages) + 1, stage, status, int(rows) if rows is not None else None, detail))
+@dataclass
+class Run:
+    spark: SparkSession
+    base_dir: str
+    workspace: str
+    estate: Estate
+    cleared_only: bool
+    made: dict[str, object] = field(default_factory=dict)
 
-    def skip_rest(names):
-        for n in names:
-            record(n, "skipped", None, "run stopped earlier")
+    def keep(self, name: str, df: DataFrame) -> DataFrame:
+        path = os.path.join(self.workspace, name)
+        sinks.write_table(df, path)
+        self.made[name] = self.spark.read.schema(df.schema).parquet(path)
+        return self.made[name]
 
-    prof, _, stats = profiling.build_profile(spark, base_dir)
-    sinks.write_table(prof, os.path.join(ws, "profile"))
-    sinks.write_table(profiling.fk_edge_list(spark, base_dir), os.path.join(ws, "fk_edges"))
+
+def profile(run: Run) -> tuple[int, str]:
+    prof, _, stats = profiling.build_profile(run.spark, run.base_dir)
+    rows = run.keep("profile", prof).count()
+    run.keep("fk_edges", profiling.fk_edge_list(run.spark, run.base_dir))
     stats.unpersist()
-    record("profile", "ok", spark.read.parquet(os.path.join(ws, "profile")).count(), "columns profiled")
-
-    props = review.normalize_proposals(read_table(spark, base_dir, "mapping_proposals"))
-    sinks.write_table(props, os.path.join(ws, "proposals"))
-    props = spark.read.parquet(os.path.join(ws, "proposals"))
-    errors = props.filter("error").count()
-    record("propose", "ok", props.count(), f"{errors} answers unusable")
-
-    maps = review.review_state(props, read_table(spark, base_dir, "review_decisions"))
-    sinks.write_table(maps, os.path.join(ws, "mappings"))
-    status = review.review_status(spark.read.parquet(os.path.join(ws, "mappings"))).first()
-    pending = status.pending
-    record("review", "pending" if pending else "ok", status.total, f"{pending} mappings pending review")
-    later = ["compile", "order", "load", "validate", "document"]
-    if pending and stop_when_pending:
-        skip_rest(later)
-    else:
-        est = open_estate(spark, base_dir)
-        bad = loading.gate_violations(est.rules)
-        record("compile", "failed" if bad else "ok", len(est.rules), f"{len(bad)} gate violations")
-        if bad:
-            skip_rest(later[1:])
-        else:
-            order = estate_plans.migration_order(spark, base_dir)
-            blocked = estate_plans.dependency_cycles(spark, base_dir).count()
-            record("order", "ok", order.count(), f"{blocked} tables blocked by cycles")
-            le = full_load(est, "governed-load", workspace=os.path.join(ws, "load"))
-            record("load", "ok", sum(r.rows_migrated for r in le.results), f"{len(le.results)} tables replaced")
-            report = migration.validation_report(le)
-            sinks.write_table(report, os.path.join(ws, "validation_report"))
-            report = spark.read.parquet(os.path.join(ws, "validation_report"))
-            failed = report.filter(F.col("status") == "FAILED").count()
-            ok = failed == 0
-            record("validate", "ok" if ok else "failed", report.count(), f"{failed} tables failed")
-            if ok:
-                from portage.plans.review import data_dictionary
-
-                sinks.write_table(data_dictionary(spark, base_dir), os.path.join(ws, "data_dictionary"))
-                record("document", "ok", spark.read.parquet(os.path.join(ws, "data_dictionary")).count(),
-                       "dictionary published")
-            else:
-                record("document", "skipped", None, "validation failed")
-
-    result = spark.createDataFrame(stages, RUN_SCHEMA)
+    return rows, "columns profiled"
+
+
+def propose(run: Run) -> tuple[int, str]:
+    """The recorded answers of the model, as typed proposals."""
+    calls = read_table(run.spark, run.base_dir, "model_calls").withColumn("source_schema", F.lit(LEGACY_SCHEMA))
+    proposals = run.keep("proposals", review.normalize_proposals(calls))
+    return proposals.count(), f"{proposals.where('error').count()} answers unusable"
+
+
+def decide(run: Run) -> tuple[int, str]:
+    """The reviewers' decisions; a pending mapping ends the run here, unless cleared ones may go on alone."""
+    mappings = run.keep("mappings", review.review_state(run.made["proposals"], read_table(run.spark, run.base_dir, "call_reviews")))
+    pending = mappings.where("state = 'pending'").count()
+    if pending and not run.cleared_only:
+        raise StageFailed(f"{pending} mappings pending review", mappings.count(), "pending")
+    return mappings.count(), f"{pending} mappings pending review"
+
+
+def compile_rules(run: Run) -> tuple[int, str]:
+    """This run's own rules, each checked against the source tables."""
+    compiled = run.keep("rules", review.compile_rules(run.made["mappings"].where("state <> 'pending'")))
+    place = {(t, c): k for t, columns in SOURCE_SCHEMAS.items() for k, (c, _) in enumerate(columns)}
+    rows = sorted(compiled.collect(), key=lambda r: (r.source_table, place.get((r.source_table, r.source_column), 999), r.prompt_id))
+    if not rows or not rows[0].pipeline_ready:
+        raise StageFailed(f"{sum(r.violation for r in rows)} rules break the gate", len(rows))
+    rules = [Rule(r.source_table, k, r.source_column, r.target_column, r.logic, r.confidence, r.human_reviewed, r.override_note,
+                  r.prompt_id) for k, r in enumerate(rows, 1)]
+    bad = checks.rule_dry_run(run.spark, run.estate.sources, rules).where("status = 'unresolved'").collect()
+    if bad:
+        raise StageFailed("rules that do not resolve: " + ", ".join(f"{r.source_table}.{r.source_column}" for r in bad), len(rules))
+    run.estate = replace(run.estate, rules=rules)
+    return len(rules), "rules ready"
+
+
+def order(run: Run) -> tuple[int, str]:
+    """Ends the run if a table to load is on a reference cycle or below one."""
+    blocked = estate_plans.dependency_cycles(run.spark, run.base_dir).select("table_schema", "table_name")
+    ours = blocked.where((F.col("table_schema") == LEGACY_SCHEMA) & F.col("table_name").isin(list(run.estate.by_table))).collect()
+    if ours:
+        raise StageFailed("blocked by reference cycles: " + ", ".join(sorted(r.table_name for r in ours)), len(ours))
+    return len(run.estate.by_table), f"{blocked.count()} other tables of the estate are blocked by cycles"
+
+
+def load(run: Run) -> tuple[int, str]:
+    run.made["load"] = done = full_load(run.estate, "governed-load", workspace=os.path.join(run.workspace, "load"))
+    return sum(r.rows_migrated for r in done.results), f"{len(done.results)} tables loaded"
+
+
+def validate(run: Run) -> tuple[int, str]:
+    report = run.keep("validation_report", migration.validation_report(run.made["load"]))
+    failed = sorted(r.table_name for r in report.where("status = 'FAILED'").collect())
+    if failed:
+        raise StageFailed("failed: " + ", ".join(failed), report.count())
+    return report.count(), "all tables passed"
+
+
+def document(run: Run) -> tuple[int, str]:
+    return run.keep("data_dictionary", lineage.data_dictionary(run.made["rules"], run.made["profile"])).count(), "dictionary published"
+
+
+STAGES: dict[str, Callable[[Run], tuple[int, str]]] = {
+    "profile": profile, "propose": propose, "review": decide, "compile": compile_rules, "order": order, "load": load,
+    "validate": validate, "document": document}
+
+
+def log_run(run: Run, stages: DataFrame, log_dir: str) -> None:
+    """Continues the stored audit log: a chain for the run, and one for each mapping, so that many tasks hash them.
+
+    The run's chain also holds the root over all suggestions and approvals,
+    which shows a mapping's chain that was removed as a whole.
+    """
+    entries = stages.select(
+        F.lit(RUN_CHAIN).alias("chain_id"), F.struct(F.col("stage_order").alias("stage"), F.lit("").alias("key")).alias("seq"),
+        F.lit(None).cast("string").alias("event_time"), F.col("stage").alias("node"), "status",
+        F.concat_ws(": ", "stage", "detail").alias("detail"), F.to_json(F.struct("rows")).alias("payload"))
+    if "mappings" in run.made:
+        by_prompt = [audit.suggestion_entries(run.made["proposals"], "", 1), audit.gate_entries(run.made["mappings"], "", 2)]
+        records = seal.sealed(seal.mapping_records(run.made["proposals"], run.made["mappings"]), new_workspace(run.spark, "seal"))
+        root = records.groupBy("root_hash").agg(F.count("*").alias("records")).select(
+            F.lit(RUN_CHAIN).alias("chain_id"), F.struct(F.lit(len(STAGES) + 1).alias("stage"), F.lit("").alias("key")).alias("seq"),
+            F.lit(None).cast("string").alias("event_time"), F.lit("seal").alias("node"), F.lit("sealed").alias("status"),
+            F.lit("root over all suggestions and approvals").alias("detail"), F.to_json(F.struct("root_hash", "records")).alias("payload"))
+        for some in by_prompt:
+            entries = entries.unionByName(some.withColumn("chain_id", F.col("seq.key")))
+        entries = entries.unionByName(root)
+    heads = audit.chain_heads(read_table(run.spark, run.base_dir, "audit_log"))
+    if sinks.path_exists(run.spark, log_dir):
+        new = audit.chain_heads(run.spark.read.schema(audit.ENTRY_SCHEMA).parquet(log_dir))
+        heads = heads.join(new, "chain_id", "left_anti").unionByName(new)
     now = dt.datetime.now(dt.timezone.utc).isoformat()
-    stage_entries = result.select(
-        F.lit(run_id).alias("chain_id"),
-        F.struct((F.col("stage_order") * 10).alias("stage"), F.lit("").alias("key")).alias("seq"),
-        F.lit(None).cast("string").alias("event_time"), F.col("stage").alias("node"), F.col("status"),
-        F.concat_ws(": ", F.col("stage"), F.col("detail")).alias("detail"),
-        F.to_json(F.struct(F.col("rows"))).alias("payload"))
-    events = (stage_entries
-              .unionByName(audit.suggestion_entries(props, run_id, 2 * 10 + 1))
-              .unionByName(audit.gate_entries(spark.read.parquet(os.path.join(ws, "mappings")), run_id, 3 * 10 + 1))
-              .withColumn("event_time", F.lit(now)))
-    audit.append_entries(events).write.mode("append").parquet(os.path.join(ws, "audit_log"))
-    sinks.write_table(result.coalesce(1), os.path.join(ws, "run_stages"))
-    return spark.read.parquet(os.path.join(ws, "run_stages"))
+    audit.append_entries(entries.withColumn("event_time", F.lit(now)), heads).write.mode("append").parquet(log_dir)
+
+
+def governed_migration_run(spark: SparkSession, base_dir: str, cleared_only: bool = False, workspace: str | None = None,
+                           log_dir: str | None = None) -> DataFrame:
+    """Profile, propose, review, compile, order, load, validate and document; one row for each stage.
+
+    The run loads by the rules that its own review cleared.  It ends at the
+    first stage that fails, and at the review while a mapping is pending;
+    later stages are 'skipped'.  ``cleared_only`` goes on with the cleared
+    mappings.  All of it is logged to ``log_dir``, after the entries of the
+    stored audit log.
+    """
+    workspace = workspace or new_workspace(spark, "governed-run")
+    run, stages, ended = Run(spark, base_dir, workspace, open_estate(spark, base_dir), cleared_only), [], False
+    for k, (name, stage) in enumerate(STAGES.items(), 1):
+        if ended:
+            stages.append((k, name, "skipped", None, "the run ended earlier"))
+            continue
+        try:
+            stages.append((k, name, "ok", *stage(run)))
+        except StageFailed as why:
+            ended = True
+            stages.append((k, name, why.status, why.rows, why.detail))
+    result = run.keep("run_stages", spark.createDataFrame(stages, RUN_SCHEMA).coalesce(1))
+    log_run(run, result, log_dir or os.path.join(workspace, "audit_log"))
+    return result

@@ -206,7 +206,10 @@ def new_null_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _low_card_rules(spark: SparkSession, estate: Estate):
-    stats = profile.column_stats(spark, estate.sources)
+    few = profile.few_valued(estate.sources)
+    if not few:
+        return []
+    stats = profile.column_stats(spark, few)
     low = {(r.table_name, r.column_name) for r in stats.filter("low_cardinality")
            .select("table_name", "column_name").collect()}
     return [r for rules in estate.by_table.values() for r in rules
@@ -228,7 +231,8 @@ def reconcile_nulls(spark: SparkSession, base_dir: str, load_dir: str | None = N
 def reconcile_distributions(spark: SparkSession, base_dir: str, load_dir: str | None = None) -> DataFrame:
     """After a full load, or on the finished one in ``load_dir``: source and target value counts side by side."""
     le = _loaded(spark, base_dir, "distributions", load_dir)
-    src = le.estate.sources
+    few = profile.few_valued(le.estate.sources)
+    src = few or le.estate.sources
     groups = sinks.write_once(profile.value_groups(src), os.path.join(new_workspace(spark, "values"), "groups"))
     stats = profile.column_stats(spark, src, groups)
     return validation.reconcile_distributions(spark, groups, stats, le.targets, le.estate.by_table)

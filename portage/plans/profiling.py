@@ -32,7 +32,9 @@ def table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Full histogram of every source column with 1 to 25 distinct values."""
-    src = _sources(spark, base_dir)
+    src = profile.few_valued(_sources(spark, base_dir))
+    if not src:
+        return spark.createDataFrame([], "table_name string, column_name string, value string, value_count long, rank int")
     groups = sinks.write_once(profile.value_groups(src), os.path.join(new_workspace(spark, "values"), "groups"))
     stats = profile.column_stats(spark, src, groups)
     return profile.value_counts(groups, stats)
@@ -48,7 +50,9 @@ def profile_samples(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def code_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Source columns worth reviewing as codes."""
-    src = _sources(spark, base_dir)
+    src = profile.few_valued(_sources(spark, base_dir))
+    if not src:
+        return spark.createDataFrame([], "table_name string, column_name string, cardinality long, null_rate double")
     return profile.code_columns(profile.column_stats(spark, src))
 
 
@@ -62,9 +66,14 @@ def pii_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
     return sensitive.pii_by_name(read_table(spark, base_dir, "column_catalog"))
 
 
+def _single_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every cell as a group of one, so that values are classified in the scan and only counts are shuffled."""
+    return profile.cells(_sources(spark, base_dir)).withColumn("value_count", F.lit(1))
+
+
 def pii_by_value(spark: SparkSession, base_dir: str) -> DataFrame:
     """Value-pattern matches (email, ssn, phone) per source column."""
-    return sensitive.pii_by_value(profile.value_groups(_sources(spark, base_dir)))
+    return sensitive.pii_by_value(_single_values(spark, base_dir))
 
 
 def _legacy_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,8 +90,7 @@ def column_flags(spark: SparkSession, base_dir: str, groups: DataFrame) -> DataF
 
 def pii_table_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagged columns, categories and detection methods per source table."""
-    groups = profile.value_groups(_sources(spark, base_dir))
-    return sensitive.pii_table_summary(column_flags(spark, base_dir, groups))
+    return sensitive.pii_table_summary(column_flags(spark, base_dir, _single_values(spark, base_dir)))
 
 
 def build_profile(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
