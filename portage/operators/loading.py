@@ -10,6 +10,7 @@ mark table, so saving one never touches another.
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ from portage.sources import sinks, versions
 from portage.sources.versions import Version
 
 GATE_THRESHOLD = 0.80
+TARGET_SCHEMAS = "target_schemas"
 
 
 class GateViolation(RuntimeError):
@@ -121,6 +123,21 @@ def read_marks(spark: SparkSession, marks_dir: str) -> DataFrame:
         "table_name", "column_name", "data_type", "mark")
 
 
+def save_target_schemas(spark: SparkSession, workspace: str, schemas: dict[str, T.StructType]) -> None:
+    """Notes the columns that each target got, for loads after its source or rules changed."""
+    rows = spark.createDataFrame([(schema.json(), t) for t, schema in schemas.items()], "columns string, table_name string")
+    sinks.write_keyed_rows(rows.coalesce(1), os.path.join(workspace, TARGET_SCHEMAS), "table_name")
+
+
+def target_schema(spark: SparkSession, workspace: str, table: str) -> T.StructType | None:
+    """The columns that a target got at its last load, if noted."""
+    path = os.path.join(workspace, TARGET_SCHEMAS)
+    if not sinks.path_exists(spark, path):
+        return None
+    row = spark.read.schema("columns string, table_name string").parquet(path).where(F.col("table_name") == table).first()
+    return T.StructType.fromJson(json.loads(row.columns)) if row else None
+
+
 def full_load_table(spark: SparkSession, table: str, src: DataFrame, rules: list[Rule],
                     targets_dir: str, marks_dir: str) -> LoadResult:
     """Replace one target with the transformed source; save its mark after commit."""

@@ -75,6 +75,7 @@ def full_load(estate: Estate, job: str, tables: list[str] | None = None,
     loading.sinks.write_table(loads.coalesce(1), os.path.join(ws, "load_results"))
     by_table = {t: r for t, r in estate.by_table.items() if tables is None or t in tables}
     targets = loading.read_targets(estate.spark, ws, estate.sources, by_table)
+    loading.save_target_schemas(estate.spark, ws, {t: df.schema for t, df in targets.items()})
     return LoadedEstate(estate, ws, results, loads, targets)
 
 

@@ -71,15 +71,21 @@ def decide(run: Run) -> tuple[int, str]:
     return mappings.count(), f"{pending} mappings pending review"
 
 
+def as_rules(compiled: DataFrame) -> list[Rule]:
+    """Compiled rules in the order of the source columns."""
+    place = {(t, c): k for t, columns in SOURCE_SCHEMAS.items() for k, (c, _) in enumerate(columns)}
+    rows = sorted(compiled.collect(), key=lambda r: (r.source_table, place.get((r.source_table, r.source_column), 999), r.prompt_id))
+    return [Rule(r.source_table, k, r.source_column, r.target_column, r.logic, r.confidence, r.human_reviewed, r.override_note,
+                 r.prompt_id) for k, r in enumerate(rows, 1)]
+
+
 def compile_rules(run: Run) -> tuple[int, str]:
     """This run's own rules, each checked against the source tables."""
     compiled = run.keep("rules", review.compile_rules(run.made["mappings"].where("state <> 'pending'")))
-    place = {(t, c): k for t, columns in SOURCE_SCHEMAS.items() for k, (c, _) in enumerate(columns)}
-    rows = sorted(compiled.collect(), key=lambda r: (r.source_table, place.get((r.source_table, r.source_column), 999), r.prompt_id))
-    if not rows or not rows[0].pipeline_ready:
-        raise StageFailed(f"{sum(r.violation for r in rows)} rules break the gate", len(rows))
-    rules = [Rule(r.source_table, k, r.source_column, r.target_column, r.logic, r.confidence, r.human_reviewed, r.override_note,
-                  r.prompt_id) for k, r in enumerate(rows, 1)]
+    violations, ready = compiled.agg(F.count_if("violation"), F.bool_and("pipeline_ready")).first()
+    rules = as_rules(compiled)
+    if not ready:
+        raise StageFailed(f"{violations} rules break the gate", len(rules))
     bad = checks.rule_dry_run(run.spark, run.estate.sources, rules).where("status = 'unresolved'").collect()
     if bad:
         raise StageFailed("rules that do not resolve: " + ", ".join(f"{r.source_table}.{r.source_column}" for r in bad), len(rules))
