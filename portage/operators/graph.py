@@ -7,6 +7,9 @@ longest path from a root.  Each round is one set of joins; its result is
 checkpointed to the shared checkpoint folder so lineage stays short however
 deep the graph is.  Nodes never peeled lie on a cycle or below one.
 
+Cycles are found by handing labels down the edges, so that the work grows
+with the edges and not with the pairs of related nodes.
+
 Transitive ancestry is computed by semi-naive iteration: each round only
 extends the pairs found in the previous round.
 
@@ -110,6 +113,47 @@ def ancestor_pairs(spark: SparkSession, edges: DataFrame) -> DataFrame:
     return closure
 
 
+def _between_cycles(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """The edges left when those from nodes without parents, and to nodes without children, are dropped until none is."""
+    edges, count = _cut(spark, edges), None
+    while count != (count := edges.count()):
+        edges = _cut(spark, edges.join(edges.select(F.col("child").alias("parent")).distinct(), "parent", "left_semi").join(
+            edges.select(F.col("parent").alias("child")).distinct(), "child", "left_semi"))
+    return edges
+
+
+def cycle_members(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """(node) for every node on a cycle; ``edges`` holds (parent, child) without self edges.
+
+    Each node takes the largest label among itself and its ancestors.  Those
+    that carry a node's label and also lead to that node lie on its cycles.
+    They are set aside, and the search goes on among the rest.  Only one label
+    for each node is kept, never its list of ancestors.
+    """
+    edges, found = edges.select("parent", "child").distinct(), []
+    while not (edges := _between_cycles(spark, edges)).isEmpty():
+        labels = edges.select(F.explode(F.array("parent", "child")).alias("node")).distinct().withColumn("label", F.col("node"))
+        moved = True
+        while moved:
+            handed = edges.join(labels.withColumnRenamed("node", "parent"), "parent").groupBy(F.col("child").alias("node")).agg(
+                F.max("label").alias("handed"))
+            labels = _cut(spark, labels.join(handed, "node", "left").select(
+                "node", F.greatest("label", "handed").alias("label"), F.coalesce(F.col("handed") > F.col("label"), F.lit(False)).alias("moved")))
+            moved = not labels.where("moved").isEmpty()
+            labels = labels.drop("moved")
+        alike = _cut(spark, edges.join(labels.withColumnRenamed("node", "parent"), "parent").join(
+            labels.select(F.col("node").alias("child"), "label"), ["child", "label"]))
+        members = new = _cut(spark, labels.where("node = label"))
+        while not new.isEmpty():
+            leading = alike.join(new.withColumnRenamed("node", "child"), ["child", "label"]).select(F.col("parent").alias("node"), "label")
+            new = _cut(spark, leading.distinct().join(members, ["node", "label"], "left_anti"))
+            members = _cut(spark, members.unionByName(new))
+        found.append(members.join(members.groupBy("label").count().where("count > 1"), "label", "left_semi").select("node"))
+        edges = alike.join(members.select(F.col("node").alias("parent")), "parent", "left_anti").join(
+            members.select(F.col("node").alias("child")), "child", "left_anti").select("parent", "child")
+    return reduce(DataFrame.unionByName, found) if found else edges.select(F.col("parent").alias("node"))
+
+
 def parents_list(edges: DataFrame, label) -> DataFrame:
     """(node, parents) with parents as sorted distinct labels."""
     return edges.groupBy(F.col("child").alias("node")).agg(

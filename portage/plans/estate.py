@@ -42,9 +42,7 @@ def dependency_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
     blocked = nodes.select("node").join(levels.select("node"), "node", "left_anti")
     inner = edges.join(blocked.withColumnRenamed("node", "parent"), "parent", "left_semi").join(
         blocked.withColumnRenamed("node", "child"), "child", "left_semi")
-    closure = graph.ancestor_pairs(spark, inner)
-    cyc = closure.filter(F.col("ancestor") == F.col("node")).select("node").distinct().withColumn(
-        "on_cycle", F.lit(True))
+    cyc = graph.cycle_members(spark, inner).withColumn("on_cycle", F.lit(True))
     parents = graph.parents_list(edges, graph.struct_label)
     empty = F.array().cast("array<string>")
     return _split(blocked.join(cyc, "node", "left").join(parents, "node", "left").select(
