@@ -3,14 +3,14 @@
 Checks of declared keys group each key column once and anti-join distinct
 child values against distinct parent values, so a hot foreign-key value is
 collapsed by map-side aggregation before any shuffle.  Key discovery on the
-loaded targets reuses the grouped (column, value) table of the profiler: a
-column is a key when every row holds a present value and no present value
-occurs twice, which is one aggregate over that table for all candidates.
+loaded targets rules most columns out by their counts and distinct-value
+sketches, so only the values of likely keys are ever shuffled.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,51 +152,71 @@ def key_candidates(table: str, columns: list[str], declared_targets: list[str])
     return out
 
 
-def key_evidence(groups: DataFrame) -> DataFrame:
-    """Per (table_name, column_name): rows, present rows and the largest present-value count.
+def _texts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns as text under the names c0, c1, ...; absent values are null."""
+    texts = [value_text(F.col(f"`{c}`")) for c in columns]
+    return df.select(*[F.when(is_present(t), t).alias(f"c{k}") for k, t in enumerate(texts)])
 
-    ``groups`` is a grouped (table_name, column_name, value, value_count) table
-    with values as text.
-    """
-    present = is_present(F.col("value"))
-    return groups.groupBy("table_name", "column_name").agg(
-        F.sum("value_count").alias("rows"),
-        F.sum(F.when(present, F.col("value_count")).otherwise(0)).alias("present_rows"),
-        F.max(F.when(present, F.col("value_count"))).alias("max_dup"),
-    ).withColumn(
-        "is_key", (F.col("rows") > 0) & (F.col("present_rows") == F.col("rows")) & (F.col("max_dup") == 1)
-    )
 
+def possible_keys(df: DataFrame, candidates: list[str]) -> list[str]:
+    """The candidates that may be keys, in their order, from one scan that shuffles sketches only.
 
-def discover_primary_keys(spark: SparkSession, evidence: DataFrame,
-                          candidates: dict[str, list[str]]) -> DataFrame:
-    """(table_name, key_column): the first candidate that verifies, else null."""
-    rows = [(t, c, i) for t, cs in candidates.items() for i, c in enumerate(cs)]
-    ranked = spark.createDataFrame(rows, "table_name string, column_name string, rank int")
-    tables = spark.createDataFrame([(t,) for t in candidates], "table_name string")
-    verified = ranked.join(evidence.filter("is_key").select("table_name", "column_name"),
-                           ["table_name", "column_name"], "left_semi")
-    best = verified.groupBy("table_name").agg(F.min_by("column_name", "rank").alias("key_column"))
-    return tables.join(best, "table_name", "left")
+    An absent value rules a column out for good.  So does a sketch that counts
+    a tenth fewer distinct values than rows: its standard error is 0.8 percent.
+    """
+    stats = _texts(df, candidates).agg(F.count(F.lit(1)).alias("rows"), *[
+        F.struct(F.count(f"c{k}"), F.hll_sketch_estimate(F.hll_sketch_agg(f"c{k}", F.lit(14)))).alias(f"c{k}")
+        for k in range(len(candidates))]).first()
+    seen = [tuple(stats[f"c{k}"]) for k in range(len(candidates))]
+    return [c for c, (present, distinct) in zip(candidates, seen)
+            if stats.rows and present == stats.rows and distinct >= 0.9 * stats.rows]
 
 
-def discover_foreign_keys(groups: DataFrame, pk: DataFrame) -> DataFrame:
-    """(table_name, column_name, parent_table) for columns named like another
-    target's key whose present values all occur in that key.
+def discover_primary_keys(targets: dict[str, DataFrame], candidates: dict[str, list[str]]) -> dict[str, str | None]:
+    """The first candidate of each target whose values are all present and all different, else None.
 
-    The first qualifying parent in table-name order wins.  One anti join over
-    (pair, value) tests every candidate pair at once.
+    Only candidates that the sketches leave are counted exactly, the next one
+    of every open target together, until each target has its key.
+    """
+    found: dict[str, str | None] = dict.fromkeys(candidates)
+    left = {t: possible_keys(targets[t], cs) for t, cs in candidates.items() if cs}
+    while left := {t: cs for t, cs in left.items() if cs}:
+        repeats = [_texts(targets[t], cs[:1]).groupBy("c0").count().filter("count > 1").limit(1).select(F.lit(t).alias("t"))
+                   for t, cs in left.items()]
+        broken = {r.t for r in reduce(DataFrame.unionByName, repeats).collect()}
+        found |= {t: cs[0] for t, cs in left.items() if t not in broken}
+        left = {t: cs[1:] for t, cs in left.items() if t in broken}
+    return found
+
+
+def discover_foreign_keys(targets: dict[str, DataFrame], keys: dict[str, str | None],
+                          probe: int = 100) -> list[tuple[str, str, str]]:
+    """(table, column, parent table) for columns named like another target's key that holds all their values.
+
+    The first such parent in table-name order wins.  Up to ``probe`` values of
+    each column are looked up in the parent first: a missing one rules the pair
+    out.  Only the values of the other pairs are shuffled and compared in full.
     """
-    keys = pk.filter(F.col("key_column").isNotNull()).select(
-        F.col("table_name").alias("parent_table"), F.col("key_column").alias("column_name"))
-    cols = groups.select("table_name", "column_name").distinct()
-    pairs = cols.join(keys, "column_name").filter(F.col("table_name") != F.col("parent_table"))
-    child_vals = groups.filter(is_present(F.col("value"))).select("table_name", "column_name", "value")
-    cand = child_vals.join(pairs, ["table_name", "column_name"])
-    parent_vals = groups.filter(F.col("value").isNotNull()).select(
-        F.col("table_name").alias("parent_table"), "column_name", "value")
-    missing = cand.join(parent_vals, ["parent_table", "column_name", "value"], "left_anti").select(
-        "table_name", "column_name", "parent_table").distinct()
-    has_values = cand.select("table_name", "column_name", "parent_table").distinct()
-    passing = has_values.join(missing, ["table_name", "column_name", "parent_table"], "left_anti")
-    return passing.groupBy("table_name", "column_name").agg(F.min("parent_table").alias("parent_table"))
+    pairs = [(t, c, p) for t, df in targets.items() for c in df.columns for p in sorted(keys) if p != t and keys[p] == c]
+
+    def values(table, column):
+        return _texts(targets[table], [column]).filter("c0 IS NOT NULL")
+
+    def passing(tests):
+        rows = reduce(DataFrame.unionByName, [df.select(F.lit(k).alias("k"), F.col("ok")) for k, df in tests.items()])
+        return [pairs[r.k] for r in rows.collect() if r.ok]
+
+    some: dict[int, set[str]] = {k: set() for k in range(len(pairs))}
+    if pairs:
+        for r in reduce(DataFrame.unionByName, [values(t, c).limit(probe).select(F.lit(k).alias("k"), "c0")
+                                                for k, (t, c, _) in enumerate(pairs)]).collect():
+            some[r.k].add(r.c0)
+    looked_up = {k: values(pairs[k][2], pairs[k][1]).filter(F.col("c0").isin(asked))
+                 .agg((F.count_distinct("c0") == len(asked)).alias("ok")) for k, asked in some.items() if asked}
+    pairs = passing(looked_up) if looked_up else []
+    pairs = passing({k: values(t, c).distinct().join(values(p, c), "c0", "left_anti").limit(1)
+                     .agg((F.count("c0") == 0).alias("ok")) for k, (t, c, p) in enumerate(pairs)}) if pairs else []
+    first: dict[tuple[str, str], str] = {}
+    for t, c, p in sorted(pairs):
+        first.setdefault((t, c), p)
+    return [(t, c, p) for (t, c), p in first.items()]

@@ -224,11 +224,11 @@ def expect_relationship(child: DataFrame, column: str, parent: DataFrame, parent
         "success", F.col("failures") == 0)
 
 
-def run_data_tests(targets: dict[str, DataFrame], pk: DataFrame, fk: DataFrame) -> DataFrame:
+def run_data_tests(targets: dict[str, DataFrame], pk: dict[str, str | None],
+                   rels: list[tuple[str, str, str]]) -> DataFrame | None:
     """not_null and unique on each discovered key (severity error) and
     relationships on each discovered pair (severity warn); advisory only."""
-    keys = {r.table_name: r.key_column for r in pk.collect() if r.key_column is not None}
-    rels = [(r.table_name, r.column_name, r.parent_table) for r in fk.collect()]
+    keys = {t: key for t, key in pk.items() if key is not None}
     parts = []
     for table, key in keys.items():
         nn = expect_not_null(targets[table], key).select(

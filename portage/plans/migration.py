@@ -8,6 +8,7 @@ new folder below the session's checkpoint folder and return what they wrote.
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -270,7 +271,7 @@ def validate_stored_load(spark: SparkSession, base_dir: str, load_dir: str) -> D
     new folder and leaves the load as it is.
     """
     le = _loaded(spark, base_dir, "stored", load_dir)
-    _, _, pk = _discovery(le)
+    pk = _keys_frame(spark, _discovery(le)[1])
     report = validation_report(le).join(le.loads.select("table_name", "rows_migrated"), "table_name").join(
         pk.select("table_name", "key_column"), "table_name", "left")
     return _write_and_read(spark, report.select(
@@ -292,45 +293,42 @@ def run_checkpoints(spark: SparkSession, base_dir: str, load_dir: str | None = N
     return _write_and_read(spark, out, le.workspace, "checkpoint_results")
 
 
-def _discovery(le: LoadedEstate):
-    spark = le.estate.spark
+def _discovery(le: LoadedEstate) -> tuple[dict[str, DataFrame], dict[str, str | None]]:
+    """Each target with its rule columns, and the key found in it."""
     est = le.estate
     projected = {t: le.targets[t].select(*dict.fromkeys(r.target_column for r in rules))
                  for t, rules in est.by_table.items() if t in le.targets}
-    groups = sinks.write_once(profile.value_groups(projected), os.path.join(new_workspace(spark, "values"), "groups"))
-    evidence = keys.key_evidence(groups)
-    pks = keys.declared_primary_keys(_catalog(est), LEGACY_SCHEMA, list(est.sources))
-    rule_count: dict[tuple[str, str], int] = {}
-    for rules in est.by_table.values():
-        for r in rules:
-            rule_count[(r.source_table, r.source_column)] = rule_count.get((r.source_table, r.source_column), 0) + 1
+    pks = set(keys.declared_primary_keys(_catalog(est), LEGACY_SCHEMA, list(est.sources)))
+    rule_count = Counter((r.source_table, r.source_column) for rules in est.by_table.values() for r in rules)
     candidates = {}
     for t, df in projected.items():
         declared = [r.target_column for r in est.by_table[t]
-                    if (t, r.source_column) in set(pks) and rule_count[(t, r.source_column)] == 1]
+                    if (t, r.source_column) in pks and rule_count[(t, r.source_column)] == 1]
         candidates[t] = keys.key_candidates(t, df.columns, declared)
-    pk = keys.discover_primary_keys(spark, evidence, candidates)
-    return projected, groups, pk
+    return projected, keys.discover_primary_keys(projected, candidates)
+
+
+def _keys_frame(spark: SparkSession, found: dict[str, str | None]) -> DataFrame:
+    return spark.createDataFrame(list(found.items()), "table_name string, key_column string")
 
 
 def discover_primary_keys(spark: SparkSession, base_dir: str, load_dir: str | None = None) -> DataFrame:
     """After a full load, or on the finished one in ``load_dir``: the first verified key candidate of each target."""
-    _, _, pk = _discovery(_loaded(spark, base_dir, "discover-keys", load_dir))
-    return pk
+    return _keys_frame(spark, _discovery(_loaded(spark, base_dir, "discover-keys", load_dir))[1])
 
 
 def discover_foreign_keys(spark: SparkSession, base_dir: str, load_dir: str | None = None) -> DataFrame:
     """After a full load, or on the finished one in ``load_dir``: columns named like another target's key and contained in it."""
-    _, groups, pk = _discovery(_loaded(spark, base_dir, "discover-fks", load_dir))
-    return keys.discover_foreign_keys(groups, pk)
+    projected, pk = _discovery(_loaded(spark, base_dir, "discover-fks", load_dir))
+    return spark.createDataFrame(keys.discover_foreign_keys(projected, pk),
+                                 "table_name string, column_name string, parent_table string")
 
 
 def run_data_tests(spark: SparkSession, base_dir: str, load_dir: str | None = None) -> DataFrame:
     """After a full load, or on the finished one in ``load_dir``: not-null, unique and relationship tests on discovered keys."""
     le = _loaded(spark, base_dir, "data-tests", load_dir)
-    projected, groups, pk = _discovery(le)
-    fk = keys.discover_foreign_keys(groups, pk)
-    tests = validation.run_data_tests(projected, pk, fk)
+    projected, pk = _discovery(le)
+    tests = validation.run_data_tests(projected, pk, keys.discover_foreign_keys(projected, pk))
     if tests is None:
         print("warning: no data test could be built")
         return spark.createDataFrame(
