@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portage.operators.rules import Rule, apply_rules, check_row_expression, mark_column, rules_by_table
-from portage.sources import sinks, versions
+from portage.sources import jdbc, sinks, versions
 from portage.sources.versions import Version
 
 GATE_THRESHOLD = 0.80
@@ -38,6 +39,10 @@ class UnknownTables(ValueError):
     """Raised when a requested table is not a source table with rules."""
 
 
+class StagingMismatch(RuntimeError):
+    """Raised when a database holds other rows than were sent, as after a repeated task."""
+
+
 @dataclass
 class LoadResult:
     table_name: str
@@ -201,6 +206,33 @@ def load_published_table(spark: SparkSession, table: str, src: DataFrame, rules:
     return LoadResult(table, "incremental" if start_text else "full", rows, new.rows, mark, value)
 
 
+def load_database_table(spark: SparkSession, table: str, src: DataFrame, rules: list[Rule], database: jdbc.Database,
+                        incremental: bool) -> LoadResult:
+    """Load one target of a database through a staging table.
+
+    The target and its mark change in one transaction, after the staged rows
+    were counted.  A load that fails before leaves both as they were.
+    """
+    mark = mark_column(rules, src.columns)
+    stored = database.mark(spark, table) if incremental and database.exists(spark, table) else None
+    start = stored[1] if stored and stored[0] == mark else None
+    if start is not None:
+        src = src.filter(F.col(mark) > F.lit(start).cast(src.schema[mark].dataType))
+    observed, obs = observe_load(src, mark, f"database_{table}")
+    out, staged = apply_rules(observed, rules), f"{table}_{uuid.uuid4().hex[:8]}"
+    try:
+        jdbc.write_append(out, database.url, staged, database.options)
+        rows, value = int(obs.get.get("rows", 0)), (obs.get.get("mark") if mark else None) or start
+        if (there := database.count(spark, staged)) != rows:
+            raise StagingMismatch(f"{table}: {there} rows staged, {rows} sent")
+        database.publish(spark, staged, table, out.columns, start is not None, (mark, value) if value else None)
+    except Exception:
+        if database.exists(spark, staged):
+            database.transaction(spark, [(f"DROP TABLE {staged}", [])])
+        raise
+    return LoadResult(table, "full" if start is None else "incremental", rows, database.count(spark, table), mark, value)
+
+
 def check_ready(sources: dict[str, DataFrame], rules: list[Rule], tables: list[str] | None) -> dict[str, list[Rule]]:
     """Refuse a load that would break the gate, the rules or the table list."""
     bad = gate_violations(rules)
@@ -222,20 +254,23 @@ def check_ready(sources: dict[str, DataFrame], rules: list[Rule], tables: list[s
 
 
 def run_load(spark: SparkSession, sources: dict[str, DataFrame], rules: list[Rule],
-             parents: dict[str, set[str]], workspace: str, *, incremental: bool = False,
+             parents: dict[str, set[str]], workspace: str | None, *, incremental: bool = False,
              stored_marks: dict[str, tuple[str, str | None]] | None = None,
-             tables: list[str] | None = None) -> list[LoadResult]:
+             tables: list[str] | None = None, database: jdbc.Database | None = None) -> list[LoadResult]:
     """Load tables parents first and return one result per loaded table.
 
     ``stored_marks`` maps a table to (mark column, mark text) for incremental
     loads; a table loads incrementally only when its stored mark is on the
-    same column the rules select and is not null.
+    same column the rules select and is not null.  With a ``database``, targets
+    and marks live there, and no workspace is needed.
     """
     by_table = check_ready(sources, rules, tables)
+    order = load_order(list(by_table), {t: p & set(by_table) for t, p in parents.items()})
+    if database is not None:
+        return [load_database_table(spark, t, sources[t], by_table[t], database, incremental) for t in order]
     targets_dir = os.path.join(workspace, "targets")
     marks_dir = os.path.join(workspace, "marks")
     results, published = [], versions.published(spark, workspace)
-    order = load_order(list(by_table), {t: p & set(by_table) for t, p in parents.items()})
     for table in order:
         src = sources[table]
         trules = by_table[table]

@@ -17,7 +17,7 @@ from portage.operators import checks, collisions, keys, loading, marks, masking,
 from portage.operators.graph import row_levels
 from portage.operators.rules import apply_rules
 from portage.plans.common import LEGACY_SCHEMA, Estate, LoadedEstate, finished_load, full_load, open_estate
-from portage.sources import sinks, versions
+from portage.sources import jdbc, sinks, versions
 from portage.sources.workspace import new_workspace
 
 
@@ -43,6 +43,19 @@ def migrate_full_load(spark: SparkSession, base_dir: str, load_dir: str | None =
     return spark.read.parquet(os.path.join(le.workspace, "load_results"))
 
 
+def migrate_into_database(spark: SparkSession, base_dir: str, database: jdbc.Database, incremental: bool = False,
+                          tables: list[str] | None = None) -> DataFrame:
+    """Load the targets into a database, each with its mark in one transaction.
+
+    With ``incremental``, only rows above the marks stored there are added.
+    All executors must reach the database.
+    """
+    estate = open_estate(spark, base_dir)
+    return loading.results_frame(spark, loading.run_load(
+        spark, estate.sources, estate.rules, estate.legacy_parents(), None, incremental=incremental, tables=tables,
+        database=database))
+
+
 def excluded_parents(estate: Estate, tables: list[str]) -> dict[str, str]:
     parents = estate.legacy_parents()
     return {t: ",".join(sorted(p for p in parents.get(t, set()) if p not in tables and p != t))
